@@ -1,0 +1,22 @@
+"""Join helpers: broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast explicitly.  Above
+# it, the plan is left to Spark: a sort-merge join, which adaptive execution
+# may still turn into a broadcast join from runtime sizes, and whose skewed
+# partitions it splits.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    The check runs a count, so pass a side that is cheap to count (a written
+    table or a small aggregate).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
