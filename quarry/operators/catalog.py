@@ -99,6 +99,11 @@ CATALOG_MATCH_COUNT_ORACLE_SQL = _JOIN_SQL + """
 SELECT count(*)::BIGINT AS n FROM join_keys k JOIN catalog c ON k.name = c.name WHERE k.name <> ''
 """
 
+CATALOG_PAIRS_PER_NAME_ORACLE_SQL = _JOIN_SQL + """
+SELECT k.name, count(*)::BIGINT AS n FROM join_keys k JOIN catalog c ON k.name = c.name
+WHERE k.name <> '' GROUP BY k.name
+"""
+
 TOP_FAILING_CATALOG_REPOS_ORACLE_SQL = _JOIN_SQL + """
 SELECT k.name, count(*)::BIGINT AS n FROM join_keys k JOIN catalog c ON k.name = c.name
 WHERE k.name <> '' AND starts_with(k.message, 'Failed')

@@ -107,6 +107,10 @@ SELECT stream_id, item, n::BIGINT AS n, n_distinct::BIGINT AS n_distinct
 FROM counts JOIN totals USING (stream_id)
 """
 
+ITEM_COUNTS_ORACLE_SQL = STREAM_ITEMS_SQL + """
+SELECT stream_id, item, n::BIGINT AS n FROM counts
+"""
+
 ITEM_PROBABILITIES_ORACLE_SQL = STREAM_ITEMS_SQL + """
 SELECT stream_id, item, n / total AS p FROM counts JOIN totals USING (stream_id)
 """

@@ -37,14 +37,14 @@ SHARD = "_shard"
 
 # --- sequential summaries, run per shard on executors --------------------------
 
-def misra_gries_counters(items, k: int) -> dict:
-    """Classic Misra-Gries over a sequence: at most ``k`` counters.
+def misra_gries_continue(counters: dict, items, k: int) -> dict:
+    """Continue a Misra-Gries summary (item -> count) over more items.
 
     A tracked item, or one that finds a free counter, is incremented;
     otherwise every counter drops by one, zeros are deleted and the item is
-    not inserted.
+    not inserted.  At most ``k`` counters.
     """
-    counters: dict = {}
+    counters = dict(counters)
     for x in items:
         if x in counters:
             counters[x] += 1
@@ -60,22 +60,28 @@ def misra_gries_counters(items, k: int) -> dict:
     return counters
 
 
-def space_saving_counters(items, k: int) -> dict:
-    """Classic Space-Saving over a sequence: at most ``k`` counters.
+def misra_gries_counters(items, k: int) -> dict:
+    """Classic Misra-Gries over a sequence: at most ``k`` counters."""
+    return misra_gries_continue({}, items, k)
+
+
+def space_saving_continue(counters: dict, items, k: int) -> dict:
+    """Continue a Space-Saving summary (item -> count, in insertion order).
 
     A tracked item is incremented; a new item takes a free counter at 1; when
     all are taken it replaces the smallest counter (the earliest inserted among
-    equals) and takes that count plus one.  Returns item -> count in insertion
-    order.  The minimum is found with a heap of ``(count, insertion, item)``
-    entries; outdated entries are skipped and the heap is rebuilt when it
-    grows past a few times ``k``.
+    equals) and takes that count plus one, becoming the latest inserted.
+    Returns item -> count in insertion order.  The minimum is found with a heap
+    of ``(count, insertion, item)`` entries; outdated entries are skipped and
+    the heap is rebuilt when it grows past a few times ``k``.
     """
     import heapq
 
-    counts: dict = {}
-    inserted: dict = {}
-    heap: list = []
-    order = 0
+    counts = dict(counters)
+    inserted = {x: i for i, x in enumerate(counts)}
+    order = len(inserted)
+    heap = [(c, inserted[x], x) for x, c in counts.items()]
+    heapq.heapify(heap)
     for x in items:
         if x in counts:
             counts[x] += 1
@@ -101,6 +107,12 @@ def space_saving_counters(items, k: int) -> dict:
     return dict(sorted(counts.items(), key=lambda kv: inserted[kv[0]]))
 
 
+def space_saving_counters(items, k: int) -> dict:
+    """Classic Space-Saving over a sequence: at most ``k`` counters, in
+    insertion order."""
+    return space_saving_continue({}, items, k)
+
+
 def _shard_summary_fn(kind: str, k: int, by: Sequence[str], item: str, order: Sequence[str]):
     def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(list(order), kind="stable")
