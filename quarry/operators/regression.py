@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import ship_package
+
 ROWS_PER_SHARD = 1_000_000
 HISTORY_SCHEMA = "epoch int, a double, b double, train_loss double, test_loss double"
 
@@ -242,6 +244,7 @@ def sharded_sgd(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: float =
     Returns ``(history, curve)``: the per-epoch history
     ``epoch, a, b, train_loss, test_loss`` and ``epoch, n_updates, train_loss``.
     """
+    ship_package(train.sparkSession)
     sharded = assign_shards(train.select("row_id", "x", "y"), "row_id", seed, rows_per_shard)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -272,6 +275,7 @@ def epoch_batches(train: DataFrame, batch_size: int = 10, epochs: int = 24, seed
                   rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
     """``epoch, row_id, shard, batch, pos`` for every train row and epoch: the
     update order the sharded trainers use."""
+    ship_package(train.sparkSession)
     sharded = assign_shards(train.select("row_id"), "row_id", seed, rows_per_shard)
 
     def cut(pdf: pd.DataFrame) -> pd.DataFrame:

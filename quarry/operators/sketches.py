@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import ship_package
+
 ROWS_PER_SHARD = 1_000_000
 SHARD = "_shard"
 
@@ -146,6 +148,7 @@ def _shard_summaries(kind: str, df: DataFrame, item: str, order: Sequence[str],
                      by: Sequence[str], rows_per_shard: int) -> DataFrame:
     by = list(by)
     order = [order] if isinstance(order, str) else list(order)
+    ship_package(df.sparkSession)
     sharded = with_shards(df.select(*by, *order, item).filter(F.col(item).isNotNull()),
                           by, order, rows_per_shard)
     fields = [df.schema[c] for c in by]

@@ -64,3 +64,27 @@ def table_path(folder: str, table: str) -> str:
 def read_table(spark: SparkSession, folder: str, table: str):
     """Read one Parquet input table from a folder of tables."""
     return spark.read.parquet(table_path(folder, table))
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Plans that run Python on executors (grouped Pandas UDFs, ``mapInPandas``)
+    call this first.  The package is zipped once per Spark context and added
+    with ``addPyFile``, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="quarry-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "quarry"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

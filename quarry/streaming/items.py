@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quarry.operators import frequency as fq
 from quarry.operators import sketches as sk
+from quarry.session import ship_package
 from quarry.streaming.logs import run_until_caught_up, start_aggregate
 
 FREQ_STREAM_SCHEMA = T.StructType([
@@ -103,6 +104,7 @@ def start_summary_stream(items: DataFrame, kind: str, sink: str, checkpoint: str
                          shards: int = STREAM_SHARDS, once: bool = True):
     """Append versioned shard snapshots of a Misra-Gries (``kind='mg'``) or
     Space-Saving (``'ss'``) summary to the Parquet sink ``sink``."""
+    ship_package(items.sparkSession)
     sharded = items.withColumn("shard", F.pmod(F.xxhash64("seq"), F.lit(shards)))
     snapshots = (sharded.select("stream_id", "shard", "seq", "item")
                  .groupBy("stream_id", "shard")
