@@ -278,19 +278,30 @@ def top_failing_catalog_repos_job(spark: SparkSession, tables: str) -> DataFrame
 
 def catalog_failure_report(logs: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
     """``report, rank, key, n``: catalog rows, joined pairs and the names with
-    the most joined failed requests."""
-    catalog_rows = ops.count_rows(catalog)
-    pairs = cat_ops.catalog_pairs_per_name(logs, catalog)
-    joined = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
-    failing = cat_ops.top_failing_catalog_repos(logs, catalog, k)
+    the most joined failed requests.
+
+    Each side is aggregated once per name (all log rows and failed log rows
+    in the same aggregate); pair counts are products of per-name counts.
+    """
+    keys = ops.repo_join_keys(logs)
+    per_name_log = keys.groupBy("name").agg(
+        F.count(F.lit(1)).alias("n_log"),
+        F.count_if(F.col("message").startswith("Failed")).alias("n_failed"))
+    per_name_cat = catalog.groupBy("name").agg(F.count(F.lit(1)).alias("n_catalog"))
+    pairs = per_name_log.join(per_name_cat, "name").select(
+        "name", (F.col("n_log") * F.col("n_catalog")).alias("n_pairs"),
+        (F.col("n_failed") * F.col("n_catalog")).alias("n"))
+    joined = pairs.agg(F.coalesce(F.sum("n_pairs"), F.lit(0)).cast("bigint").alias("n"))
+    failing = pairs.filter(F.col("n") > 0).orderBy(F.desc("n"), F.asc("name")).limit(k)
     w = Window.orderBy(F.desc("n"), F.asc("name"))
     none = F.lit(None).cast("string")
+    catalog_rows = ops.count_rows(catalog)
     return (catalog_rows.select(F.lit("catalog_rows").alias("report"), F.lit(1).alias("rank"), none.alias("key"), "n")
             .unionByName(joined.select(F.lit("joined_pairs").alias("report"), F.lit(1).alias("rank"),
                                        none.alias("key"), "n"))
             .unionByName(failing.select(F.lit("top_failing_names").alias("report"),
                                         F.row_number().over(w).cast("int").alias("rank"),
-                                        F.col("name").alias("key"), "n")))
+                                        F.col("name").alias("key"), F.col("n").cast("bigint").alias("n"))))
 
 
 def catalog_failure_report_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -363,3 +374,80 @@ UNION ALL SELECT * FROM (
   WHERE k.name <> '' AND starts_with(k.message, 'Failed')
   GROUP BY k.name ORDER BY count(*) DESC, k.name LIMIT 5)
 """
+
+
+# --- data-health reports --------------------------------------------------------
+
+def quarantine_report(log_rejects: DataFrame, catalog_rejects: DataFrame) -> DataFrame:
+    """``dataset, source_file, reason, n``: rejected lines per input file and
+    reason, so a crawler node or export that starts writing bad lines shows up."""
+    def per(df, name):
+        return (df.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("n"))
+                .select(F.lit(name).alias("dataset"), "source_file", "reason", "n"))
+    return per(log_rejects, "logs").unionByName(per(catalog_rejects, "catalog"))
+
+
+def quarantine_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    base = run_dir(spark, "quarantine_report")
+    log_path = ingest_logs(spark, tables, f"{base}/log_table")
+    cat_path = ingest_catalog(spark, tables, f"{base}/catalog_table")
+    return quarantine_report(src.read_log_quarantine(spark, log_path), src.read_catalog_quarantine(spark, cat_path))
+
+
+def hourly_failure_rate(logs: DataFrame) -> DataFrame:
+    """``day, hour, n_requests, n_failed, failure_rate`` of api_client rows per
+    calendar day and hour as written, to spot rate-limit storms."""
+    api = ops.log_filter(logs, stage="api_client")
+    return (api.groupBy(F.to_date("ts").alias("day"), F.hour("ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_requests"),
+                 F.count_if(F.col("message").startswith("Failed")).alias("n_failed"))
+            .withColumn("failure_rate", F.col("n_failed") / F.col("n_requests")))
+
+
+def hourly_failure_rate_job(spark: SparkSession, tables: str) -> DataFrame:
+    return hourly_failure_rate(parsed_logs(spark, tables))
+
+
+QUARANTINE_REPORT_ORACLE_SQL = r"""
+WITH parsed AS (
+  SELECT source_file,
+         regexp_extract(line, '(?s)^(\S+), (\S+)\+00:00, ghtorrent-(\S+) -- (\S+).rb: (.*)\z',
+                        ['level', 'ts_text', 'id_text', 'stage', 'message']) AS g, line
+  FROM crawl_log
+), log_reasons AS (
+  SELECT source_file,
+    CASE WHEN line IS NULL OR g.level = '' THEN 'grammar'
+         WHEN NOT regexp_full_match(g.ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+              OR TRY_CAST(replace(g.ts_text, 'T', ' ') AS TIMESTAMP) IS NULL THEN 'timestamp'
+         WHEN NOT regexp_full_match(g.id_text, '[+-]?[0-9]+') OR TRY_CAST(g.id_text AS INTEGER) IS NULL
+              THEN 'client_id'
+    END AS reason
+  FROM parsed
+), cf AS (
+  SELECT source_file, string_split(line, ',') AS f FROM repo_catalog
+), cat_reasons AS (
+  SELECT source_file,
+    CASE WHEN f IS NULL OR len(f) <> 9 OR NOT list_bool_and(list_transform(f, lambda x: x <> '')) THEN 'fields'
+         WHEN NOT regexp_full_match(f[1], '[+-]?[0-9]+') OR TRY_CAST(f[1] AS INTEGER) IS NULL THEN 'id'
+         WHEN NOT regexp_full_match(f[3], '[+-]?[0-9]+') OR TRY_CAST(f[3] AS INTEGER) IS NULL THEN 'owner_id'
+         WHEN NOT regexp_full_match(f[6], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              OR TRY_CAST(f[6] AS TIMESTAMP) IS NULL THEN 'created_at'
+         WHEN NOT regexp_full_match(f[8], '[+-]?[0-9]+') OR TRY_CAST(f[8] AS INTEGER) IS NULL THEN 'deleted'
+         WHEN NOT regexp_full_match(f[9], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              OR TRY_CAST(f[9] AS TIMESTAMP) IS NULL THEN 'updated_at'
+    END AS reason
+  FROM cf
+)
+SELECT 'logs' AS dataset, source_file, reason, count(*)::BIGINT AS n FROM log_reasons
+WHERE reason IS NOT NULL GROUP BY source_file, reason
+UNION ALL
+SELECT 'catalog', source_file, reason, count(*)::BIGINT FROM cat_reasons
+WHERE reason IS NOT NULL GROUP BY source_file, reason
+"""
+
+HOURLY_FAILURE_RATE_ORACLE_SQL = ops.LOG_ROWS_SQL + """
+SELECT ts::DATE AS day, hour(ts)::INTEGER AS hour, count(*)::BIGINT AS n_requests,
+       count(*) FILTER (WHERE starts_with(message, 'Failed'))::BIGINT AS n_failed,
+       count(*) FILTER (WHERE starts_with(message, 'Failed')) / count(*) AS failure_rate
+FROM typed WHERE stage = 'api_client' GROUP BY 1, 2
+"""
