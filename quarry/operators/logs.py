@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import with_computed
 from quarry.functions.repos import failed_access_key, repo_join_key, repo_mention
 
 LOG_STAGES = ("api_client", "retriever", "ghtorrent", "event_processing", "geolocator", "commit_handler")
@@ -53,8 +54,9 @@ def repo_mentions(logs: DataFrame) -> DataFrame:
 
     Columns ``line_id, client_id, stage, repo``.
     """
-    return (logs.select("line_id", "client_id", "stage", repo_mention(F.col("message")).alias("repo"))
-            .filter(F.col("repo").isNotNull()))
+    return (with_computed(logs.select("line_id", "client_id", "stage", "message"),
+                          repo=repo_mention(F.col("message")))
+            .filter(F.col("repo").isNotNull()).select("line_id", "client_id", "stage", "repo"))
 
 
 def repo_join_keys(logs: DataFrame) -> DataFrame:
@@ -62,8 +64,8 @@ def repo_join_keys(logs: DataFrame) -> DataFrame:
 
     Columns ``line_id, client_id, stage, message, name``.
     """
-    return (logs.select("line_id", "client_id", "stage", "message",
-                        repo_join_key(F.col("message")).alias("name"))
+    return (with_computed(logs.select("line_id", "client_id", "stage", "message"),
+                          name=repo_join_key(F.col("message")))
             .filter(F.col("name").isNotNull()))
 
 

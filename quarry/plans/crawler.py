@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import with_computed
 from quarry.functions.repos import failed_access_key, repo_mention
 from quarry.operators import catalog as cat_ops
 from quarry.operators import index as idx
 from quarry.operators import logs as ops
 from quarry.operators.catalog import CATALOG_INGEST_SQL
 from quarry.operators.joins import broadcast_if_small
-from quarry.session import read_table, run_dir
+from quarry.session import read_table, run_dir, spread
 from quarry.sources import logs as src
 
 REPORT_SCHEMA = "report string, rank int, key string, n bigint"
@@ -27,7 +28,7 @@ REPORT_SCHEMA = "report string, rank int, key string, n bigint"
 
 def parsed_logs(spark: SparkSession, tables: str) -> DataFrame:
     """Typed log rows parsed from ``crawl_log`` (not written)."""
-    return src.log_ingest(read_table(spark, tables, "crawl_log"))
+    return src.log_ingest(spread(read_table(spark, tables, "crawl_log")))
 
 
 def parsed_catalog(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,7 +39,7 @@ def parsed_catalog(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_logs(spark: SparkSession, tables: str, out: str | None = None) -> str:
     """Parse ``crawl_log`` once into a typed table with a quarantine; return its path."""
     out = out or run_dir(spark, "log_table")
-    src.write_log_table(read_table(spark, tables, "crawl_log"), out)
+    src.write_log_table(spread(read_table(spark, tables, "crawl_log")), out)
     return out
 
 
@@ -152,8 +153,9 @@ def activity_counts(logs: DataFrame) -> DataFrame:
     or repositories cost one row per task.  ``num`` is the numeric key for
     client and hour lists (they sort numerically).
     """
-    repo = repo_mention(F.col("message"))
-    key = failed_access_key(F.col("message"))
+    logs = with_computed(logs.select("level", "ts", "client_id", "stage", "message"),
+                         _repo=repo_mention(F.col("message")), _key=failed_access_key(F.col("message")))
+    repo, key = F.col("_repo"), F.col("_key")
     api = F.col("stage") == "api_client"
     failed = api & F.col("message").startswith("Failed")
     cid = F.col("client_id").cast("bigint")

@@ -66,6 +66,20 @@ def read_table(spark: SparkSession, folder: str, table: str):
     return spark.read.parquet(table_path(folder, table))
 
 
+def spread(df):
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    Raw text tables are parsed with CPU-heavy expressions.  A large input
+    already arrives in many splits and is returned unchanged (no shuffle); a
+    small input stored as one file or row group would otherwise be parsed by a
+    single task, so it is spread round-robin first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 _SHIPPED: set = set()
 
 

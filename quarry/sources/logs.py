@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.columns import with_computed
+
 # Crawler log grammar: LEVEL, TIMESTAMP+00:00, ghtorrent-ID -- STAGE?rb: MESSAGE
 # The four leading fields are runs without white space, the character before
 # "rb: " is any one character and the message is the rest of the line.
@@ -89,10 +91,17 @@ def parse_log_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     stage, message``.
     """
     raw = F.col(line)
-    groups = {name: F.regexp_extract(raw, LOG_LINE_PATTERN, i + 1)
-              for i, name in enumerate(["level", "ts_text", "id_text", "stage", "message"])}
-    parsed = lines.select("*", *[g.alias(f"_{k}") for k, g in groups.items()])
-    matched = F.col("_level") != ""
+    # One regular-expression pass: a matching line is rewritten to its five
+    # fields separated by newlines.  The first four fields cannot contain
+    # white space, so splitting into at most five parts recovers them exactly;
+    # a line that does not match is returned unchanged.
+    joined = F.regexp_replace(raw, LOG_LINE_PATTERN, "$1\n$2\n$3\n$4\n$5")
+    parsed = with_computed(lines, _joined=joined)
+    parsed = with_computed(parsed, _parts=F.split(F.col("_joined"), "\n", 5))
+    matched = F.col(line).isNotNull() & (F.col("_joined") != F.col(line))
+    field = {name: F.when(matched, F.try_element_at(F.col("_parts"), F.lit(i + 1)))
+             for i, name in enumerate(["level", "ts_text", "id_text", "stage", "message"])}
+    parsed = parsed.select("*", *[v.alias(f"_{k}") for k, v in field.items()])
     ts = strict_timestamp(F.col("_ts_text"), LOG_TS_SHAPE, t_separator=True)
     cid = strict_int(F.col("_id_text"))
     reason = (F.when(raw.isNull() | ~matched, F.lit("grammar"))
