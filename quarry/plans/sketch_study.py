@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import frequency as fq
 from quarry.operators import sketches as sk
+from quarry.operators.ranking import WINDOW_GROUP_LIMIT, rank_within_groups
 from quarry.plans.crawler import parsed_logs
 from quarry.operators.logs import repo_mentions
 from quarry.session import read_table, run_dir
@@ -129,26 +130,30 @@ def sketch_errors(items: DataFrame, by: Sequence[str] = ("stream_id",), item: st
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def decile_items(counts: DataFrame, by: Sequence[str], item: str = "item", rank_by: str = "item") -> DataFrame:
+def decile_items(counts: DataFrame, by: Sequence[str], item: str = "item", rank_by: str = "item",
+                 group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """The ``ceil(d / 10)`` items of each group with the smallest values
     (``rank_by='item'``) or the highest counts, ties by the smaller item
-    (``rank_by='frequency'``): ``by..., item, n_items``."""
+    (``rank_by='frequency'``): ``by..., item, n_items``.
+
+    Items are numbered within their group by :func:`rank_within_groups`, which
+    spreads a group with many distinct items over many tasks."""
     by = list(by)
     order = [F.asc(item)] if rank_by == "item" else [F.desc("n"), F.asc(item)]
-    w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(*order)
     totals = fq.group_totals(counts, by)
-    ranked = counts.withColumn("_r", F.row_number().over(w))
+    ranked = rank_within_groups(counts, by, order, "_r", group_limit)
     joined = ranked.join(totals, by) if by else ranked.crossJoin(totals)
     n_items = F.ceil(F.col("n_distinct") / F.lit(10)).cast("bigint")
     return joined.filter(F.col("_r") <= n_items).select(*by, item, n_items.alias("n_items"))
 
 
 def sketch_decile_error(errors: DataFrame, counts: DataFrame, by: Sequence[str] = ("stream_id",),
-                        item: str = "item", rank_by: str = "item") -> DataFrame:
+                        item: str = "item", rank_by: str = "item",
+                        group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """``by..., algorithm, n_items, mae``: mean absolute error over each
     group's decile items."""
     by = list(by)
-    chosen = decile_items(counts, by, item, rank_by)
+    chosen = decile_items(counts, by, item, rank_by, group_limit)
     return (errors.join(chosen, [*by, item])
             .groupBy(*by, "algorithm")
             .agg(F.first("n_items").alias("n_items"), F.avg(F.abs(F.col("error"))).alias("mae")))

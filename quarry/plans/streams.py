@@ -19,49 +19,52 @@ from quarry.streaming import logs as log_streams
 
 LOG_FILES = "crawl_log.parquet"
 ITEM_FILES = "freq_stream.parquet"
+# Files per micro-batch: a backlog is worked off in bounded micro-batches.
+FILES_PER_TRIGGER = 64
 
 
 def log_ingest_stream_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    return log_streams.run_log_ingest_stream(spark, tables, out or run_dir(spark, "log_ingest_stream"), LOG_FILES)
+    return log_streams.run_log_ingest_stream(spark, tables, out or run_dir(spark, "log_ingest_stream"), LOG_FILES,
+                                           FILES_PER_TRIGGER)
 
 
 def stream_top_failing_clients_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     return log_streams.run_top_failing_clients_stream(
-        spark, tables, out or run_dir(spark, "stream_top_failing_clients"), LOG_FILES)
+        spark, tables, out or run_dir(spark, "stream_top_failing_clients"), LOG_FILES, FILES_PER_TRIGGER)
 
 
 def stream_catalog_match_count_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "stream_catalog_match_count")
     catalog = src.read_catalog_table(spark, ingest_catalog(spark, tables, f"{out}/catalog_table"))
-    return log_streams.run_catalog_match_stream(spark, tables, catalog, out, LOG_FILES)
+    return log_streams.run_catalog_match_stream(spark, tables, catalog, out, LOG_FILES, FILES_PER_TRIGGER)
 
 
 def stream_log_activity_report_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     return log_streams.run_log_activity_report_stream(
-        spark, tables, out or run_dir(spark, "stream_log_activity_report"), LOG_FILES)
+        spark, tables, out or run_dir(spark, "stream_log_activity_report"), LOG_FILES, FILES_PER_TRIGGER)
 
 
 def stream_item_frequencies_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    items = item_streams.item_stream(spark, tables, ITEM_FILES)
+    items = item_streams.item_stream(spark, tables, ITEM_FILES, FILES_PER_TRIGGER)
     return item_streams.run_item_counts_stream(items, out or run_dir(spark, "stream_item_frequencies"))
 
 
 def stream_item_entropy_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    items = item_streams.item_stream(spark, tables, ITEM_FILES)
+    items = item_streams.item_stream(spark, tables, ITEM_FILES, FILES_PER_TRIGGER)
     return item_streams.run_item_counts_stream(items, out or run_dir(spark, "stream_item_entropy"),
                                                item_streams.entropy_table)
 
 
 def stream_count_min_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    items = item_streams.item_stream(spark, tables, ITEM_FILES)
+    items = item_streams.item_stream(spark, tables, ITEM_FILES, FILES_PER_TRIGGER)
     return item_streams.run_count_min_stream(items, out or run_dir(spark, "stream_count_min"))
 
 
 def stream_misra_gries_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    items = item_streams.item_stream(spark, tables, ITEM_FILES)
+    items = item_streams.item_stream(spark, tables, ITEM_FILES, FILES_PER_TRIGGER)
     return item_streams.run_summary_stream(items, "mg", out or run_dir(spark, "stream_misra_gries"))
 
 
 def stream_space_saving_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    items = item_streams.item_stream(spark, tables, ITEM_FILES)
+    items = item_streams.item_stream(spark, tables, ITEM_FILES, FILES_PER_TRIGGER)
     return item_streams.run_summary_stream(items, "ss", out or run_dir(spark, "stream_space_saving"))

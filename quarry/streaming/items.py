@@ -34,7 +34,7 @@ FREQ_STREAM_SCHEMA = T.StructType([
     T.StructField("stream_id", T.IntegerType()),
     T.StructField("value", T.DoubleType()),
 ])
-STREAM_SHARDS = 4
+STREAM_SHARDS = 8
 
 
 def item_stream(spark: SparkSession, folder: str, file_glob: str | None = None,

@@ -127,3 +127,20 @@ def test_decile_items_rank_by_value_and_frequency(spark):
     assert by_value == {(1, -3, 2), (1, 0, 2), (2, 4, 1)}
     by_freq = {(r.stream_id, r.item) for r in study.decile_items(counts, ["stream_id"], rank_by="frequency").collect()}
     assert by_freq == {(1, 0), (1, 9), (2, 4)}
+
+
+@pytest.mark.parametrize("group_limit", [10**9, 0])
+def test_rank_within_groups_both_paths(spark, group_limit):
+    from quarry.operators.ranking import rank_within_groups
+    rows = [(1, v) for v in range(-50, 350)] + [(2, v * 3) for v in range(40)] + [(3, 7)]
+    df = spark.createDataFrame(rows, "stream_id int, item long").repartition(5)
+    got = {(r.stream_id, r.item): r._rank for r in
+           rank_within_groups(df, ["stream_id"], [F.asc("item")], group_limit=group_limit).collect()}
+    want = {}
+    for sid in (1, 2, 3):
+        for i, v in enumerate(sorted(v for s, v in rows if s == sid)):
+            want[(sid, v)] = i + 1
+    assert got == want
+    chosen = study.decile_items(df.withColumn("n", F.lit(1)), ["stream_id"], group_limit=group_limit)
+    assert {(r.stream_id, r.item) for r in chosen.collect()} == \
+        {k for k, r in want.items() if r <= {1: 40, 2: 4, 3: 1}[k[0]]}
