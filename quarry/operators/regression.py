@@ -107,18 +107,22 @@ def _history_df(spark: SparkSession, rows) -> DataFrame:
 
 
 def batch_gd(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: float = -20.0, lr: float = 0.008,
-             epochs: int = 99) -> DataFrame:
-    """Full-batch gradient descent, one update per epoch with mean gradients.
-
-    ``train_loss`` uses the parameters before the update, ``test_loss`` (a
-    sum) those after it.  Columns ``epoch, a, b, train_loss, test_loss``.
+             epochs: int = 99, reduction: str = "mean") -> DataFrame:
+    """Full-batch gradient descent, one update per epoch.
+
+    Gradients are means over the train rows (``reduction='mean'``) or sums
+    (``'sum'``; a summed-gradient rate equals a mean-gradient rate times the
+    row count).  ``train_loss`` uses the parameters before the update,
+    ``test_loss`` (a sum) those after it.  Columns ``epoch, a, b, train_loss,
+    test_loss``.
     """
     tr, te = Moments.of(train), Moments.of(test)
+    scale = tr.n if reduction == "sum" else 1.0
     a, b = a0, b0
     rows = []
     for epoch in range(1, epochs + 1):
         loss = tr.mean_loss(a, b)
-        ga, gb = tr.mean_gradient(a, b)
+        ga, gb = (g * scale for g in tr.mean_gradient(a, b))
         a, b = a - lr * ga, b - lr * gb
         rows.append((epoch, a, b, loss, te.sse_half(a, b)))
     return _history_df(train.sparkSession, rows)
@@ -126,7 +130,7 @@ def batch_gd(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: float = -2
 
 def adam_gd(train: DataFrame, test: DataFrame, a0: float = 0.0, b0: float = 0.0, lr: float = 0.02,
             epochs: int = 99, beta1: float = 0.9, beta2: float = 0.999, eps: float = 0.001,
-            variant: str = "standard") -> DataFrame:
+            variant: str = "standard", reduction: str = "mean") -> DataFrame:
     """Full-batch Adam.
 
     ``variant='standard'`` is Kingma and Ba (2015) with bias correction at
@@ -135,13 +139,14 @@ def adam_gd(train: DataFrame, test: DataFrame, a0: float = 0.0, b0: float = 0.0,
     and training stalls near the start.
     """
     tr, te = Moments.of(train), Moments.of(test)
+    scale = tr.n if reduction == "sum" else 1.0
     theta = [a0, b0]
     m = [0.0, 0.0]
     v = [0.0, 0.0]
     rows = []
     for epoch in range(1, epochs + 1):
         loss = tr.mean_loss(*theta)
-        g = tr.mean_gradient(*theta)
+        g = [v * scale for v in tr.mean_gradient(*theta)]
         for i in range(2):
             if variant == "fixed_t":
                 m[i] = (beta1 * m[i] + (1 - beta1) * g[i]) / (1 - beta1 ** 2)
@@ -242,8 +247,18 @@ def sharded_sgd(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: float =
     """Mini-batch, stochastic or momentum descent over sharded train rows.
 
     Returns ``(history, curve)``: the per-epoch history
-    ``epoch, a, b, train_loss, test_loss`` and ``epoch, n_updates, train_loss``.
+    ``epoch, a, b, train_loss, test_loss`` and ``epoch, n_updates, train_loss``,
+    both projections of one per-epoch table.
     """
+    table = sharded_sgd_table(train, test, a0, b0, lr, epochs, batch_size, gamma, seed, rows_per_shard)
+    return table.drop("n_updates"), table.select("epoch", "n_updates", "train_loss")
+
+
+def sharded_sgd_table(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: float = -20.0, lr: float = 0.02,
+                      epochs: int = 99, batch_size: int = 1, gamma: float = 0.0, seed: int = 17,
+                      rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+    """The per-epoch table of :func:`sharded_sgd`:
+    ``epoch, a, b, train_loss, test_loss, n_updates``."""
     ship_package(train.sparkSession)
     sharded = assign_shards(train.select("row_id", "x", "y"), "row_id", seed, rows_per_shard)
 
@@ -266,9 +281,8 @@ def sharded_sgd(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: float =
            + F.col("b") * F.col("b") * F.col("n"))
     withtest = per_epoch.crossJoin(F.broadcast(te)).withColumn(
         "test_loss", F.coalesce(0.5 * F.greatest(sse, F.lit(0.0)), F.lit(0.0)))
-    history = withtest.select(F.col("epoch").cast("int"), "a", "b", "train_loss", "test_loss")
-    curve = withtest.select(F.col("epoch").cast("int"), F.col("n_updates").cast("bigint"), "train_loss")
-    return history, curve
+    return withtest.select(F.col("epoch").cast("int"), "a", "b", "train_loss", "test_loss",
+                           F.col("n_updates").cast("bigint"))
 
 
 def epoch_batches(train: DataFrame, batch_size: int = 10, epochs: int = 24, seed: int = 17,

@@ -48,8 +48,9 @@ def _splits(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.filter(F.col("split") == "train"), df.filter(F.col("split") == "test")
 
 
-def train(name: str, data: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Run one trainer of the study: ``(history, curve)``."""
+def train_table(name: str, data: DataFrame) -> DataFrame:
+    """Run one trainer of the study: ``epoch, a, b, train_loss, test_loss,
+    n_updates``."""
     kind, a0, b0, lr, epochs, batch, gamma = TRAINERS[name]
     tr, te = _splits(data)
     if kind == "full":
@@ -57,8 +58,14 @@ def train(name: str, data: DataFrame) -> tuple[DataFrame, DataFrame]:
     elif kind == "adam":
         h = rg.adam_gd(tr, te, a0, b0, lr, epochs)
     else:
-        return rg.sharded_sgd(tr, te, a0, b0, lr, epochs, batch, gamma)
-    return h, h.select("epoch", F.lit(1).cast("bigint").alias("n_updates"), "train_loss")
+        return rg.sharded_sgd_table(tr, te, a0, b0, lr, epochs, batch, gamma)
+    return h.withColumn("n_updates", F.lit(1).cast("bigint"))
+
+
+def train(name: str, data: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Run one trainer of the study: ``(history, curve)``."""
+    t = train_table(name, data)
+    return t.drop("n_updates"), t.select("epoch", "n_updates", "train_loss")
 
 
 # --- jobs ---------------------------------------------------------------------------
@@ -121,20 +128,17 @@ def best_epoch_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def all_histories(data: DataFrame, out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Train all five optimizers: ``(histories, curves)`` with an
-    ``optimizer`` column.  With ``out`` both are written there first."""
-    hs, cs = [], []
-    for name in OPTIMIZERS:
-        h, c = train(name, data)
-        hs.append(h.withColumn("optimizer", F.lit(name)))
-        cs.append(c.withColumn("optimizer", F.lit(name)))
-    hist, curve = hs[0], cs[0]
-    for h, c in zip(hs[1:], cs[1:]):
-        hist, curve = hist.unionByName(h), curve.unionByName(c)
+    ``optimizer`` column.  With ``out`` one per-epoch table holding both is
+    written there first, so every trainer runs once."""
+    parts = [train_table(name, data).withColumn("optimizer", F.lit(name)) for name in OPTIMIZERS]
+    both = parts[0]
+    for p in parts[1:]:
+        both = both.unionByName(p)
     if out:
-        spark = data.sparkSession
-        hist.write.mode("overwrite").parquet(f"{out}/history")
-        curve.write.mode("overwrite").parquet(f"{out}/curves")
-        hist, curve = spark.read.parquet(f"{out}/history"), spark.read.parquet(f"{out}/curves")
+        both.write.mode("overwrite").parquet(f"{out}/history")
+        both = data.sparkSession.read.parquet(f"{out}/history")
+    hist = both.select("optimizer", "epoch", "a", "b", "train_loss", "test_loss")
+    curve = both.select("optimizer", "epoch", "n_updates", "train_loss")
     return hist, curve
 
 
