@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import with_computed
 from quarry.functions.repos import failed_access_key, repo_join_key, repo_mention
 
-LOG_STAGES = ("api_client", "retriever", "ghtorrent", "event_processing", "geolocator", "commit_handler")
-
 
 def log_filter(
     logs: DataFrame,

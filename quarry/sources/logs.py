@@ -4,9 +4,10 @@ Both inputs arrive as text lines.  Parsing is expressed with built-in column
 functions (regular expressions, ``split``, ``try_cast``) so the whole ingest
 runs inside whole-stage code generation with no Python on the executors.
 
-A parse writes one table partitioned by ``status``: accepted rows carry the
+A parse writes one table with a ``status`` column: accepted rows carry the
 typed columns, rejected rows carry the raw line and a reason.  One scan and
-one regular-expression pass feed both the typed table and the quarantine.
+one regular-expression pass feed both the typed table and the quarantine;
+readers select either side with a filter that Parquet evaluates in the scan.
 """
 
 from __future__ import annotations
@@ -135,8 +136,8 @@ def log_rejects(crawl_log: DataFrame) -> DataFrame:
 
 
 def write_log_table(crawl_log: DataFrame, path: str) -> None:
-    """Parse once and write accepted and rejected lines as one table,
-    partitioned by ``status``."""
+    """Parse once and write accepted and rejected lines as one table with a
+    ``status`` column."""
     parsed = parse_log_lines(crawl_log)
     accepted = F.col("status") == ACCEPTED
     (parsed.select(
@@ -144,7 +145,7 @@ def write_log_table(crawl_log: DataFrame, path: str) -> None:
         F.when(~accepted, F.col("source_file")).alias("source_file"),
         F.when(~accepted, F.col("line")).alias("line"),
         "level", "ts", "client_id", "stage", "message", "reason", "status")
-     .write.mode("overwrite").partitionBy("status").parquet(path))
+     .write.mode("overwrite").parquet(path))
 
 
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
@@ -208,15 +209,15 @@ def catalog_rejects(repo_catalog: DataFrame) -> DataFrame:
 
 
 def write_catalog_table(repo_catalog: DataFrame, path: str) -> None:
-    """Parse once and write accepted and rejected catalog lines as one table,
-    partitioned by ``status``."""
+    """Parse once and write accepted and rejected catalog lines as one table
+    with a ``status`` column."""
     parsed = parse_catalog_lines(repo_catalog)
     accepted = F.col("status") == ACCEPTED
     (parsed.select(
         "source_file", "line_no",
         F.when(~accepted, F.col("line")).alias("line"),
         *CATALOG_FIELDS, "reason", "status")
-     .write.mode("overwrite").partitionBy("status").parquet(path))
+     .write.mode("overwrite").parquet(path))
 
 
 def read_catalog_table(spark: SparkSession, path: str) -> DataFrame:

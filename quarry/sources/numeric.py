@@ -50,13 +50,13 @@ def numeric_rejects(lines: DataFrame, x_pos: int = 1, y_pos: int = 2) -> DataFra
 
 
 def write_numeric_table(lines: DataFrame, path: str, x_pos: int = 1, y_pos: int = 2) -> None:
-    """Parse once; write samples and quarantined lines as one table
-    partitioned by ``status``."""
+    """Parse once; write samples and quarantined lines as one table with a
+    ``status`` column."""
     parsed = parse_numeric_lines(lines, x_pos, y_pos)
     ok = F.col("reason").isNull()
     (parsed.select(F.col("line_no").alias("row_id"), F.when(~ok, F.col("line")).alias("line"), "x", "y", "reason",
                    F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"))
-     .write.mode("overwrite").partitionBy("status").parquet(path))
+     .write.mode("overwrite").parquet(path))
 
 
 NUMERIC_TABLE_SCHEMA = "row_id bigint, line string, x double, y double, reason string, status string"

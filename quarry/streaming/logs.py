@@ -4,8 +4,8 @@ Log lines arrive as Parquet files in a folder.  Every job keeps its progress
 and state in a checkpoint folder, so it can be stopped at any point and
 restarted without losing or double-counting a line:
 
-* ingest appends typed rows and quarantined lines to one table through the
-  exactly-once Parquet file sink, partitioned by ``status``;
+* ingest appends typed rows and quarantined lines (told apart by ``status``)
+  to one table through the exactly-once Parquet file sink;
 * reports keep their counters as streaming aggregation state and publish a
   whole report after every micro-batch (the publish step is a pure function of
   the state, so re-running a micro-batch after a failure rewrites the same
@@ -51,7 +51,7 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def start_log_ingest(lines: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Append parsed lines to ``table`` (partitioned by ``status``) through the
+    """Append parsed lines to ``table`` (with a ``status`` column) through the
     Parquet file sink, whose commit log makes every line land exactly once."""
     parsed = src.parse_log_lines(lines)
     accepted = F.col("status") == src.ACCEPTED
@@ -61,7 +61,7 @@ def start_log_ingest(lines: DataFrame, table: str, checkpoint: str, once: bool =
         F.when(~accepted, F.col("line")).alias("line"),
         "level", "ts", "client_id", "stage", "message", "reason", "status")
     writer = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .partitionBy("status").outputMode("append"))
+              .outputMode("append"))
     if once:
         writer = writer.trigger(availableNow=True)
     return writer.start(table)

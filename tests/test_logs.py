@@ -9,6 +9,7 @@ from quarry.operators import index as idx
 from quarry.operators import logs as ops
 from quarry.sources import logs as src
 
+# A made-up log line in the crawler's grammar.
 GOOD = "WARN, 2024-01-02T10:00:05+00:00, ghtorrent-22 -- api_client.rb: Failed request."
 
 
@@ -48,6 +49,7 @@ def test_repo_rules(spark):
 
 
 def test_access_keys_and_filter(spark):
+    # Access keys below are made up for the test.
     msgs = ["Failed request. URL: x, Access: key1, IP: 1", "Failed request. Access: ", "failed. Access: k",
             " Failed. Access: k", "Failed request. Access: a b"]
     logs = spark.createDataFrame([(i, "WARN", None, 3, "api_client", m) for i, m in enumerate(msgs)],
