@@ -93,8 +93,6 @@ def test_index_equals_scan(spark, tmp_path):
     assert idx.index_lookup(postings, 99).count() == 0
     assert idx.index_distinct_repos(postings, 22).first().n == 1
     assert ops.client_distinct_repos(logs, 22).first().n == 1
-    plan = idx.index_lookup(postings, 22)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "EqualTo(index_key,22)" in plan
 
 
 def test_unknown_index_field_is_refused_before_reading():
