@@ -162,9 +162,18 @@ def _shard_summaries(kind: str, df: DataFrame, item: str, order: Sequence[str],
             .applyInPandas(_shard_summary_fn(kind, k, by, item, order), schema))
 
 
-def _rank_window(by: Sequence[str], *order: Column):
-    w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-    return w.orderBy(*order)
+def top_per_group(df: DataFrame, by: Sequence[str], n: int, *order: Column) -> DataFrame:
+    """The first ``n`` rows of every group in ``order``, numbered in ``_r``.
+
+    Grouped, this is ``row_number() <= n``, which Spark plans as a partial
+    per-task limit before the shuffle; ungrouped, a ``TakeOrderedAndProject``.
+    Either way no task ranks more than ``n`` rows per group from each input.
+    """
+    by = list(by)
+    if by:
+        w = Window.partitionBy(*by).orderBy(*order)
+        return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
+    return df.orderBy(*order).limit(n).withColumn("_r", F.row_number().over(Window.orderBy(*order)))
 
 
 def merge_misra_gries(summaries: DataFrame, item: str, k: int, by: Sequence[str]) -> DataFrame:
@@ -172,16 +181,20 @@ def merge_misra_gries(summaries: DataFrame, item: str, k: int, by: Sequence[str]
 
     Sum per item, subtract the (k+1)-th largest sum (0 if none) and keep the
     positive ones.  The result never overestimates and undercounts by at most
-    ``n / (k + 1)``.
+    ``n / (k + 1)``.  Only each group's k+1 largest sums matter, so the ranking
+    is a per-group top-(k+1).
     """
     by = list(by)
     summed = summaries.groupBy(*by, item).agg(F.sum("count").alias("c"))
-    w = _rank_window(by, F.desc("c"), F.asc(item))
-    ranked = summed.withColumn("_r", F.row_number().over(w))
-    cut = F.max(F.when(F.col("_r") == k + 1, F.col("c"))).over(
-        Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0)))
-    return (ranked.withColumn("_cut", F.coalesce(cut, F.lit(0)))
-            .select(*by, item, (F.col("c") - F.col("_cut")).cast("bigint").alias("estimate"))
+    top = top_per_group(summed, by, k + 1, F.desc("c"), F.asc(item))
+    cut = top.filter(F.col("_r") == k + 1).select(*by, F.col("c").alias("_cut"))
+    kept = top.filter(F.col("_r") <= k)
+    if by:
+        joined = kept.join(cut, by, "left")
+    else:
+        joined = kept.crossJoin(cut.agg(F.max("_cut").alias("_cut")))  # one-row side
+    return (joined.select(*by, item, (F.col("c") - F.coalesce(F.col("_cut"), F.lit(0))).cast("bigint")
+                          .alias("estimate"))
             .filter(F.col("estimate") > 0))
 
 
@@ -199,10 +212,8 @@ def merge_space_saving(summaries: DataFrame, item: str, k: int, by: Sequence[str
     per_item = summaries.groupBy(*by, item).agg(F.sum("count").alias("c"), F.sum("shard_min").alias("_held"))
     joined = per_item.join(total_min, by) if by else per_item.crossJoin(total_min)
     est = (F.col("c") + F.col("_mins") - F.col("_held")).cast("bigint")
-    w = _rank_window(by, F.desc("estimate"), F.asc(item))
-    return (joined.select(*by, item, est.alias("estimate"))
-            .withColumn("_r", F.row_number().over(w))
-            .filter(F.col("_r") <= k).drop("_r"))
+    return top_per_group(joined.select(*by, item, est.alias("estimate")), by, k,
+                         F.desc("estimate"), F.asc(item)).drop("_r")
 
 
 def misra_gries(df: DataFrame, item: str = "item", order: Sequence[str] | str = "seq", k: int = 100,
