@@ -5,6 +5,8 @@ a hot key never has to fit in one value).  It is range-partitioned on
 ``(index_key, line_id)`` and sorted within files, so a hot key is spread over
 several files while each file covers a narrow key range; a lookup reads only
 the files and row groups whose key statistics contain the requested key.
+Low-cardinality fields (level, stage) are also written as one directory per
+key, so a lookup lists only that key's directory.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from quarry.operators.logs import repo_mentions
 from quarry.sources.logs import LOG_COLUMNS
 
 INDEX_FIELDS = ("level", "ts", "client_id", "stage")
+# Fields with few distinct values, written as one directory per key.
+DIRECTORY_FIELDS = ("level", "stage")
 
 
 def check_index_field(field: str) -> str:
@@ -34,10 +38,13 @@ def index_postings(logs: DataFrame, field: str) -> DataFrame:
 def index_build(logs: DataFrame, field: str, path: str) -> None:
     """Write the postings of ``field`` to ``path``, clustered by key."""
     check_index_field(field)
-    (index_postings(logs, field)
-     .repartitionByRange("index_key", "line_id")
-     .sortWithinPartitions("index_key", "line_id")
-     .write.mode("overwrite").parquet(path))
+    clustered = (index_postings(logs, field)
+                 .repartitionByRange("index_key", "line_id")
+                 .sortWithinPartitions("index_key", "line_id"))
+    writer = clustered.write.mode("overwrite")
+    if field in DIRECTORY_FIELDS:
+        writer = writer.partitionBy("index_key")
+    writer.parquet(path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

@@ -37,3 +37,13 @@ def test_index_lookup_pushes_the_key_into_the_scan(spark, sf0001, capsys):
     postings = crawler.index_build_job(spark, sf0001)
     plan = _plan(idx.index_lookup(postings, 22), capsys)
     assert "PushedFilters: [IsNotNull(index_key), EqualTo(index_key,22)]" in plan
+
+
+def test_stage_index_prunes_directories(spark, sf0001, capsys, tmp_path):
+    logs = crawler.parsed_logs(spark, sf0001)
+    idx.index_build(logs, "stage", str(tmp_path / "stage_index"))
+    postings = idx.read_index(spark, str(tmp_path / "stage_index"))
+    rows = idx.index_lookup(postings, "retriever")
+    assert rows.count() == logs.filter("stage = 'retriever'").count()
+    plan = _plan(rows, capsys)
+    assert "PartitionFilters: [isnotnull(index_key" in plan
