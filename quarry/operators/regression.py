@@ -279,7 +279,7 @@ def sharded_sgd_table(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: f
     sse = (F.col("syy") - 2 * F.col("a") * F.col("sxy") - 2 * F.col("b") * F.col("sy")
            + F.col("a") * F.col("a") * F.col("sxx") + 2 * F.col("a") * F.col("b") * F.col("sx")
            + F.col("b") * F.col("b") * F.col("n"))
-    withtest = per_epoch.crossJoin(F.broadcast(te)).withColumn(
+    withtest = per_epoch.crossJoin(F.broadcast(te)).withColumn(  # one-row side
         "test_loss", F.coalesce(0.5 * F.greatest(sse, F.lit(0.0)), F.lit(0.0)))
     return withtest.select(F.col("epoch").cast("int"), "a", "b", "train_loss", "test_loss",
                            F.col("n_updates").cast("bigint"))

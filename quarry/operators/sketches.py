@@ -139,7 +139,7 @@ def with_shards(df: DataFrame, by: Sequence[str], order: Sequence[str],
     """Add ``_shard``: a hash of the arrival order, modulo the number of
     shards the row's group needs (``ceil(length / rows_per_shard)``)."""
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_len"))
-    joined = df.join(sizes, list(by)) if by else df.crossJoin(F.broadcast(sizes))
+    joined = df.join(sizes, list(by)) if by else df.crossJoin(F.broadcast(sizes))  # one row when ungrouped
     n_shards = F.greatest(F.lit(1), F.ceil(F.col("_len") / F.lit(rows_per_shard))).cast("bigint")
     return joined.withColumn(SHARD, F.pmod(F.xxhash64(*order), n_shards)).drop("_len")
 

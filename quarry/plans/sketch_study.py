@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import frequency as fq
 from quarry.operators import sketches as sk
+from quarry.operators.joins import broadcast_if_small
 from quarry.operators.ranking import WINDOW_GROUP_LIMIT, rank_within_groups
 from quarry.plans.crawler import parsed_logs
 from quarry.operators.logs import repo_mentions
@@ -198,7 +199,7 @@ def sketch_accuracy_study(items: DataFrame, spec: DataFrame) -> DataFrame:
            .groupBy("stream_id").pivot("algorithm", list(ALGORITHMS)).agg(F.first("mae")))
     ent = fq.entropy_from_counts(counts, ["stream_id"])
     return (ent.join(mae, "stream_id")
-            .join(F.broadcast(spec.select("stream_id", "family", "shape", "scale")), "stream_id", "left")
+            .join(broadcast_if_small(spec.select("stream_id", "family", "shape", "scale")), "stream_id", "left")
             .select("stream_id", "family", "shape", "scale", "n", "n_distinct", "entropy_bits",
                     F.col("misra_gries").alias("mg_mae"), F.col("space_saving").alias("ss_mae"),
                     F.col("count_min").alias("cm_mae")))

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.logs import log_filter
+from quarry.operators.joins import broadcast_if_small
 from quarry.operators.logs import repo_join_keys
 from quarry.plans.crawler import activity_counts, report_from_counts
 from quarry.sources import logs as src
@@ -105,9 +106,9 @@ def catalog_pair_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     counts; a log row with name ``x`` adds as many pairs as the catalog has
     rows named ``x``.  State holds one counter per matched catalog name.
     """
-    per_name = catalog.groupBy("name").agg(F.count(F.lit(1)).alias("n_catalog"))
+    per_name = broadcast_if_small(catalog.groupBy("name").agg(F.count(F.lit(1)).alias("n_catalog")))
     keys = repo_join_keys(src.log_ingest(lines)).select("name")
-    return (keys.join(F.broadcast(per_name), "name")
+    return (keys.join(per_name, "name")
             .groupBy("name").agg(F.sum("n_catalog").cast("bigint").alias("n")))
 
 
