@@ -45,21 +45,34 @@ def misra_gries_continue(counters: dict, items, k: int) -> dict:
     A tracked item, or one that finds a free counter, is incremented;
     otherwise every counter drops by one, zeros are deleted and the item is
     not inserted.  At most ``k`` counters.
+
+    Counters are stored as ``count + base`` where ``base`` counts the
+    decrements so far, and grouped by stored value, so "every counter drops by
+    one" is ``base += 1`` and deleting the zeros drops one group.
     """
-    counters = dict(counters)
+    base = 0
+    stored: dict = {}
+    groups: dict = {}
+    for x, c in counters.items():
+        stored[x] = c
+        groups.setdefault(c, set()).add(x)
     for x in items:
-        if x in counters:
-            counters[x] += 1
-        elif len(counters) < k:
-            counters[x] = 1
+        v = stored.get(x)
+        if v is not None:
+            group = groups[v]
+            group.discard(x)
+            if not group:
+                del groups[v]
+            stored[x] = v + 1
+            groups.setdefault(v + 1, set()).add(x)
+        elif len(stored) < k:
+            stored[x] = base + 1
+            groups.setdefault(base + 1, set()).add(x)
         else:
-            for key in list(counters):
-                c = counters[key] - 1
-                if c:
-                    counters[key] = c
-                else:
-                    del counters[key]
-    return counters
+            base += 1
+            for y in groups.pop(base, ()):
+                del stored[y]
+    return {x: v - base for x, v in stored.items()}
 
 
 def misra_gries_counters(items, k: int) -> dict:

@@ -20,7 +20,7 @@ from quarry.operators.joins import broadcast_if_small
 from quarry.operators.ranking import WINDOW_GROUP_LIMIT, rank_within_groups
 from quarry.plans.crawler import parsed_logs
 from quarry.operators.logs import repo_mentions
-from quarry.session import read_table, run_dir
+from quarry.session import read_table, run_dir, spread
 
 K = 100
 ALGORITHMS = ("misra_gries", "space_saving", "count_min")
@@ -240,7 +240,7 @@ def document_tokens(documents: DataFrame) -> DataFrame:
 
 def token_heavy_hitters_job(spark: SparkSession, tables: str) -> DataFrame:
     """Misra-Gries summary of 100 counters over all document tokens."""
-    tokens = document_tokens(read_table(spark, tables, "documents"))
+    tokens = document_tokens(spread(read_table(spark, tables, "documents")))
     return sk.misra_gries(tokens, "token", ["doc_id", "pos"], K, by=())
 
 

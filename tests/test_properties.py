@@ -45,3 +45,21 @@ def test_continuing_equals_one_pass(first, second, k):
         sk.misra_gries_counters(first + second, k)
     assert sk.space_saving_continue(sk.space_saving_counters(first, k), second, k) == \
         sk.space_saving_counters(first + second, k)
+
+
+def _naive_misra_gries(values, k):
+    counters = {}
+    for x in values:
+        if x in counters:
+            counters[x] += 1
+        elif len(counters) < k:
+            counters[x] = 1
+        else:
+            counters = {y: c - 1 for y, c in counters.items() if c > 1}
+    return counters
+
+
+@settings(max_examples=300, deadline=None)
+@given(streams, ks)
+def test_misra_gries_equals_naive_rule(values, k):
+    assert sk.misra_gries_counters(values, k) == _naive_misra_gries(values, k)
