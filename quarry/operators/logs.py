@@ -158,6 +158,15 @@ def top_failing_keys(logs: DataFrame, k: int = 5) -> DataFrame:
     return top_k(failed_access_keys(logs), "access_key", k)
 
 
+def repo_first_last_seen(logs: DataFrame) -> DataFrame:
+    """Per mentioned repository: ``repo, first_seen, last_seen, n`` (written
+    times and mention rows), to see how the crawl covers each repository."""
+    mentions = (with_computed(logs.select("ts", "message"), repo=repo_mention(F.col("message")))
+                .filter(F.col("repo").isNotNull()))
+    return mentions.groupBy("repo").agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+                                        F.count(F.lit(1)).alias("n"))
+
+
 def stage_repo_entropy(logs: DataFrame) -> DataFrame:
     """Per stage: mention rows ``n``, distinct repositories and the Shannon
     entropy in bits of the repository distribution."""
@@ -195,7 +204,7 @@ REPO_MENTIONS_SQL = LOG_ROWS_SQL + r""", mtok AS (
          list_position(string_split(message, ' '), 'Repo') AS pos
   FROM typed WHERE message LIKE '%Repo%' OR message LIKE '%repos%'
 ), mcand AS (
-  SELECT line_id, client_id, stage, message,
+  SELECT line_id, client_id, stage, ts, message,
     CASE WHEN contains(message, 'Repo') THEN
            (CASE WHEN coalesce(pos, 0) = 0 THEN tok[1] ELSE tok[pos + 1] END)
     END AS phrase_token,
@@ -204,7 +213,7 @@ REPO_MENTIONS_SQL = LOG_ROWS_SQL + r""", mtok AS (
     END AS url_parts
   FROM mtok
 ), mentions AS (
-  SELECT line_id, client_id, stage,
+  SELECT line_id, client_id, stage, ts,
     CASE WHEN contains(message, 'Repo') THEN
            CASE WHEN contains(phrase_token, '/') THEN phrase_token END
          WHEN len(url_parts) >= 2 THEN url_parts[1] || '/' || url_parts[2]
@@ -305,3 +314,8 @@ SELECT c.stage, t.total::BIGINT AS n, t.d::BIGINT AS n_distinct,
        -sum((c.n / t.total) * log2(c.n / t.total)) AS entropy_bits
 FROM c JOIN t USING (stage) GROUP BY c.stage, t.total, t.d
 """
+
+REPO_FIRST_LAST_SEEN_ORACLE_SQL = REPO_MENTIONS_SQL + """
+SELECT repo, min(ts) AS first_seen, max(ts) AS last_seen, count(*)::BIGINT AS n
+FROM mentions WHERE repo IS NOT NULL GROUP BY repo
+"""

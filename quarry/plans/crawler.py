@@ -125,6 +125,10 @@ def top_failing_keys_job(spark: SparkSession, tables: str) -> DataFrame:
     return ops.top_failing_keys(parsed_logs(spark, tables), 5)
 
 
+def repo_first_last_seen_job(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.repo_first_last_seen(parsed_logs(spark, tables))
+
+
 def stage_repo_entropy_job(spark: SparkSession, tables: str) -> DataFrame:
     return ops.stage_repo_entropy(parsed_logs(spark, tables))
 
