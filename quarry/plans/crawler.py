@@ -20,6 +20,7 @@ from quarry.operators import index as idx
 from quarry.operators import logs as ops
 from quarry.operators.catalog import CATALOG_INGEST_SQL
 from quarry.operators.joins import broadcast_if_small
+from quarry.operators.sketches import top_per_group
 from quarry.session import read_table, run_dir, spread
 from quarry.sources import logs as src
 
@@ -185,27 +186,26 @@ def activity_counts(logs: DataFrame) -> DataFrame:
 
 
 def report_from_counts(counts: DataFrame, reports=ACTIVITY_REPORTS) -> DataFrame:
-    """Turn ``report, key, num, n`` counters into ``report, rank, key, n`` rows."""
-    parts = []
-    for name, kind, k in reports:
-        sel = counts.filter(F.col("report") == name)
-        if kind == "count":
-            part = sel.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
-        elif kind == "distinct":
-            part = sel.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-        else:
-            top = (sel.orderBy(F.desc("n"), F.asc_nulls_last("num"), F.asc("key")).limit(k)
-                   .select("key", "num", "n"))
-            w = Window.orderBy(F.desc("n"), F.asc_nulls_last("num"), F.asc("key"))
-            parts.append(top.select(F.lit(name).alias("report"), F.row_number().over(w).cast("int").alias("rank"),
-                                    "key", "n"))
-            continue
-        parts.append(part.select(F.lit(name).alias("report"), F.lit(1).alias("rank"),
-                                 F.lit(None).cast("string").alias("key"), "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Turn ``report, key, num, n`` counters into ``report, rank, key, n`` rows.
+
+    All top lists come from one per-report top-k (limited within every task
+    before the shuffle); the counts come from one aggregate per report.
+    """
+    spark = counts.sparkSession
+    kinds = spark.createDataFrame(list(reports), "report string, kind string, k int")
+    longest = max(k for _, kind, k in reports if kind == "top")
+    top_names = [name for name, kind, _ in reports if kind == "top"]
+    ranked = top_per_group(counts.filter(F.col("report").isin(top_names)), ["report"], longest,
+                           F.desc("n"), F.asc_nulls_last("num"), F.asc("key"))
+    tops = (ranked.join(F.broadcast(kinds), "report")  # one row per report kind
+            .filter(F.col("_r") <= F.col("k"))
+            .select("report", F.col("_r").cast("int").alias("rank"), "key", "n"))
+    totals = counts.groupBy("report").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("keys"))
+    scalars = (F.broadcast(kinds).filter(F.col("kind") != "top").join(totals, "report", "left")
+               .select("report", F.lit(1).alias("rank"), F.lit(None).cast("string").alias("key"),
+                       F.when(F.col("kind") == "count", F.coalesce(F.col("total"), F.lit(0)))
+                       .otherwise(F.coalesce(F.col("keys"), F.lit(0))).cast("bigint").alias("n")))
+    return scalars.unionByName(tops)
 
 
 def log_activity_report(logs: DataFrame, out: str) -> None:

@@ -105,3 +105,11 @@ def test_top_k_ties_break_by_key(spark):
     df = spark.createDataFrame([(c,) for c in [3, 3, 1, 1, 2, 2, 9]], "client_id int")
     assert [tuple(r) for r in ops.top_k(df, "client_id", 2).collect()] == [(1, 2), (2, 2)]
     assert ops.top_k(df.filter(F.lit(False)), "client_id", 5).count() == 0
+
+
+def test_empty_log_gives_zero_counts(spark):
+    from quarry.plans import crawler
+    empty = spark.createDataFrame([], "line_id long, source_file string, line string")
+    rows = crawler.report_from_counts(crawler.activity_counts(src.log_ingest(empty))).collect()
+    assert sorted(tuple(r) for r in rows) == [("api_client_repos", 1, None, 0), ("parsed_rows", 1, None, 0),
+                                              ("warn_rows", 1, None, 0)]
