@@ -38,6 +38,8 @@ def _mentions(spark, folder):
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_repo_mention_summaries(spark, data_dir, name):
     folder = os.path.join(data_dir, name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {name} tables under the test data folder")
     f = _mentions(spark, folder)
     n = sum(f.values())
     ss = {r.repo: r.estimate for r in sketch_study.repo_mention_heavy_hitters_job(spark, folder).collect()}
