@@ -400,6 +400,26 @@ def quarantine_report_job(spark: SparkSession, tables: str) -> DataFrame:
     return quarantine_report(src.read_log_quarantine(spark, log_path), src.read_catalog_quarantine(spark, cat_path))
 
 
+def late_lines(parsed: DataFrame, minutes: int = 60) -> DataFrame:
+    """Accepted lines stamped more than ``minutes`` before the previous
+    accepted line of the same source file (file order is ``line_id``):
+    ``source_file, line_id, ts, previous_ts, minutes_early``.
+
+    A source file holds one crawler node's lines for one day, so each file is
+    ordered within one task and the work per task is bounded by a file.
+    """
+    rows = parsed.filter(F.col("status") == src.ACCEPTED).select("source_file", "line_id", "ts")
+    previous = F.lag("ts").over(Window.partitionBy("source_file").orderBy("line_id"))
+    early = F.timestamp_diff("SECOND", F.col("ts"), F.col("previous_ts")) / F.lit(60.0)
+    return (rows.withColumn("previous_ts", previous)
+            .filter(F.col("ts") < F.col("previous_ts") - F.make_dt_interval(mins=F.lit(minutes)))
+            .select("source_file", "line_id", "ts", "previous_ts", early.alias("minutes_early")))
+
+
+def late_line_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    return late_lines(src.parse_log_lines(spread(read_table(spark, tables, "crawl_log"))))
+
+
 def hourly_failure_rate(logs: DataFrame) -> DataFrame:
     """``day, hour, n_requests, n_failed, failure_rate`` of api_client rows per
     calendar day and hour as written, to spot rate-limit storms."""
@@ -457,3 +477,23 @@ SELECT ts::DATE AS day, hour(ts)::INTEGER AS hour, count(*)::BIGINT AS n_request
        count(*) FILTER (WHERE starts_with(message, 'Failed')) / count(*) AS failure_rate
 FROM typed WHERE stage = 'api_client' GROUP BY 1, 2
 """
+
+LATE_LINE_REPORT_ORACLE_SQL = r"""
+WITH parsed AS (
+  SELECT line_id, source_file,
+         regexp_extract(line, '(?s)^(\S+), (\S+)\+00:00, ghtorrent-(\S+) -- (\S+).rb: (.*)\z',
+                        ['level', 'ts_text', 'id_text', 'stage', 'message']) AS g
+  FROM crawl_log
+), typed AS (
+  SELECT line_id, source_file,
+         CASE WHEN regexp_full_match(g.ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN TRY_CAST(replace(g.ts_text, 'T', ' ') AS TIMESTAMP) END AS ts,
+         CASE WHEN regexp_full_match(g.id_text, '[+-]?[0-9]+') THEN TRY_CAST(g.id_text AS INTEGER) END AS client_id
+  FROM parsed WHERE g.level <> ''
+), ordered AS (
+  SELECT source_file, line_id, ts, lag(ts) OVER (PARTITION BY source_file ORDER BY line_id) AS previous_ts
+  FROM typed WHERE ts IS NOT NULL AND client_id IS NOT NULL
+)
+SELECT source_file, line_id, ts, previous_ts, date_diff('second', ts, previous_ts) / 60.0 AS minutes_early
+FROM ordered WHERE ts < previous_ts - INTERVAL 60 MINUTE
+"""
