@@ -24,9 +24,6 @@ from quarry.operators.sketches import top_per_group
 from quarry.session import read_table, run_dir, spread
 from quarry.sources import logs as src
 
-REPORT_SCHEMA = "report string, rank int, key string, n bigint"
-
-
 def parsed_logs(spark: SparkSession, tables: str) -> DataFrame:
     """Typed log rows parsed from ``crawl_log`` (not written)."""
     return src.log_ingest(spread(read_table(spark, tables, "crawl_log")))
