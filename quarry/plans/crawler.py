@@ -68,66 +68,82 @@ def log_filter_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repo_mentions_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Log rows that mention an owner/name repository, with it."""
     return ops.repo_mentions(parsed_logs(spark, tables))
 
 
 def repo_join_keys_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Log rows with the bare repository name used to join the catalog."""
     return ops.repo_join_keys(parsed_logs(spark, tables))
 
 
 def failed_access_keys_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Failed requests with the access key they name."""
     return ops.failed_access_keys(parsed_logs(spark, tables))
 
 
 def record_counts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Parsed rows in the log and in the catalog."""
     return ops.record_counts(parsed_logs(spark, tables), parsed_catalog(spark, tables))
 
 
 def level_count_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Log rows at level WARN."""
     return ops.level_count(parsed_logs(spark, tables), "WARN")
 
 
 def repo_activity_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Mention rows per repository over all stages."""
     return ops.repo_activity(parsed_logs(spark, tables))
 
 
 def stage_distinct_repos_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct repositories mentioned in the api_client stage."""
     return ops.stage_distinct_repos(parsed_logs(spark, tables), "api_client")
 
 
 def client_distinct_repos_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct repositories client 22 touched, by full scan."""
     return ops.client_distinct_repos(parsed_logs(spark, tables), 22)
 
 
 def distinct_repos_per_client_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct repositories and mention rows per client."""
     return ops.distinct_repos_per_client(parsed_logs(spark, tables))
 
 
 def top_clients_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The five clients with the most api_client requests."""
     return ops.top_clients(parsed_logs(spark, tables), 5)
 
 
 def top_failing_clients_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The five clients with the most failed api_client requests."""
     return ops.top_failing_clients(parsed_logs(spark, tables), 5)
 
 
 def busiest_hour_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The hour of day with the most log rows."""
     return ops.busiest_hour(parsed_logs(spark, tables), 1)
 
 
 def top_repos_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The most mentioned repository."""
     return ops.top_repos(parsed_logs(spark, tables), 1)
 
 
 def top_failing_keys_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The five access keys that fail most often."""
     return ops.top_failing_keys(parsed_logs(spark, tables), 5)
 
 
 def repo_first_last_seen_job(spark: SparkSession, tables: str) -> DataFrame:
+    """First and last mention time and mention rows per repository."""
     return ops.repo_first_last_seen(parsed_logs(spark, tables))
 
 
 def stage_repo_entropy_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Entropy of repository mentions per stage."""
     return ops.stage_repo_entropy(parsed_logs(spark, tables))
 
 
@@ -240,10 +256,12 @@ def index_build_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def index_lookup_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Entries of client 22 read back from the written client index."""
     return idx.index_lookup(index_build_job(spark, tables), INDEX_KEY)
 
 
 def index_distinct_repos_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct repositories of client 22 answered from the client index."""
     return idx.index_distinct_repos(index_build_job(spark, tables), INDEX_KEY)
 
 
@@ -256,6 +274,7 @@ def client_repo_index_report(logs: DataFrame, index_path: str, client_id: int =
 
 
 def client_repo_index_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Client 22's distinct repositories by scan and by index, from one parse."""
     base = run_dir(spark, "client_repo_index_report")
     log_path = ingest_logs(spark, tables, f"{base}/log_table")
     logs = src.read_log_table(spark, log_path)
@@ -266,16 +285,19 @@ def client_repo_index_report_job(spark: SparkSession, tables: str) -> DataFrame:
 # --- catalog join -------------------------------------------------------------
 
 def catalog_join_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Log-catalog pairs on bare repository name (catalog written first, broadcast when small)."""
     base = run_dir(spark, "catalog_join")
     catalog = src.read_catalog_table(spark, ingest_catalog(spark, tables, f"{base}/catalog_table"))
     return cat_ops.catalog_join(parsed_logs(spark, tables), catalog)
 
 
 def catalog_match_count_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of log-catalog pairs, from per-name counts on both sides."""
     return cat_ops.catalog_match_count(parsed_logs(spark, tables), parsed_catalog(spark, tables))
 
 
 def top_failing_catalog_repos_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The five catalog names with the most joined failed requests."""
     return cat_ops.top_failing_catalog_repos(parsed_logs(spark, tables), parsed_catalog(spark, tables), 5)
 
 
@@ -391,6 +413,7 @@ def quarantine_report(log_rejects: DataFrame, catalog_rejects: DataFrame) -> Dat
 
 
 def quarantine_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected log and catalog lines per source file and reason."""
     base = run_dir(spark, "quarantine_report")
     log_path = ingest_logs(spark, tables, f"{base}/log_table")
     cat_path = ingest_catalog(spark, tables, f"{base}/catalog_table")
@@ -414,6 +437,7 @@ def late_lines(parsed: DataFrame, minutes: int = 60) -> DataFrame:
 
 
 def late_line_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines stamped over an hour before the previous line of their source file."""
     return late_lines(src.parse_log_lines(spread(read_table(spark, tables, "crawl_log"))))
 
 
@@ -428,6 +452,7 @@ def hourly_failure_rate(logs: DataFrame) -> DataFrame:
 
 
 def hourly_failure_rate_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Failure rate of api_client requests per day and hour."""
     return hourly_failure_rate(parsed_logs(spark, tables))
 
 

@@ -78,48 +78,59 @@ def numeric_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def minmax_scale_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Samples scaled to the unit range (fitted on all rows)."""
     return rg.minmax_scale(samples(spark, tables))
 
 
 def train_test_split_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Scaled samples with their train or test split."""
     return scaled_split(spark, tables, written=False)
 
 
 def linear_loss_gradient_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Loss and summed gradients of the line 10x - 20 over the scaled samples."""
     return rg.linear_loss_gradient(rg.minmax_scale(samples(spark, tables)), 10.0, -20.0)
 
 
 def epoch_batches_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Shard, batch and position of every train row in each of 24 epochs."""
     tr, _ = _splits(scaled_split(spark, tables))
     return rg.epoch_batches(tr, batch_size=10, epochs=24)
 
 
 def batch_gd_job(spark: SparkSession, tables: str) -> DataFrame:
+    """History of full-batch gradient descent."""
     return train("batch", scaled_split(spark, tables))[0]
 
 
 def adam_gd_job(spark: SparkSession, tables: str) -> DataFrame:
+    """History of full-batch Adam with standard bias correction."""
     return train("adam", scaled_split(spark, tables))[0]
 
 
 def adam_gd_fixed_t_job(spark: SparkSession, tables: str) -> DataFrame:
+    """History of the Adam variant with the step count fixed at 2."""
     tr, te = _splits(scaled_split(spark, tables))
     return rg.adam_gd(tr, te, 0.0, 0.0, 0.02, 99, variant="fixed_t")
 
 
 def minibatch_gd_job(spark: SparkSession, tables: str) -> DataFrame:
+    """History of mini-batch descent on batches of ten."""
     return train("minibatch", scaled_split(spark, tables))[0]
 
 
 def stochastic_gd_job(spark: SparkSession, tables: str) -> DataFrame:
+    """History of per-row stochastic descent."""
     return train("stochastic", scaled_split(spark, tables))[0]
 
 
 def momentum_gd_job(spark: SparkSession, tables: str) -> DataFrame:
+    """History of per-row descent with momentum."""
     return train("momentum", scaled_split(spark, tables))[0]
 
 
 def best_epoch_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Best epoch of the full-batch and Adam trainers."""
     data = scaled_split(spark, tables)
     hist = (train("batch", data)[0].withColumn("optimizer", F.lit("batch"))
             .unionByName(train("adam", data)[0].withColumn("optimizer", F.lit("adam"))))
@@ -143,6 +154,7 @@ def all_histories(data: DataFrame, out: str | None = None) -> tuple[DataFrame, D
 
 
 def loss_curves_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-epoch training loss of all five trainers."""
     _, curve = all_histories(scaled_split(spark, tables), run_dir(spark, "loss_curves"))
     return curve.select("optimizer", "epoch", "n_updates", "train_loss")
 
@@ -156,6 +168,7 @@ def optimizer_rmse(history: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def optimizer_rmse_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Best epoch and holdout RMSE of all five trainers."""
     data = scaled_split(spark, tables)
     hist, _ = all_histories(data, run_dir(spark, "optimizer_histories"))
     return optimizer_rmse(hist, _splits(data)[1])

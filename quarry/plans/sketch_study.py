@@ -44,32 +44,39 @@ def freq_items(spark: SparkSession, tables: str, written: bool = False) -> DataF
 # --- exact frequencies -----------------------------------------------------------
 
 def item_frequencies_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact item counts per stream with the stream's distinct count."""
     return fq.item_frequencies(freq_items(spark, tables))
 
 
 def item_probabilities_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Relative frequency of every item within its stream."""
     return fq.item_probabilities(freq_items(spark, tables))
 
 
 def item_entropy_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Length, distinct items and entropy of every stream."""
     return fq.item_entropy(freq_items(spark, tables))
 
 
 def heavy_hitters_exact_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Items above one part in 101 of their stream."""
     return fq.heavy_hitters_exact(freq_items(spark, tables), K)
 
 
 # --- summaries -------------------------------------------------------------------
 
 def misra_gries_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Misra-Gries summary of 100 counters per stream."""
     return sk.misra_gries(freq_items(spark, tables), "item", "seq", K)
 
 
 def space_saving_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Space-Saving summary of 100 counters per stream."""
     return sk.space_saving(freq_items(spark, tables), "item", "seq", K)
 
 
 def count_min_build_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Count-Min cells (10 x 100) per stream."""
     return sk.count_min_build(freq_items(spark, tables))
 
 
@@ -82,6 +89,7 @@ def count_min_with_truth(items: DataFrame, by: Sequence[str], item: str = "item"
 
 
 def count_min_estimate_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Count-Min estimate and true count of every distinct item."""
     return count_min_with_truth(freq_items(spark, tables, written=True), ["stream_id"])
 
 
@@ -97,12 +105,14 @@ def misra_gries_merge_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def space_saving_merge_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Space-Saving summaries of the even-seq and odd-seq rows, merged."""
     items = freq_items(spark, tables)
     parts = sk.space_saving_pieces(items, _parity(), k=K)
     return sk.merge_space_saving(parts, "item", K, ["stream_id"])
 
 
 def count_min_merge_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Count-Min cells of the even-seq and odd-seq rows, merged."""
     items = freq_items(spark, tables, written=True)
     cells = (sk.count_min_build(items.filter(_parity() == 0))
              .unionByName(sk.count_min_build(items.filter(_parity() == 1))))
@@ -173,20 +183,24 @@ def error_vs_entropy(items: DataFrame, by: Sequence[str] = ("stream_id",), item:
 
 
 def sketch_errors_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Signed error of each summary on every distinct item."""
     return sketch_errors(freq_items(spark, tables, written=True))
 
 
 def sketch_decile_error_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean absolute error over the smallest-valued tenth of items."""
     items = freq_items(spark, tables, written=True)
     return sketch_decile_error(sketch_errors(items), fq.item_counts(items, ["stream_id"]))
 
 
 def sketch_frequency_decile_error_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean absolute error over the most frequent tenth of items."""
     items = freq_items(spark, tables, written=True)
     return sketch_decile_error(sketch_errors(items), fq.item_counts(items, ["stream_id"]), rank_by="frequency")
 
 
 def sketch_error_vs_entropy_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Entropy beside each summary's decile error, per stream."""
     return error_vs_entropy(freq_items(spark, tables, written=True))
 
 
@@ -223,6 +237,7 @@ def event_items(events: DataFrame) -> DataFrame:
 
 
 def event_sketch_error_vs_entropy_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The error-versus-entropy study on events, one stream per event type."""
     path = run_dir(spark, "event_items")
     event_items(read_table(spark, tables, "events")).write.mode("overwrite").parquet(path)
     return error_vs_entropy(spark.read.parquet(path), ["event_type"], "item", ["event_id"])
