@@ -144,3 +144,24 @@ def test_rank_within_groups_both_paths(spark, group_limit):
     chosen = study.decile_items(df.withColumn("n", F.lit(1)), ["stream_id"], group_limit=group_limit)
     assert {(r.stream_id, r.item) for r in chosen.collect()} == \
         {k for k, r in want.items() if r <= {1: 40, 2: 4, 3: 1}[k[0]]}
+
+
+def test_hot_stream_is_split_and_keeps_bounds(spark):
+    # One stream holds about a third of all rows; it is cut into many shards.
+    streams = {s: _zipfish(400, 60, s) for s in range(1, 9)}
+    streams[9] = _zipfish(4000, 300, 99)
+    df = _stream_df(spark, streams)
+    sharded = sk.with_shards(df, ["stream_id"], ["seq"], rows_per_shard=250)
+    per_stream = {r.stream_id: r.c for r in sharded.groupBy("stream_id")
+                  .agg(F.countDistinct(sk.SHARD).alias("c")).collect()}
+    assert per_stream[9] == 16 and per_stream[1] == 2
+    k = 25
+    mg = sk.misra_gries(df, k=k, rows_per_shard=250).filter("stream_id = 9").collect()
+    ss = sk.space_saving(df, k=k, rows_per_shard=250).filter("stream_id = 9").collect()
+    f = collections.Counter(streams[9])
+    n = len(streams[9])
+    got = {r.item: r.estimate for r in mg}
+    assert all(0 <= c - got.get(x, 0) <= n / (k + 1) for x, c in f.items())
+    got = {r.item: r.estimate for r in ss}
+    assert all(f[x] <= e <= f[x] + n / k for x, e in got.items())
+    assert all(x in got for x, c in f.items() if c > n / k)
