@@ -174,9 +174,11 @@ def epoch_permutation(row_ids: np.ndarray, seed: int, epoch: int, shard: int) ->
 
 
 def train_shard(x: np.ndarray, y: np.ndarray, row_ids: np.ndarray, shard: int, a: float, b: float,
-                lr: float, epochs: int, batch_size: int, gamma: float, seed: int) -> list[tuple]:
+                lr: float, epochs: int, batch_size: int, gamma: float, seed: int,
+                updates_out: list | None = None) -> list[tuple]:
     """Run every epoch of one shard; return per epoch
-    ``(epoch, a, b, va, vb, loss_rows, rows, updates)``.
+    ``(epoch, a, b, va, vb, loss_rows, rows, updates)``.  With ``updates_out``
+    every update also appends ``(epoch, step, batch_rows, batch_loss)``.
 
     ``gamma > 0`` adds momentum: ``v = gamma*v + lr*g``, ``theta -= v``; the
     velocity carries across epochs.  ``loss_rows`` is the sum over updates of
@@ -193,9 +195,11 @@ def train_shard(x: np.ndarray, y: np.ndarray, row_ids: np.ndarray, shard: int, a
         if batch_size == 1:
             xs = x[perm].tolist()
             ys = y[perm].tolist()
-            for xi, yi in zip(xs, ys):
+            for step, (xi, yi) in enumerate(zip(xs, ys)):
                 err = a * xi + b - yi
                 loss_rows += 0.5 * err * err
+                if updates_out is not None:
+                    updates_out.append((epoch, step, 1, 0.5 * err * err))
                 ga, gb = err * xi, err
                 if gamma:
                     va = gamma * va + lr * ga
@@ -213,6 +217,8 @@ def train_shard(x: np.ndarray, y: np.ndarray, row_ids: np.ndarray, shard: int, a
                 yb = ys[start:start + batch_size]
                 err = a * xb + b - yb
                 loss_rows += 0.5 * float(np.dot(err, err))
+                if updates_out is not None:
+                    updates_out.append((epoch, updates, len(xb), 0.5 * float(np.dot(err, err)) / len(xb)))
                 ga, gb = float(np.dot(err, xb)) / len(xb), float(err.sum()) / len(xb)
                 if gamma:
                     va = gamma * va + lr * ga
@@ -285,6 +291,29 @@ def sharded_sgd_table(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: f
                            F.col("n_updates").cast("bigint"))
 
 
+def sharded_sgd_updates(train: DataFrame, a0: float = 10.0, b0: float = -20.0, lr: float = 0.02,
+                        epochs: int = 99, batch_size: int = 1, gamma: float = 0.0, seed: int = 17,
+                        rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+    """Training loss of every update of :func:`sharded_sgd`:
+    ``epoch, step, n_rows, train_loss``, the row-weighted mean over shards of
+    the batch-mean half squared error at update ``step`` of the epoch, taken
+    before the update."""
+    ship_package(train.sparkSession)
+    sharded = assign_shards(train.select("row_id", "x", "y"), "row_id", seed, rows_per_shard)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        shard = int(pdf["shard"].iloc[0])
+        updates: list = []
+        train_shard(pdf["x"].to_numpy(float), pdf["y"].to_numpy(float), pdf["row_id"].to_numpy(),
+                    shard, a0, b0, lr, epochs, batch_size, gamma, seed, updates)
+        return pd.DataFrame(updates, columns=["epoch", "step", "rows", "loss"])
+
+    per_shard = sharded.groupBy("shard").applyInPandas(run, "epoch int, step long, rows long, loss double")
+    return (per_shard.groupBy("epoch", "step")
+            .agg(F.sum("rows").alias("n_rows"),
+                 (F.sum(F.col("loss") * F.col("rows")) / F.sum("rows")).alias("train_loss")))
+
+
 def epoch_batches(train: DataFrame, batch_size: int = 10, epochs: int = 24, seed: int = 17,
                   rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
     """``epoch, row_id, shard, batch, pos`` for every train row and epoch: the

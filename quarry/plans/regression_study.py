@@ -153,10 +153,39 @@ def all_histories(data: DataFrame, out: str | None = None) -> tuple[DataFrame, D
     return hist, curve
 
 
+def update_loss_curves(data: DataFrame) -> DataFrame:
+    """Training loss of every update of all five trainers:
+    ``optimizer, epoch, step, n_rows, train_loss`` (full-batch trainers make
+    one update per epoch, step 0)."""
+    tr, _ = _splits(data)
+    parts = []
+    for name in OPTIMIZERS:
+        kind, a0, b0, lr, epochs, batch, gamma = TRAINERS[name]
+        if kind == "sharded":
+            curve = rg.sharded_sgd_updates(tr, a0, b0, lr, epochs, batch, gamma)
+        else:
+            n_rows = tr.agg(F.count(F.lit(1)).alias("n_rows"))
+            curve = (train_table(name, data).crossJoin(n_rows)  # one-row side
+                     .select("epoch", F.lit(0).cast("bigint").alias("step"), "n_rows", "train_loss"))
+        parts.append(curve.select(F.lit(name).alias("optimizer"), "epoch", "step", "n_rows", "train_loss"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def loss_curves(data: DataFrame, grain: str = "epoch", out: str | None = None) -> DataFrame:
+    """Training loss curves of all five trainers, per ``epoch`` or per
+    ``update``."""
+    if grain == "update":
+        return update_loss_curves(data)
+    _, curve = all_histories(data, out)
+    return curve.select("optimizer", "epoch", "n_updates", "train_loss")
+
+
 def loss_curves_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per-epoch training loss of all five trainers."""
-    _, curve = all_histories(scaled_split(spark, tables), run_dir(spark, "loss_curves"))
-    return curve.select("optimizer", "epoch", "n_updates", "train_loss")
+    return loss_curves(scaled_split(spark, tables), "epoch", run_dir(spark, "loss_curves"))
 
 
 def optimizer_rmse(history: DataFrame, test: DataFrame) -> DataFrame:

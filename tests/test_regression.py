@@ -106,3 +106,16 @@ def test_adam_standard_and_fixed_step(spark):
     # The fixed-step variant's steps shrink about fivefold per epoch and stall.
     assert abs(fixed[-1].a - fixed[10].a) < 1e-3
     assert not math.isnan(fixed[-1].test_loss)
+
+
+def test_update_curve_matches_epoch_curve(spark):
+    data = _line_data(spark, 600)
+    tr, te = data.filter("split = 'train'"), data.filter("split = 'test'")
+    for batch in (10, 1):
+        _, epoch_curve = rg.sharded_sgd(tr, te, 10.0, -20.0, 0.02, 3, batch, 0.0)
+        updates = rg.sharded_sgd_updates(tr, 10.0, -20.0, 0.02, 3, batch, 0.0)
+        per_epoch = {r.epoch: r.loss for r in updates.groupBy("epoch").agg(
+            (F.sum(F.col("train_loss") * F.col("n_rows")) / F.sum("n_rows")).alias("loss")).collect()}
+        for r in epoch_curve.collect():
+            assert per_epoch[r.epoch] == pytest.approx(r.train_loss)
+        assert updates.filter("epoch = 1").count() == epoch_curve.filter("epoch = 1").first().n_updates
