@@ -123,22 +123,30 @@ def count_min_merge_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def sketch_errors(items: DataFrame, by: Sequence[str] = ("stream_id",), item: str = "item",
                   order: Sequence[str] | str = "seq", k: int = K,
-                  rows_per_shard: int = sk.ROWS_PER_SHARD) -> DataFrame:
+                  rows_per_shard: int = sk.ROWS_PER_SHARD, algorithms: Sequence[str] = ALGORITHMS) -> DataFrame:
     """``by..., algorithm, item, n_item, estimate, error`` for every distinct
-    item: ``error = true count - estimate``; an item a counter summary does not
-    keep has estimate 0."""
+    item and each of ``algorithms``: ``error = true count - estimate``; an
+    item a counter summary does not keep has estimate 0."""
     by = list(by)
+    unknown = set(algorithms) - set(ALGORITHMS)
+    if unknown:
+        raise ValueError(f"unknown algorithms {sorted(unknown)}; choose from {', '.join(ALGORITHMS)}")
     counts = fq.item_counts(items, by, item)
-    mg = sk.misra_gries(items, item, order, k, by, rows_per_shard)
-    ss = sk.space_saving(items, item, order, k, by, rows_per_shard)
-    cm = sk.count_min_estimate(sk.count_min_build(items, item, by=by), counts, item, by=by)
+    estimates = {
+        "misra_gries": lambda: sk.misra_gries(items, item, order, k, by, rows_per_shard),
+        "space_saving": lambda: sk.space_saving(items, item, order, k, by, rows_per_shard),
+        "count_min": lambda: sk.count_min_estimate(sk.count_min_build(items, item, by=by), counts, item, by=by),
+    }
     parts = []
-    for name, est in (("misra_gries", mg), ("space_saving", ss), ("count_min", cm)):
+    for name, est in ((a, estimates[a]()) for a in algorithms):
         joined = counts.join(est, [*by, item], "left")
         e = F.coalesce(F.col("estimate"), F.lit(0)).cast("bigint")
         parts.append(joined.select(*by, F.lit(name).alias("algorithm"), item, F.col("n").alias("n_item"),
                                    e.alias("estimate"), (F.col("n") - e).alias("error")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def decile_items(counts: DataFrame, by: Sequence[str], item: str = "item", rank_by: str = "item",
@@ -171,12 +179,12 @@ def sketch_decile_error(errors: DataFrame, counts: DataFrame, by: Sequence[str]
 
 
 def error_vs_entropy(items: DataFrame, by: Sequence[str] = ("stream_id",), item: str = "item",
-                     order: Sequence[str] | str = "seq") -> DataFrame:
-    """``by..., algorithm, entropy_bits, mae`` for every group: the data behind
-    error-versus-entropy plots."""
+                     order: Sequence[str] | str = "seq", algorithms: Sequence[str] = ALGORITHMS) -> DataFrame:
+    """``by..., algorithm, entropy_bits, mae`` for every group and algorithm:
+    the data behind error-versus-entropy plots."""
     by = list(by)
     counts = fq.item_counts(items, by, item)
-    errors = sketch_errors(items, by, item, order)
+    errors = sketch_errors(items, by, item, order, algorithms=algorithms)
     mae = sketch_decile_error(errors, counts, by, item)
     ent = fq.entropy_from_counts(counts, by)
     return mae.join(ent, by).select(*by, "algorithm", "entropy_bits", "mae")

@@ -94,3 +94,11 @@ def test_report_rows_shape(spark, sf0001):
     kinds = collections.Counter(r.report for r in report)
     assert kinds["parsed_rows"] == 1 and kinds["top_clients"] <= 5 and kinds["busiest_hour"] == 1
     assert all(r.key is None for r in report if r.report in ("parsed_rows", "warn_rows", "api_client_repos"))
+
+
+def test_error_study_on_chosen_algorithms(spark, sf0001):
+    items = sketch_study.freq_items(spark, sf0001)
+    rows = sketch_study.error_vs_entropy(items, algorithms=["count_min"]).collect()
+    assert {r.algorithm for r in rows} == {"count_min"}
+    with pytest.raises(ValueError):
+        sketch_study.sketch_errors(items, algorithms=["lossy_counting"])
