@@ -117,6 +117,16 @@ def activity_report_counts(lines: DataFrame) -> DataFrame:
     return activity_counts(src.log_ingest(lines))
 
 
+def typed_log_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed rows of a log table written by :func:`start_log_ingest`, read as
+    a stream.  The file source follows the sink's commit log, so it sees each
+    committed file once and never a partial one."""
+    reader = spark.readStream.schema(src.LOG_TABLE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(table).filter(F.col("status") == src.ACCEPTED).select(*src.LOG_COLUMNS)
+
+
 def run_log_ingest_stream(spark: SparkSession, folder: str, out: str, file_glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Catch the typed log table at ``out`` up with the lines in ``folder``
@@ -145,11 +155,14 @@ def run_catalog_match_stream(spark: SparkSession, folder: str, catalog: DataFram
 
 def run_log_activity_report_stream(spark: SparkSession, folder: str, out: str, file_glob: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the typed table (with quarantine) and the activity report current."""
+    """Keep the typed table (with quarantine) and the activity report current.
+
+    Lines are parsed once, by the ingest query; the report query reads the
+    typed table it writes as a stream and keeps the report's counters.
+    """
     lines = line_stream(spark, folder, file_glob, max_files_per_trigger)
-    ingest = start_log_ingest(lines, f"{out}/table", f"{out}/checkpoint_ingest")
-    report = start_aggregate(activity_report_counts(line_stream(spark, folder, file_glob, max_files_per_trigger)),
-                             f"{out}/report", f"{out}/checkpoint_report", report_from_counts)
-    run_until_caught_up(ingest)
+    run_until_caught_up(start_log_ingest(lines, f"{out}/table", f"{out}/checkpoint_ingest"))
+    typed = typed_log_stream(spark, f"{out}/table", max_files_per_trigger)
+    report = start_aggregate(activity_counts(typed), f"{out}/report", f"{out}/checkpoint_report", report_from_counts)
     run_until_caught_up(report)
     return spark.read.parquet(f"{out}/report")
