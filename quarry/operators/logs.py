@@ -167,6 +167,16 @@ def repo_first_last_seen(logs: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).alias("n"))
 
 
+def client_key_rotation(logs: DataFrame) -> DataFrame:
+    """Per client and access key of its failed requests: ``client_id,
+    access_key, n, first_failed, last_failed``, to spot a client stuck on one
+    exhausted key."""
+    failed = (with_computed(logs.select("client_id", "ts", "message"), access_key=failed_access_key(F.col("message")))
+              .filter(F.col("access_key").isNotNull()))
+    return failed.groupBy("client_id", "access_key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_failed"), F.max("ts").alias("last_failed"))
+
+
 def stage_repo_entropy(logs: DataFrame) -> DataFrame:
     """Per stage: mention rows ``n``, distinct repositories and the Shannon
     entropy in bits of the repository distribution."""
@@ -319,3 +329,10 @@ REPO_FIRST_LAST_SEEN_ORACLE_SQL = REPO_MENTIONS_SQL + """
 SELECT repo, min(ts) AS first_seen, max(ts) AS last_seen, count(*)::BIGINT AS n
 FROM mentions WHERE repo IS NOT NULL GROUP BY repo
 """
+
+CLIENT_KEY_ROTATION_ORACLE_SQL = LOG_ROWS_SQL + """
+SELECT client_id, regexp_extract(message, 'Access: ([^,]*)', 1) AS access_key, count(*)::BIGINT AS n,
+       min(ts) AS first_failed, max(ts) AS last_failed
+FROM typed WHERE starts_with(message, 'Failed') AND contains(message, 'Access: ')
+GROUP BY 1, 2
+"""

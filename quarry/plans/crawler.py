@@ -142,6 +142,11 @@ def repo_first_last_seen_job(spark: SparkSession, tables: str) -> DataFrame:
     return ops.repo_first_last_seen(parsed_logs(spark, tables))
 
 
+def client_key_rotation_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Failed requests per client and access key, with first and last failure time."""
+    return ops.client_key_rotation(parsed_logs(spark, tables))
+
+
 def stage_repo_entropy_job(spark: SparkSession, tables: str) -> DataFrame:
     """Entropy of repository mentions per stage."""
     return ops.stage_repo_entropy(parsed_logs(spark, tables))
