@@ -446,6 +446,29 @@ def late_line_report_job(spark: SparkSession, tables: str) -> DataFrame:
     return late_lines(src.parse_log_lines(spread(read_table(spark, tables, "crawl_log"))))
 
 
+def node_daily_volume(parsed: DataFrame, minutes: int = 60) -> DataFrame:
+    """Per source file (one crawler node's day): ``source_file, lines,
+    accepted, rejected, late`` where late lines are those of
+    :func:`late_lines`, to compare crawler nodes."""
+    totals = parsed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("status") == src.ACCEPTED).alias("accepted"),
+        F.count_if(F.col("status") == src.REJECTED).alias("rejected"))
+    late = late_lines(parsed, minutes).groupBy("source_file").agg(F.count(F.lit(1)).alias("late"))
+    return (totals.join(late, "source_file", "left")
+            .select("source_file", "lines", "accepted", "rejected",
+                    F.coalesce(F.col("late"), F.lit(0)).alias("late")))
+
+
+def node_daily_volume_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Total, accepted, rejected and late lines per source file, from one parse."""
+    path = run_dir(spark, "node_daily_volume")
+    (src.parse_log_lines(spread(read_table(spark, tables, "crawl_log")))
+     .select("source_file", "line_id", "ts", "status")
+     .write.mode("overwrite").parquet(path))
+    return node_daily_volume(spark.read.parquet(path))
+
+
 def hourly_failure_rate(logs: DataFrame) -> DataFrame:
     """``day, hour, n_requests, n_failed, failure_rate`` of api_client rows per
     calendar day and hour as written, to spot rate-limit storms."""
@@ -524,3 +547,30 @@ WITH parsed AS (
 SELECT source_file, line_id, ts, previous_ts, date_diff('second', ts, previous_ts) / 60.0 AS minutes_early
 FROM ordered WHERE ts < previous_ts - INTERVAL 60 MINUTE
 """
+
+NODE_DAILY_VOLUME_ORACLE_SQL = r"""
+WITH parsed AS (
+  SELECT line_id, source_file, line,
+         regexp_extract(line, '(?s)^(\S+), (\S+)\+00:00, ghtorrent-(\S+) -- (\S+).rb: (.*)\z',
+                        ['level', 'ts_text', 'id_text', 'stage', 'message']) AS g
+  FROM crawl_log
+), checked AS (
+  SELECT line_id, source_file,
+         CASE WHEN line IS NOT NULL AND g.level <> ''
+                   AND regexp_full_match(g.ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN TRY_CAST(replace(g.ts_text, 'T', ' ') AS TIMESTAMP) END AS ts,
+         CASE WHEN line IS NOT NULL AND g.level <> '' AND regexp_full_match(g.id_text, '[+-]?[0-9]+')
+              THEN TRY_CAST(g.id_text AS INTEGER) END AS client_id
+  FROM parsed
+), typed AS (
+  SELECT *, ts IS NOT NULL AND client_id IS NOT NULL AS accepted FROM checked
+), ordered AS (
+  SELECT source_file, line_id, ts, lag(ts) OVER (PARTITION BY source_file ORDER BY line_id) AS previous_ts
+  FROM typed WHERE accepted
+), late AS (
+  SELECT source_file, count(*) AS late FROM ordered WHERE ts < previous_ts - INTERVAL 60 MINUTE GROUP BY 1
+)
+SELECT t.source_file, count(*)::BIGINT AS lines, count(*) FILTER (WHERE accepted)::BIGINT AS accepted,
+       count(*) FILTER (WHERE NOT accepted)::BIGINT AS rejected, coalesce(any_value(l.late), 0)::BIGINT AS late
+FROM typed t LEFT JOIN late l USING (source_file) GROUP BY t.source_file
+"""
