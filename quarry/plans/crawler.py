@@ -147,6 +147,11 @@ def client_key_rotation_job(spark: SparkSession, tables: str) -> DataFrame:
     return ops.client_key_rotation(parsed_logs(spark, tables))
 
 
+def stage_latency_profile_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Request times per stage and hour of day: count, mean and maximum."""
+    return ops.stage_latency_profile(parsed_logs(spark, tables))
+
+
 def stage_repo_entropy_job(spark: SparkSession, tables: str) -> DataFrame:
     """Entropy of repository mentions per stage."""
     return ops.stage_repo_entropy(parsed_logs(spark, tables))
