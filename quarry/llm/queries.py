@@ -3,10 +3,16 @@ whole table and returns a compact, checkable form of the result."""
 
 from __future__ import annotations
 
+import os
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import licenses, sharding, simhash
+from quarry.llm import chat, decontaminate, licenses, packing, pii, quality, sharding, simhash, topk, warc
+from quarry.llm.common import map_arrow
 from quarry.session import read_table
 
 
@@ -44,3 +50,90 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
         F.array_min(F.col("base.first_word")).alias("first_word"), F.array_max(F.col("base.first_word")).alias("last_word"),
         named(F.col("base")).alias("base_labels"), named(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max(F.col("matches.coverage")), F.lit(0.0)).alias("score"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation, templated and read back: its turns, the text a model
+    learns from and the templated length, with digests that show the round trip."""
+    gathered = chat.gather_turns(conversations)
+    turns = gathered.select("conv_id", chat.turns_of("record", gathered.schema["record"].dataType).alias("turns"))
+    back = chat.read_chats(chat.format_chats(turns, "conv_id"), "conv_id")
+    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    digest = lambda parts: F.sha2(F.array_join(parts, "").cast("binary"), 256)
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), digest(lines).alias("turns_sha256"),
+                       F.length(F.array_join("learned", "")).cast("long").alias("loss_chars"),
+                       digest(F.col("learned")).alias("loss_sha256"), "formatted_chars")
+
+
+def document_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    return packed_pieces(read_table(spark, tables, "documents"))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The place of every piece of ``docs`` in sequences of 2,048 tokens, with the
+    CRC-32 of its token ids.  The tokenizer file lies in ``TOKENIZER_DIR``."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    pieces = packing.token_pieces(docs, tokenizer, capacity=2048)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            crc = [zlib.crc32(ids[k].values.to_numpy()) for k in range(len(ids))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(crc, pa.int64())], [*batch.schema.names[:-1], "ids_crc32"])
+
+    digests = map_arrow(pieces, digest, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return packing.pack(digests, capacity=2048)
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 rows with the highest integer inner product for every 20th embedding.
+
+    Components count as whole 64ths, rounded down; rows with a missing or
+    non-finite component take no part."""
+    vectors = read_table(spark, tables, "embeddings")
+    whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    weights = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long"))
+    terms = F.sequence(F.lit(0).cast("long"), F.size("weights").cast("long") - 1)
+    sparse = (vectors.where(F.col("embedding").isNotNull() & whole).select("vec_id", weights.alias("weights"))
+              .withColumn("terms", F.when(F.size("weights") > 0, terms).otherwise(F.array().cast("array<long>"))))
+    held = F.filter(F.arrays_zip("terms", "weights"), lambda e: e.weights != 0)
+    sparse = sparse.select("vec_id", held.alias("held")).select(
+        "vec_id", F.col("held.terms").alias("terms"), F.col("held.weights").alias("weights"))
+    return topk.top_k(sparse.where(F.col("vec_id") % 20 == 0), sparse, k=20).select("query_id", "rank", "vec_id", "score")
+
+
+def page_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page written to ZIP-packaged web archives and read back: its payload's
+    size and digest, and for a repeated payload the page that holds it."""
+    archives = warc.write_archives(read_table(spark, tables, "pages"))
+    return warc.read_records(warc.archive_index(archives)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that holds a benchmark item, exact or edited, with the
+    alignment score and the word where the passage starts."""
+    return decontaminate.find_contamination(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's personal data as ``kind:start:end`` spans.
+
+    Counts and ``base_sha256`` cover the exact patterns; ``spans`` adds what the
+    word-shape model finds."""
+    found = pii.find_personal_data(read_table(spark, tables, "documents"))
+    exact = F.filter("spans", lambda s: s.exact)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("exact", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.withColumn("exact", exact).select(
+        "doc_id", *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(F.col("exact")).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's probability of good quality and of toxic language, and
+    whether both scores speak for keeping it."""
+    scores = quality.score_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+    return scores.withColumn("keep", quality.worth_keeping())

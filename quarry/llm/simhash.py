@@ -217,10 +217,12 @@ def near_fingerprints(prints: DataFrame, radius: int, bands: int | None = None,
     mine = F.pmod(F.xxhash64("fingerprint"), F.col("pieces")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("pieces") - 1),
                         lambda other: F.xxhash64("bucket", F.least("mine", other), F.greatest("mine", other)))
+    # The rows are few bytes but much work, so their partitions are not merged by size.
+    wide = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = (rows.withColumn("pieces", pieces).withColumn("mine", mine)
              .select(F.explode(F.when(F.col("pieces") == 1, F.array("bucket")).otherwise(meets)).alias("bucket"),
                      "fingerprint")
-             .repartition("bucket").sortWithinPartitions("bucket"))
+             .repartition(wide, "bucket").sortWithinPartitions("bucket"))
     return map_arrow(dealt, bucket_links(radius), "a long, b long")
 
 
