@@ -10,6 +10,7 @@ each length go where, so every piece finds its place from its own rank."""
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,6 +27,9 @@ from quarry.llm.common import Memo, map_arrow, written
 #: How byte-level vocabularies split text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A blank that no word follows.
+LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
+
 
 def byte_vocabulary(tokenizer_json: str) -> dict[bytes, int]:
     """Token bytes and ids of a byte-level BPE vocabulary in the ``tokenizers``
@@ -50,12 +54,12 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.encode = lambda text: np.array(encoding.encode_ordinary(text), np.uint32).tobytes()
-        self.after_blank = Memo(lambda cut: self.encode(" " + cut))
+        self.after_blank = Memo(lambda cut: self.encode(" " + cut), limit=250_000)
 
     def __call__(self, text: str) -> bytes:
         cuts = text.split(" ")
         first = cuts[0]
-        if any(not cut or cut[0].isspace() for cut in cuts[1:]):  # runs of blanks stay with what precedes them
+        if LOOSE_BLANK.search(text):  # such a blank stays with what precedes it
             joined = [first]
             for cut in cuts[1:]:
                 if not cut or cut[0].isspace():
