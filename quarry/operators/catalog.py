@@ -12,21 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.logs import LOG_ROWS_SQL, REPO_JOIN_KEYS_SQL, repo_join_keys
 
 
-def catalog_join(logs: DataFrame, catalog: DataFrame, broadcast_catalog: bool = True) -> DataFrame:
+def catalog_join(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every (log row, catalog row) pair with equal bare name.
 
     Columns ``name, source_file, line_no, id, line_id, client_id, message``.
-    The catalog side is broadcast when its row count is under the limit; the
-    log side is never shuffled then.
+    Spark broadcasts the catalog side when its bytes are under its threshold; the
+    log side is not shuffled then.
     """
     keys = repo_join_keys(logs).select("name", "line_id", "client_id", "message")
     cat = catalog.select("name", "source_file", "line_no", "id")
-    if broadcast_catalog:
-        cat = broadcast_if_small(cat)
     return (keys.join(cat, "name")
             .select("name", "source_file", "line_no", "id", "line_id", "client_id", "message"))
 

@@ -60,15 +60,13 @@ def item_probabilities(df: DataFrame, by: Sequence[str] = ("stream_id",), item:
 def entropy_from_counts(counts: DataFrame, by: Sequence[str], n: str = "n") -> DataFrame:
     """``by..., n, n_distinct, entropy_bits`` from an item-count table.
 
-    Entropy is ``-sum(p * log2 p)`` with ``p = count / total``.
+    With counts n of total N, ``-sum(p * log2 p)`` is ``log2 N - sum(n * log2 n) / N``:
+    one aggregate, combined before the shuffle, however hot a group is.
     """
-    joined = _join_totals(counts, by, n)
-    p = F.col(n) / F.col("total")
-    return (joined.groupBy(*by)
-            .agg(F.first("total").alias("n"), F.first("n_distinct").alias("n_distinct"),
-                 (-F.sum(p * F.log2(p))).alias("entropy_bits"))
-            .select(*by, F.col("n").cast("bigint").alias("n"), "n_distinct",
-                    (F.col("entropy_bits") + F.lit(0.0)).alias("entropy_bits")))
+    total, weighted = F.sum(n), F.sum(F.col(n) * F.log2(F.col(n)))
+    return (counts.groupBy(*by).agg(total.cast("bigint").alias("_n"), F.count(F.lit(1)).alias("n_distinct"),
+                                    F.greatest(F.log2(total) - weighted / total, F.lit(0.0)).alias("entropy_bits"))
+            .select(*by, F.col("_n").alias("n"), "n_distinct", "entropy_bits"))
 
 
 def item_entropy(df: DataFrame, by: Sequence[str] = ("stream_id",), item: str = "item") -> DataFrame:

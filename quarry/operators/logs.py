@@ -181,8 +181,8 @@ def stage_latency_profile(logs: DataFrame) -> DataFrame:
     """Per stage and hour of day (as written): ``stage, hour, n, mean_ms,
     max_ms`` of the request times messages report as ``Total: N ms``, to see
     when the crawler slows down."""
-    ms = F.regexp_extract(F.col("message"), r"Total: ([0-9]{1,9}) ms", 1)
-    timed = (logs.select("stage", F.hour("ts").alias("hour"), F.when(ms != "", ms.cast("int")).alias("ms"))
+    ms = F.regexp_extract(F.col("message"), r"Total: ([0-9]+) ms", 1)
+    timed = (logs.select("stage", F.hour("ts").alias("hour"), ms.try_cast("bigint").alias("ms"))
              .filter(F.col("ms").isNotNull()))
     return timed.groupBy("stage", "hour").agg(F.count(F.lit(1)).alias("n"), F.avg("ms").alias("mean_ms"),
                                                F.max("ms").alias("max_ms"))
@@ -350,7 +350,7 @@ GROUP BY 1, 2
 
 STAGE_LATENCY_PROFILE_ORACLE_SQL = LOG_ROWS_SQL + r""", timed AS (
   SELECT stage, hour(ts)::INTEGER AS hour,
-         CAST(NULLIF(regexp_extract(message, 'Total: ([0-9]{1,9}) ms', 1), '') AS INTEGER) AS ms
+         TRY_CAST(regexp_extract(message, 'Total: ([0-9]+) ms', 1) AS BIGINT) AS ms
   FROM typed
 )
 SELECT stage, hour, count(*)::BIGINT AS n, avg(ms) AS mean_ms, max(ms) AS max_ms

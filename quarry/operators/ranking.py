@@ -18,23 +18,16 @@ from pyspark.sql import functions as F
 
 from quarry.session import run_dir
 
-# Largest group the single-task window path handles.
-WINDOW_GROUP_LIMIT = 5_000_000
-
 
 def _window(by: Sequence[str]):
     return Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
 
 
 def rank_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[Column], rank: str = "_rank",
-                       group_limit: int = WINDOW_GROUP_LIMIT, work_dir: str | None = None) -> DataFrame:
+                       work_dir: str | None = None) -> DataFrame:
     """``df`` plus ``rank``: 1, 2, ... within each group of ``by`` in ``order``
     (which must be a total order within a group)."""
     by = list(by)
-    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if largest <= group_limit:
-        return df.withColumn(rank, F.row_number().over(_window(by).orderBy(*order)))
-
     spark = df.sparkSession
     path = work_dir or run_dir(spark, "ranked")
     sort_keys = [F.col(c) for c in by] + list(order)

@@ -1,13 +1,11 @@
 """Frequent-item summaries: Misra-Gries, Space-Saving and Count-Min.
 
-Misra-Gries and Space-Saving are order-dependent, so each group (stream) is
-cut into shards by a hash of its arrival order, with as many shards as the
-group's length needs (``rows_per_shard``): a hot group is spread over many
-tasks and no task holds more than about ``rows_per_shard`` rows.  Each shard
-runs the classic sequential summary in an ``applyInPandas`` task, sorted by
-arrival order, and returns at most ``k`` counters.  The shard summaries are
-then merged in the JVM by the rules of mergeable summaries, which keep the
-error bounds for any number of shards:
+Misra-Gries and Space-Saving run where the rows lie: every partition keeps one
+classic sequential summary per group (stream), in arrival order, and returns at
+most ``k`` counters of each.  Only counters are shuffled, so a hot group costs no
+more than any other and no task holds its rows.  The partial summaries are merged
+in the JVM by the rules of mergeable summaries, which keep the error bounds for
+any number of partitions:
 
 * Misra-Gries (Agarwal et al., "Mergeable Summaries", 2012): sum the
   counters per item, subtract the (k+1)-th largest sum, keep the positive ones.
@@ -16,7 +14,7 @@ error bounds for any number of shards:
   item, charging every full shard that lacks the item its minimum counter,
   and keep the k largest.  ``f <= estimate <= f + n / k`` for kept items.
 
-A group that fits in one shard gets exactly the sequential summary.
+A group that lies in one partition gets exactly the sequential summary.
 
 Count-Min needs no order: each occurrence adds one to a bucket per hash row,
 which is a plain ``groupBy().count()`` over exploded bucket numbers.
@@ -24,16 +22,16 @@ which is a plain ``groupBy().count()`` over exploded bucket numbers.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import ship_package
+from quarry.session import run_dir, ship_package
 
-ROWS_PER_SHARD = 1_000_000
 SHARD = "_shard"
 
 
@@ -128,51 +126,37 @@ def space_saving_counters(items, k: int) -> dict:
     return space_saving_continue({}, items, k)
 
 
-def _shard_summary_fn(kind: str, k: int, by: Sequence[str], item: str, order: Sequence[str]):
-    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(order), kind="stable")
-        values = pdf[item].tolist()
-        if kind == "mg":
-            counters = misra_gries_counters(values, k)
-            shard_min = 0
-        else:
-            counters = space_saving_counters(values, k)
-            shard_min = min(counters.values()) if len(counters) >= k else 0
-        out = {c: [pdf[c].iloc[0]] * len(counters) for c in by}
-        out[SHARD] = [int(pdf[SHARD].iloc[0])] * len(counters)
-        out[item] = list(counters.keys())
-        out["count"] = [int(v) for v in counters.values()]
-        out["shard_min"] = [int(shard_min)] * len(counters)
-        return pd.DataFrame(out)
-    return summarize
-
+def _partition_summaries(kind: str, k: int, by: Sequence[str], item: str):
+    extend = misra_gries_continue if kind == "mg" else space_saving_continue
 
-def with_shards(df: DataFrame, by: Sequence[str], order: Sequence[str],
-                rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
-    """Add ``_shard``: a hash of the arrival order, modulo the number of
-    shards the row's group needs (``ceil(length / rows_per_shard)``)."""
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_len"))
-    joined = df.join(sizes, list(by)) if by else df.crossJoin(F.broadcast(sizes))  # one row when ungrouped
-    n_shards = F.greatest(F.lit(1), F.ceil(F.col("_len") / F.lit(rows_per_shard))).cast("bigint")
-    return joined.withColumn(SHARD, F.pmod(F.xxhash64(*order), n_shards)).drop("_len")
+    def summarize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, summaries = TaskContext.get().partitionId(), {}
+        for frame in frames:
+            groups = frame.groupby(list(by), sort=False, dropna=False) if by else [((), frame)]
+            for key, rows in groups:
+                summaries[key] = extend(summaries.get(key, {}), rows[item].tolist(), k)
+        for key, counters in summaries.items():
+            full = kind == "ss" and len(counters) >= k
+            yield pd.DataFrame({**dict(zip(by, key)), SHARD: part, item: list(counters), "count": list(counters.values()),
+                                "shard_min": min(counters.values()) if full else 0})
+    return summarize
 
 
-def _shard_summaries(kind: str, df: DataFrame, item: str, order: Sequence[str], k: int,
-                     by: Sequence[str], rows_per_shard: int) -> DataFrame:
-    by = list(by)
+def _shard_summaries(kind: str, df: DataFrame, item: str, order: Sequence[str] | str, k: int,
+                     by: Sequence[str]) -> DataFrame:
+    """The counters of every partition's summaries: ``by..., _shard, item, count,
+    shard_min``.  They are few, and written once for the merges that read them twice."""
+    spark, by = df.sparkSession, list(by)
     order = [order] if isinstance(order, str) else list(order)
-    ship_package(df.sparkSession)
-    sharded = with_shards(df.select(*by, *order, item).filter(F.col(item).isNotNull()),
-                          by, order, rows_per_shard)
-    fields = [df.schema[c] for c in by]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in fields]
-        + [T.StructField(SHARD, T.LongType()),
-           T.StructField(item, df.schema[item].dataType),
-           T.StructField("count", T.LongType()),
-           T.StructField("shard_min", T.LongType())])
-    return (sharded.groupBy(*by, SHARD)
-            .applyInPandas(_shard_summary_fn(kind, k, by, item, order), schema))
+    ship_package(spark)
+    rows = (df.select(*dict.fromkeys([*by, *order, item])).filter(F.col(item).isNotNull())
+            .sortWithinPartitions(*order).select(*dict.fromkeys([*by, item])))
+    schema = T.StructType([T.StructField(c, df.schema[c].dataType) for c in by]
+                          + [T.StructField(SHARD, T.LongType()), T.StructField(item, df.schema[item].dataType),
+                             T.StructField("count", T.LongType()), T.StructField("shard_min", T.LongType())])
+    path = run_dir(spark, "summaries")
+    rows.mapInPandas(_partition_summaries(kind, k, by, item), schema).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], n: int, *order: Column) -> DataFrame:
@@ -230,24 +214,24 @@ def merge_space_saving(summaries: DataFrame, item: str, k: int, by: Sequence[str
 
 
 def misra_gries(df: DataFrame, item: str = "item", order: Sequence[str] | str = "seq", k: int = 100,
-                by: Sequence[str] = ("stream_id",), rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+                by: Sequence[str] = ("stream_id",)) -> DataFrame:
     """Misra-Gries summary of ``item`` per group: ``by..., item, estimate``.
 
     At most ``k`` rows per group; ``0 <= f - estimate <= n / (k + 1)`` and
     every item above ``n / (k + 1)`` is kept.
     """
-    parts = _shard_summaries("mg", df, item, order, k, by, rows_per_shard)
+    parts = _shard_summaries("mg", df, item, order, k, by)
     return merge_misra_gries(parts, item, k, by)
 
 
 def space_saving(df: DataFrame, item: str = "item", order: Sequence[str] | str = "seq", k: int = 100,
-                 by: Sequence[str] = ("stream_id",), rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+                 by: Sequence[str] = ("stream_id",)) -> DataFrame:
     """Space-Saving summary of ``item`` per group: ``by..., item, estimate``.
 
     At most ``k`` rows per group; ``f <= estimate <= f + n / k`` for kept
     items and every item above ``n / k`` is kept.
     """
-    parts = _shard_summaries("ss", df, item, order, k, by, rows_per_shard)
+    parts = _shard_summaries("ss", df, item, order, k, by)
     return merge_space_saving(parts, item, k, by)
 
 
@@ -257,7 +241,7 @@ def misra_gries_pieces(df: DataFrame, piece: Column, item: str = "item", order:
     (``piece`` names the piece of a row): ``by..., _piece, item, count``."""
     order = [order] if isinstance(order, str) else list(order)
     tagged = df.withColumn("_piece", piece)
-    parts = _shard_summaries("mg", tagged, item, order, k, [*by, "_piece"], ROWS_PER_SHARD)
+    parts = _shard_summaries("mg", tagged, item, order, k, [*by, "_piece"])
     return parts.select(*by, "_piece", item, "count")
 
 
@@ -268,7 +252,7 @@ def space_saving_pieces(df: DataFrame, piece: Column, item: str = "item", order:
     piece and shard)."""
     order = [order] if isinstance(order, str) else list(order)
     tagged = df.withColumn("_piece", piece)
-    parts = _shard_summaries("ss", tagged, item, order, k, [*by, "_piece"], ROWS_PER_SHARD)
+    parts = _shard_summaries("ss", tagged, item, order, k, [*by, "_piece"])
     return parts.select(*by, F.concat_ws(":", F.col("_piece").cast("string"), F.col(SHARD).cast("string"))
                         .alias(SHARD), item, "count", "shard_min")
 

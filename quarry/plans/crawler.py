@@ -19,7 +19,6 @@ from quarry.operators import catalog as cat_ops
 from quarry.operators import index as idx
 from quarry.operators import logs as ops
 from quarry.operators.catalog import CATALOG_INGEST_SQL
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.sketches import top_per_group
 from quarry.session import read_table, run_dir, spread
 from quarry.sources import logs as src
@@ -344,7 +343,7 @@ def catalog_failure_report_job(spark: SparkSession, tables: str) -> DataFrame:
     base = run_dir(spark, "catalog_failure_report")
     catalog = src.read_catalog_table(spark, ingest_catalog(spark, tables, f"{base}/catalog_table"))
     logs = src.read_log_table(spark, ingest_logs(spark, tables, f"{base}/log_table"))
-    catalog_failure_report(logs, broadcast_if_small(catalog)).coalesce(1).write.mode("overwrite").parquet(
+    catalog_failure_report(logs, catalog).coalesce(1).write.mode("overwrite").parquet(
         f"{base}/report")
     return spark.read.parquet(f"{base}/report")
 
@@ -430,24 +429,29 @@ def quarantine_report_job(spark: SparkSession, tables: str) -> DataFrame:
     return quarantine_report(src.read_log_quarantine(spark, log_path), src.read_catalog_quarantine(spark, cat_path))
 
 
-def late_lines(parsed: DataFrame, minutes: int = 60) -> DataFrame:
-    """Accepted lines stamped more than ``minutes`` before the previous
-    accepted line of the same source file (file order is ``line_id``):
-    ``source_file, line_id, ts, previous_ts, minutes_early``.
+def late_lines(parsed: DataFrame, minutes: int = 60, piece: int = 100_000) -> DataFrame:
+    """Accepted lines stamped more than ``minutes`` before the latest stamp seen
+    earlier in the same source file (file order is ``line_id``):
+    ``source_file, line_id, ts, latest_ts, minutes_early``.
 
-    A source file holds one crawler node's lines for one day, so each file is
-    ordered within one task and the work per task is bounded by a file.
+    Files are cut into pieces of ``piece`` line numbers.  A small table carries the
+    latest stamp from piece to piece, so no task sorts more than one piece.
     """
-    rows = parsed.filter(F.col("status") == src.ACCEPTED).select("source_file", "line_id", "ts")
-    previous = F.lag("ts").over(Window.partitionBy("source_file").orderBy("line_id"))
-    early = F.timestamp_diff("SECOND", F.col("ts"), F.col("previous_ts")) / F.lit(60.0)
-    return (rows.withColumn("previous_ts", previous)
-            .filter(F.col("ts") < F.col("previous_ts") - F.make_dt_interval(mins=F.lit(minutes)))
-            .select("source_file", "line_id", "ts", "previous_ts", early.alias("minutes_early")))
+    rows = (parsed.filter(F.col("status") == src.ACCEPTED).select("source_file", "line_id", "ts")
+            .withColumn("piece", F.floor(F.col("line_id") / F.lit(piece))))
+    earlier = Window.partitionBy("source_file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy("source_file", "piece").agg(F.max("ts").alias("latest"))
+               .withColumn("carried", F.max("latest").over(earlier)).drop("latest"))
+    inside = Window.partitionBy("source_file", "piece").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
+    early = F.timestamp_diff("SECOND", F.col("ts"), F.col("latest_ts")) / F.lit(60.0)
+    return (rows.withColumn("latest", F.max("ts").over(inside)).join(carried, ["source_file", "piece"])
+            .withColumn("latest_ts", F.greatest("latest", "carried"))
+            .filter(F.col("ts") < F.col("latest_ts") - F.make_dt_interval(mins=F.lit(minutes)))
+            .select("source_file", "line_id", "ts", "latest_ts", early.alias("minutes_early")))
 
 
 def late_line_report_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines stamped over an hour before the previous line of their source file."""
+    """Lines stamped over an hour before an earlier line of their source file."""
     return late_lines(src.parse_log_lines(spread(read_table(spark, tables, "crawl_log"))))
 
 
@@ -546,11 +550,11 @@ WITH parsed AS (
          CASE WHEN regexp_full_match(g.id_text, '[+-]?[0-9]+') THEN TRY_CAST(g.id_text AS INTEGER) END AS client_id
   FROM parsed WHERE g.level <> ''
 ), ordered AS (
-  SELECT source_file, line_id, ts, lag(ts) OVER (PARTITION BY source_file ORDER BY line_id) AS previous_ts
+  SELECT source_file, line_id, ts, max(ts) OVER (PARTITION BY source_file ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_ts
   FROM typed WHERE ts IS NOT NULL AND client_id IS NOT NULL
 )
-SELECT source_file, line_id, ts, previous_ts, date_diff('second', ts, previous_ts) / 60.0 AS minutes_early
-FROM ordered WHERE ts < previous_ts - INTERVAL 60 MINUTE
+SELECT source_file, line_id, ts, latest_ts, date_diff('second', ts, latest_ts) / 60.0 AS minutes_early
+FROM ordered WHERE ts < latest_ts - INTERVAL 60 MINUTE
 """
 
 NODE_DAILY_VOLUME_ORACLE_SQL = r"""
@@ -570,10 +574,10 @@ WITH parsed AS (
 ), typed AS (
   SELECT *, ts IS NOT NULL AND client_id IS NOT NULL AS accepted FROM checked
 ), ordered AS (
-  SELECT source_file, line_id, ts, lag(ts) OVER (PARTITION BY source_file ORDER BY line_id) AS previous_ts
+  SELECT source_file, line_id, ts, max(ts) OVER (PARTITION BY source_file ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_ts
   FROM typed WHERE accepted
 ), late AS (
-  SELECT source_file, count(*) AS late FROM ordered WHERE ts < previous_ts - INTERVAL 60 MINUTE GROUP BY 1
+  SELECT source_file, count(*) AS late FROM ordered WHERE ts < latest_ts - INTERVAL 60 MINUTE GROUP BY 1
 )
 SELECT t.source_file, count(*)::BIGINT AS lines, count(*) FILTER (WHERE accepted)::BIGINT AS accepted,
        count(*) FILTER (WHERE NOT accepted)::BIGINT AS rejected, coalesce(any_value(l.late), 0)::BIGINT AS late

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import frequency as fq
 from quarry.operators import sketches as sk
-from quarry.operators.joins import broadcast_if_small
-from quarry.operators.ranking import WINDOW_GROUP_LIMIT, rank_within_groups
+from quarry.operators.ranking import rank_within_groups
 from quarry.plans.crawler import parsed_logs
 from quarry.operators.logs import repo_mentions
 from quarry.session import read_table, run_dir, spread
@@ -123,7 +122,7 @@ def count_min_merge_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def sketch_errors(items: DataFrame, by: Sequence[str] = ("stream_id",), item: str = "item",
                   order: Sequence[str] | str = "seq", k: int = K,
-                  rows_per_shard: int = sk.ROWS_PER_SHARD, algorithms: Sequence[str] = ALGORITHMS) -> DataFrame:
+                  algorithms: Sequence[str] = ALGORITHMS) -> DataFrame:
     """``by..., algorithm, item, n_item, estimate, error`` for every distinct
     item and each of ``algorithms``: ``error = true count - estimate``; an
     item a counter summary does not keep has estimate 0."""
@@ -133,8 +132,8 @@ def sketch_errors(items: DataFrame, by: Sequence[str] = ("stream_id",), item: st
         raise ValueError(f"unknown algorithms {sorted(unknown)}; choose from {', '.join(ALGORITHMS)}")
     counts = fq.item_counts(items, by, item)
     estimates = {
-        "misra_gries": lambda: sk.misra_gries(items, item, order, k, by, rows_per_shard),
-        "space_saving": lambda: sk.space_saving(items, item, order, k, by, rows_per_shard),
+        "misra_gries": lambda: sk.misra_gries(items, item, order, k, by),
+        "space_saving": lambda: sk.space_saving(items, item, order, k, by),
         "count_min": lambda: sk.count_min_estimate(sk.count_min_build(items, item, by=by), counts, item, by=by),
     }
     parts = []
@@ -149,8 +148,7 @@ def sketch_errors(items: DataFrame, by: Sequence[str] = ("stream_id",), item: st
     return out
 
 
-def decile_items(counts: DataFrame, by: Sequence[str], item: str = "item", rank_by: str = "item",
-                 group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+def decile_items(counts: DataFrame, by: Sequence[str], item: str = "item", rank_by: str = "item") -> DataFrame:
     """The ``ceil(d / 10)`` items of each group with the smallest values
     (``rank_by='item'``) or the highest counts, ties by the smaller item
     (``rank_by='frequency'``): ``by..., item, n_items``.
@@ -160,19 +158,18 @@ def decile_items(counts: DataFrame, by: Sequence[str], item: str = "item", rank_
     by = list(by)
     order = [F.asc(item)] if rank_by == "item" else [F.desc("n"), F.asc(item)]
     totals = fq.group_totals(counts, by)
-    ranked = rank_within_groups(counts, by, order, "_r", group_limit)
+    ranked = rank_within_groups(counts, by, order, "_r")
     joined = ranked.join(totals, by) if by else ranked.crossJoin(totals)
     n_items = F.ceil(F.col("n_distinct") / F.lit(10)).cast("bigint")
     return joined.filter(F.col("_r") <= n_items).select(*by, item, n_items.alias("n_items"))
 
 
 def sketch_decile_error(errors: DataFrame, counts: DataFrame, by: Sequence[str] = ("stream_id",),
-                        item: str = "item", rank_by: str = "item",
-                        group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+                        item: str = "item", rank_by: str = "item") -> DataFrame:
     """``by..., algorithm, n_items, mae``: mean absolute error over each
     group's decile items."""
     by = list(by)
-    chosen = decile_items(counts, by, item, rank_by, group_limit)
+    chosen = decile_items(counts, by, item, rank_by)
     return (errors.join(chosen, [*by, item])
             .groupBy(*by, "algorithm")
             .agg(F.first("n_items").alias("n_items"), F.avg(F.abs(F.col("error"))).alias("mae")))
@@ -221,7 +218,7 @@ def sketch_accuracy_study(items: DataFrame, spec: DataFrame) -> DataFrame:
            .groupBy("stream_id").pivot("algorithm", list(ALGORITHMS)).agg(F.first("mae")))
     ent = fq.entropy_from_counts(counts, ["stream_id"])
     return (ent.join(mae, "stream_id")
-            .join(broadcast_if_small(spec.select("stream_id", "family", "shape", "scale")), "stream_id", "left")
+            .join(spec.select("stream_id", "family", "shape", "scale"), "stream_id", "left")
             .select("stream_id", "family", "shape", "scale", "n", "n_distinct", "entropy_bits",
                     F.col("misra_gries").alias("mg_mae"), F.col("space_saving").alias("ss_mae"),
                     F.col("count_min").alias("cm_mae")))

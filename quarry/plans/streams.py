@@ -17,63 +17,67 @@ from quarry.sources import logs as src
 from quarry.streaming import items as item_streams
 from quarry.streaming import logs as log_streams
 
-LOG_FILES = "crawl_log.parquet"
-ITEM_FILES = "freq_stream.parquet"
 # Files per micro-batch: a backlog is worked off in bounded micro-batches.
 FILES_PER_TRIGGER = 64
 
 
+def arriving(tables: str, table: str) -> str:
+    """The path of a table as a stream source: all files of its folder, later ones
+    included, or its one file.  As a pattern with one alternative it fits both."""
+    return f"{tables.rstrip('/')}/{{{table}.parquet}}"
+
+
 def log_ingest_stream_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The typed log table kept current from arriving files."""
-    return log_streams.run_log_ingest_stream(spark, tables, out or run_dir(spark, "log_ingest_stream"), LOG_FILES,
+    return log_streams.run_log_ingest_stream(spark, arriving(tables, "crawl_log"), out or run_dir(spark, "log_ingest_stream"),
                                            FILES_PER_TRIGGER)
 
 
 def stream_top_failing_clients_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The top five failing clients kept current from arriving files."""
     return log_streams.run_top_failing_clients_stream(
-        spark, tables, out or run_dir(spark, "stream_top_failing_clients"), LOG_FILES, FILES_PER_TRIGGER)
+        spark, arriving(tables, "crawl_log"), out or run_dir(spark, "stream_top_failing_clients"), FILES_PER_TRIGGER)
 
 
 def stream_catalog_match_count_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Pairs per catalog name kept current from arriving log files."""
     out = out or run_dir(spark, "stream_catalog_match_count")
     catalog = src.read_catalog_table(spark, ingest_catalog(spark, tables, f"{out}/catalog_table"))
-    return log_streams.run_catalog_match_stream(spark, tables, catalog, out, LOG_FILES, FILES_PER_TRIGGER)
+    return log_streams.run_catalog_match_stream(spark, arriving(tables, "crawl_log"), catalog, out, FILES_PER_TRIGGER)
 
 
 def stream_log_activity_report_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The activity report kept current from arriving files."""
     return log_streams.run_log_activity_report_stream(
-        spark, tables, out or run_dir(spark, "stream_log_activity_report"), LOG_FILES, FILES_PER_TRIGGER)
+        spark, arriving(tables, "crawl_log"), out or run_dir(spark, "stream_log_activity_report"), FILES_PER_TRIGGER)
 
 
 def stream_item_frequencies_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Exact item counts kept current from arriving files."""
-    items = item_streams.item_stream(spark, tables, ITEM_FILES, FILES_PER_TRIGGER)
+    items = item_streams.item_stream(spark, arriving(tables, "freq_stream"), FILES_PER_TRIGGER)
     return item_streams.run_item_counts_stream(items, out or run_dir(spark, "stream_item_frequencies"))
 
 
 def stream_item_entropy_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Stream entropy kept current from arriving files."""
-    items = item_streams.item_stream(spark, tables, ITEM_FILES, FILES_PER_TRIGGER)
+    items = item_streams.item_stream(spark, arriving(tables, "freq_stream"), FILES_PER_TRIGGER)
     return item_streams.run_item_counts_stream(items, out or run_dir(spark, "stream_item_entropy"),
                                                item_streams.entropy_table)
 
 
 def stream_count_min_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Count-Min cells kept current from arriving files."""
-    items = item_streams.item_stream(spark, tables, ITEM_FILES, FILES_PER_TRIGGER)
+    items = item_streams.item_stream(spark, arriving(tables, "freq_stream"), FILES_PER_TRIGGER)
     return item_streams.run_count_min_stream(items, out or run_dir(spark, "stream_count_min"))
 
 
 def stream_misra_gries_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Misra-Gries summaries kept current from arriving files."""
-    items = item_streams.item_stream(spark, tables, ITEM_FILES, FILES_PER_TRIGGER)
+    items = item_streams.item_stream(spark, arriving(tables, "freq_stream"), FILES_PER_TRIGGER)
     return item_streams.run_summary_stream(items, "mg", out or run_dir(spark, "stream_misra_gries"))
 
 
 def stream_space_saving_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Space-Saving summaries kept current from arriving files."""
-    items = item_streams.item_stream(spark, tables, ITEM_FILES, FILES_PER_TRIGGER)
+    items = item_streams.item_stream(spark, arriving(tables, "freq_stream"), FILES_PER_TRIGGER)
     return item_streams.run_summary_stream(items, "ss", out or run_dir(spark, "stream_space_saving"))

@@ -4,6 +4,7 @@ scratch folder that jobs write their tables and streaming checkpoints to."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -33,9 +34,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quarr
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach.  Only
-    when it is unset (a local test run) is a fresh temporary folder created and
-    registered as the checkpoint folder.
+    On a cluster this setting points at storage every executor can reach.  If it is
+    unset, a local session gets a fresh temporary folder; on a cluster that is an
+    error, since each machine would write to its own disk.
     """
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
@@ -46,6 +47,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
         base = tempfile.mkdtemp(prefix="quarry-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

@@ -23,11 +23,11 @@ from quarry.functions.columns import with_computed
 # "rb: " is any one character and the message is the rest of the line.
 LOG_LINE_PATTERN = r"(?s)^(\S+), (\S+)\+00:00, ghtorrent-(\S+) -- (\S+).rb: (.*)\z"
 # The written wall-clock stamp must have exactly this shape.
-LOG_TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOG_TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Catalog stamps: "yyyy-MM-dd HH:mm:ss".
-CATALOG_TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+CATALOG_TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Decimal integers, optionally signed.
-INT_SHAPE = r"^[+-]?[0-9]+$"
+INT_SHAPE = r"^[+-]?[0-9]+\z"
 
 LOG_COLUMNS = ["line_id", "level", "ts", "client_id", "stage", "message"]
 CATALOG_FIELDS = [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional fraction (or
 # a bare fraction), optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _number(field: Column) -> Column:

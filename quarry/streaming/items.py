@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from quarry.operators import frequency as fq
 from quarry.operators import sketches as sk
 from quarry.session import ship_package
-from quarry.streaming.logs import run_until_caught_up, start_aggregate
+from quarry.streaming.logs import published, run_until_caught_up, start_aggregate
 
 FREQ_STREAM_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -37,12 +37,10 @@ FREQ_STREAM_SCHEMA = T.StructType([
 STREAM_SHARDS = 8
 
 
-def item_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def item_stream(spark: SparkSession, folder: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Deduplicated streaming items ``stream_id, seq, item`` from files in ``folder``."""
     reader = spark.readStream.schema(FREQ_STREAM_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return fq.stream_items(reader.parquet(folder))
@@ -56,13 +54,13 @@ def entropy_table(counts: DataFrame) -> DataFrame:
 def run_item_counts_stream(items: DataFrame, out: str, build=lambda d: d) -> DataFrame:
     counts = items.groupBy("stream_id", "item").agg(F.count(F.lit(1)).alias("n"))
     run_until_caught_up(start_aggregate(counts, f"{out}/published", f"{out}/checkpoint", build))
-    return items.sparkSession.read.parquet(f"{out}/published")
+    return published(items.sparkSession, f"{out}/published")
 
 
 def run_count_min_stream(items: DataFrame, out: str) -> DataFrame:
     cells = sk.count_min_build(items)
     run_until_caught_up(start_aggregate(cells, f"{out}/published", f"{out}/checkpoint", lambda d: d))
-    return items.sparkSession.read.parquet(f"{out}/published")
+    return published(items.sparkSession, f"{out}/published")
 
 
 SNAPSHOT_SCHEMA = "stream_id int, shard long, version long, item long, count long, shard_min long"

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.logs import log_filter
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.logs import repo_join_keys
 from quarry.plans.crawler import activity_counts, report_from_counts
 from quarry.sources import logs as src
@@ -32,12 +31,10 @@ CRAWL_LOG_SCHEMA = T.StructType([
 ])
 
 
-def line_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def line_stream(spark: SparkSession, folder: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Crawler log lines arriving as Parquet files in ``folder``."""
     reader = spark.readStream.schema(CRAWL_LOG_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -69,15 +66,33 @@ def start_log_ingest(lines: DataFrame, table: str, checkpoint: str, once: bool =
 
 
 def _publish(path: str, build):
+    """Write ``build(current counts)`` as a new version, named by its micro-batch.
+    Of the versions that this run made, the last two stay for readers under way."""
+    made = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            build(batch).coalesce(1).write.mode("overwrite").parquet(path)
-        finally:
-            batch.unpersist()
+        version = f"{path}/{batch_id:012d}"
+        build(batch).write.mode("overwrite").parquet(version)
+        made.append(version)
+        if len(made) > 2:
+            folder = _hadoop_path(batch.sparkSession, made.pop(0))
+            folder.getFileSystem(batch.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
     return write
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished version of a published table."""
+    done = _hadoop_path(spark, f"{path}/*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    if not found:
+        raise ValueError(f"nothing has been published under {path} yet")
+    return spark.read.parquet(max(str(f.getPath().getParent()) for f in found))
+
+
 def start_aggregate(counts: DataFrame, publish_path: str, checkpoint: str, build, once: bool = True) -> StreamingQuery:
     """Run a streaming aggregation in complete mode and publish
     ``build(current counts)`` to ``publish_path`` after every micro-batch."""
@@ -106,7 +121,7 @@ def catalog_pair_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     counts; a log row with name ``x`` adds as many pairs as the catalog has
     rows named ``x``.  State holds one counter per matched catalog name.
     """
-    per_name = broadcast_if_small(catalog.groupBy("name").agg(F.count(F.lit(1)).alias("n_catalog")))
+    per_name = catalog.groupBy("name").agg(F.count(F.lit(1)).alias("n_catalog"))
     keys = repo_join_keys(src.log_ingest(lines)).select("name")
     return (keys.join(per_name, "name")
             .groupBy("name").agg(F.sum("n_catalog").cast("bigint").alias("n")))
@@ -117,52 +132,42 @@ def activity_report_counts(lines: DataFrame) -> DataFrame:
     return activity_counts(src.log_ingest(lines))
 
 
-def typed_log_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed rows of a log table written by :func:`start_log_ingest`, read as
-    a stream.  The file source follows the sink's commit log, so it sees each
-    committed file once and never a partial one."""
-    reader = spark.readStream.schema(src.LOG_TABLE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table).filter(F.col("status") == src.ACCEPTED).select(*src.LOG_COLUMNS)
-
-
-def run_log_ingest_stream(spark: SparkSession, folder: str, out: str, file_glob: str | None = None,
+def run_log_ingest_stream(spark: SparkSession, folder: str, out: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Catch the typed log table at ``out`` up with the lines in ``folder``
     and return its typed rows.  Progress is kept in ``out``'s checkpoint, so
     a later call only processes new files."""
-    lines = line_stream(spark, folder, file_glob, max_files_per_trigger)
+    lines = line_stream(spark, folder, max_files_per_trigger)
     run_until_caught_up(start_log_ingest(lines, f"{out}/table", f"{out}/checkpoint"))
     return src.read_log_table(spark, f"{out}/table")
 
 
-def run_top_failing_clients_stream(spark: SparkSession, folder: str, out: str, file_glob: str | None = None,
+def run_top_failing_clients_stream(spark: SparkSession, folder: str, out: str,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    lines = line_stream(spark, folder, file_glob, max_files_per_trigger)
+    lines = line_stream(spark, folder, max_files_per_trigger)
     q = start_aggregate(top_failing_clients_counts(lines), f"{out}/top", f"{out}/checkpoint", top_five)
     run_until_caught_up(q)
-    return spark.read.parquet(f"{out}/top")
+    return published(spark, f"{out}/top")
 
 
 def run_catalog_match_stream(spark: SparkSession, folder: str, catalog: DataFrame, out: str,
-                             file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    lines = line_stream(spark, folder, file_glob, max_files_per_trigger)
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    lines = line_stream(spark, folder, max_files_per_trigger)
     q = start_aggregate(catalog_pair_counts(lines, catalog), f"{out}/pairs", f"{out}/checkpoint", lambda d: d)
     run_until_caught_up(q)
-    return spark.read.parquet(f"{out}/pairs")
+    return published(spark, f"{out}/pairs")
 
 
-def run_log_activity_report_stream(spark: SparkSession, folder: str, out: str, file_glob: str | None = None,
+def run_log_activity_report_stream(spark: SparkSession, folder: str, out: str,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the typed table (with quarantine) and the activity report current.
+    """Keep the activity report and the quarantine current.
 
-    Lines are parsed once, by the ingest query; the report query reads the
-    typed table it writes as a stream and keeps the report's counters.
+    The report is published with every micro-batch of arriving lines.  A second
+    query with its own checkpoint writes the typed table and the rejected lines.
     """
-    lines = line_stream(spark, folder, file_glob, max_files_per_trigger)
-    run_until_caught_up(start_log_ingest(lines, f"{out}/table", f"{out}/checkpoint_ingest"))
-    typed = typed_log_stream(spark, f"{out}/table", max_files_per_trigger)
-    report = start_aggregate(activity_counts(typed), f"{out}/report", f"{out}/checkpoint_report", report_from_counts)
+    lines = line_stream(spark, folder, max_files_per_trigger)
+    ingest = start_log_ingest(lines, f"{out}/table", f"{out}/checkpoint_ingest")
+    report = start_aggregate(activity_report_counts(lines), f"{out}/report", f"{out}/checkpoint_report", report_from_counts)
+    run_until_caught_up(ingest)
     run_until_caught_up(report)
-    return spark.read.parquet(f"{out}/report")
+    return published(spark, f"{out}/report")

@@ -1,9 +1,10 @@
 """Session, join and command-line helpers."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from quarry import cli
-from quarry.operators.joins import broadcast_if_small
 from quarry.plans import crawler
 from quarry.session import run_dir, shared_dir
 
@@ -14,19 +15,11 @@ def test_cli_resolves_jobs_by_module_and_name():
         cli.resolve("top_clients_job")
 
 
-def test_broadcast_only_under_the_row_limit(spark, capsys):
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    assert broadcast_if_small(small, max_rows=5) is small
-    hinted = broadcast_if_small(small, max_rows=100)
-    assert hinted is not small
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        capsys.readouterr()
-        big.join(hinted, "k").explain()
-        assert "BroadcastHashJoin" in capsys.readouterr().out
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_a_cluster_needs_a_shared_folder():
+    conf = SimpleNamespace(get=lambda *_: None)
+    context = SimpleNamespace(master="spark://host:7077", getConf=lambda: conf, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(SimpleNamespace(sparkContext=context, conf=conf))
 
 
 def test_run_dirs_are_new_folders_under_the_shared_folder(spark):

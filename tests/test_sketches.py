@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from quarry.operators import sketches as sk
 from quarry.plans import sketch_study as study
 
-# Two short streams with hand-traced summaries for k = 3.
-STREAM_A = [1, 1, 2, 2, 3, 3, 4, 4, 5, 6]
-STREAM_B = [1, 2, 1, 1, 3, 2, 1, 1, 2, 3, 4, 2]
+# Two short streams, made up and traced by hand for k = 2.
+STREAM_A = [8, 3, 8, 5, 8, 3]
+STREAM_B = [4, 9, 6, 9, 9, 2, 4]
 
 
 def test_sequential_misra_gries_vectors():
-    assert sk.misra_gries_counters(STREAM_A, 3) == {5: 1, 6: 1}
-    assert sk.misra_gries_counters(STREAM_B, 3) == {1: 4, 2: 3, 3: 1}
-    assert sk.misra_gries_counters(STREAM_A[:8], 3) == {}
+    assert sk.misra_gries_counters(STREAM_A, 2) == {8: 2, 3: 1}
+    assert sk.misra_gries_counters(STREAM_B, 2) == {9: 1}
+    assert sk.misra_gries_counters(STREAM_B[:3], 2) == {}
 
 
 def test_sequential_space_saving_vectors():
-    assert sk.space_saving_counters(STREAM_A, 3) == {4: 4, 5: 3, 6: 3}
-    assert sk.space_saving_counters(STREAM_B, 3) == {1: 5, 2: 4, 4: 3}
+    assert sk.space_saving_counters(STREAM_A, 2) == {8: 3, 3: 3}
+    assert sk.space_saving_counters(STREAM_B, 2) == {2: 3, 4: 4}
 
 
 def _stream_df(spark, streams):
@@ -35,12 +35,12 @@ def _stream_df(spark, streams):
     return spark.createDataFrame(rows, "stream_id int, seq long, item long")
 
 
-def test_one_shard_equals_sequential(spark):
-    df = _stream_df(spark, {1: STREAM_A, 2: STREAM_B})
-    mg = {(r.stream_id, r.item): r.estimate for r in sk.misra_gries(df, k=3).collect()}
-    assert mg == {(1, 5): 1, (1, 6): 1, (2, 1): 4, (2, 2): 3, (2, 3): 1}
-    ss = {(r.stream_id, r.item): r.estimate for r in sk.space_saving(df, k=3).collect()}
-    assert ss == {(1, 4): 4, (1, 5): 3, (1, 6): 3, (2, 1): 5, (2, 2): 4, (2, 4): 3}
+def test_one_partition_equals_sequential(spark):
+    df = _stream_df(spark, {1: STREAM_A, 2: STREAM_B}).coalesce(1)
+    mg = {(r.stream_id, r.item): r.estimate for r in sk.misra_gries(df, k=2).collect()}
+    assert mg == {(1, 8): 2, (1, 3): 1, (2, 9): 1}
+    ss = {(r.stream_id, r.item): r.estimate for r in sk.space_saving(df, k=2).collect()}
+    assert ss == {(1, 8): 3, (1, 3): 3, (2, 2): 3, (2, 4): 4}
 
 
 def _zipfish(n, distinct, seed):
@@ -51,13 +51,13 @@ def _zipfish(n, distinct, seed):
     return rnd.choices(range(lo, lo + distinct), weights=weights, k=n)
 
 
-@pytest.mark.parametrize("rows_per_shard", [10**9, 700, 97])
-def test_bounds_hold_for_any_sharding(spark, rows_per_shard):
+@pytest.mark.parametrize("partitions", [1, 5, 37])
+def test_bounds_hold_for_any_partitioning(spark, partitions):
     streams = {1: _zipfish(3000, 400, 1), 2: _zipfish(500, 50, 2), 3: [7] * 40}
-    df = _stream_df(spark, streams)
+    df = _stream_df(spark, streams).repartition(partitions)
     k = 20
-    mg = sk.misra_gries(df, k=k, rows_per_shard=rows_per_shard).collect()
-    ss = sk.space_saving(df, k=k, rows_per_shard=rows_per_shard).collect()
+    mg = sk.misra_gries(df, k=k).collect()
+    ss = sk.space_saving(df, k=k).collect()
     for sid, values in streams.items():
         f = collections.Counter(values)
         n = len(values)
@@ -129,35 +129,30 @@ def test_decile_items_rank_by_value_and_frequency(spark):
     assert by_freq == {(1, 0), (1, 9), (2, 4)}
 
 
-@pytest.mark.parametrize("group_limit", [10**9, 0])
-def test_rank_within_groups_both_paths(spark, group_limit):
+def test_rank_within_groups(spark):
     from quarry.operators.ranking import rank_within_groups
     rows = [(1, v) for v in range(-50, 350)] + [(2, v * 3) for v in range(40)] + [(3, 7)]
     df = spark.createDataFrame(rows, "stream_id int, item long").repartition(5)
     got = {(r.stream_id, r.item): r._rank for r in
-           rank_within_groups(df, ["stream_id"], [F.asc("item")], group_limit=group_limit).collect()}
+           rank_within_groups(df, ["stream_id"], [F.asc("item")]).collect()}
     want = {}
     for sid in (1, 2, 3):
         for i, v in enumerate(sorted(v for s, v in rows if s == sid)):
             want[(sid, v)] = i + 1
     assert got == want
-    chosen = study.decile_items(df.withColumn("n", F.lit(1)), ["stream_id"], group_limit=group_limit)
+    chosen = study.decile_items(df.withColumn("n", F.lit(1)), ["stream_id"])
     assert {(r.stream_id, r.item) for r in chosen.collect()} == \
         {k for k, r in want.items() if r <= {1: 40, 2: 4, 3: 1}[k[0]]}
 
 
 def test_hot_stream_is_split_and_keeps_bounds(spark):
-    # One stream holds about a third of all rows; it is cut into many shards.
+    # One stream holds over half of all rows.
     streams = {s: _zipfish(400, 60, s) for s in range(1, 9)}
     streams[9] = _zipfish(4000, 300, 99)
-    df = _stream_df(spark, streams)
-    sharded = sk.with_shards(df, ["stream_id"], ["seq"], rows_per_shard=250)
-    per_stream = {r.stream_id: r.c for r in sharded.groupBy("stream_id")
-                  .agg(F.countDistinct(sk.SHARD).alias("c")).collect()}
-    assert per_stream[9] == 16 and per_stream[1] == 2
+    df = _stream_df(spark, streams).repartition(16)
     k = 25
-    mg = sk.misra_gries(df, k=k, rows_per_shard=250).filter("stream_id = 9").collect()
-    ss = sk.space_saving(df, k=k, rows_per_shard=250).filter("stream_id = 9").collect()
+    mg = sk.misra_gries(df, k=k).filter("stream_id = 9").collect()
+    ss = sk.space_saving(df, k=k).filter("stream_id = 9").collect()
     f = collections.Counter(streams[9])
     n = len(streams[9])
     got = {r.item: r.estimate for r in mg}
@@ -165,3 +160,16 @@ def test_hot_stream_is_split_and_keeps_bounds(spark):
     got = {r.item: r.estimate for r in ss}
     assert all(f[x] <= e <= f[x] + n / k for x, e in got.items())
     assert all(x in got for x, c in f.items() if c > n / k)
+
+
+def test_raw_rows_are_never_shuffled(spark, capsys):
+    """Only the counters leave the partition in which their rows lie."""
+    df = _stream_df(spark, {1: _zipfish(500, 50, 1)})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        capsys.readouterr()
+        sk.misra_gries(df, k=5).explain()
+        plan = capsys.readouterr().out
+        assert "summaries-" in plan and "seq" not in plan and "MapInPandas" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
