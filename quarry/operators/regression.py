@@ -17,18 +17,19 @@ the six moments of the test rows, so the test set is scanned once.
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import BarrierTaskContext, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import ship_package
 
-ROWS_PER_SHARD = 1_000_000
 HISTORY_SCHEMA = "epoch int, a double, b double, train_loss double, test_loss double"
 
 
@@ -173,110 +174,104 @@ def epoch_permutation(row_ids: np.ndarray, seed: int, epoch: int, shard: int) ->
     return base[rng.permutation(len(base))]
 
 
-def train_shard(x: np.ndarray, y: np.ndarray, row_ids: np.ndarray, shard: int, a: float, b: float,
-                lr: float, epochs: int, batch_size: int, gamma: float, seed: int,
-                updates_out: list | None = None) -> list[tuple]:
-    """Run every epoch of one shard; return per epoch
-    ``(epoch, a, b, va, vb, loss_rows, rows, updates)``.  With ``updates_out``
-    every update also appends ``(epoch, step, batch_rows, batch_loss)``.
+def train_epochs(x: np.ndarray, y: np.ndarray, row_ids: np.ndarray, shard: int, a: float, b: float, lr: float,
+                 epochs: int, batch_size: int, gamma: float, seed: int, average=lambda state, rows: state):
+    """Train one shard epoch by epoch; yield ``(epoch, state, losses, sizes)`` after each.
 
-    ``gamma > 0`` adds momentum: ``v = gamma*v + lr*g``, ``theta -= v``; the
-    velocity carries across epochs.  ``loss_rows`` is the sum over updates of
-    the batch-mean half squared error times the batch rows, taken before each
-    update.
+    ``state`` is ``(a, b, va, vb)`` as the shard leaves the epoch; ``losses`` and
+    ``sizes`` hold every update's batch-mean half squared error, taken before the
+    update, and its rows.  The next epoch starts from ``average(state, rows)``.
+
+    ``gamma > 0`` adds momentum: ``v = gamma*v + lr*g``, ``theta -= v``.
     """
     n = len(x)
     va = vb = 0.0
-    out = []
+    sizes = [min(batch_size, n - start) for start in range(0, n, batch_size)]
     for epoch in range(1, epochs + 1):
         perm = epoch_permutation(row_ids, seed, epoch, shard)
-        loss_rows = 0.0
-        updates = 0
-        if batch_size == 1:
-            xs = x[perm].tolist()
-            ys = y[perm].tolist()
-            for step, (xi, yi) in enumerate(zip(xs, ys)):
-                err = a * xi + b - yi
-                loss_rows += 0.5 * err * err
-                if updates_out is not None:
-                    updates_out.append((epoch, step, 1, 0.5 * err * err))
-                ga, gb = err * xi, err
-                if gamma:
-                    va = gamma * va + lr * ga
-                    vb = gamma * vb + lr * gb
-                    a -= va
-                    b -= vb
-                else:
-                    a -= lr * ga
-                    b -= lr * gb
-            updates = n
-        else:
-            xs, ys = x[perm], y[perm]
-            for start in range(0, n, batch_size):
-                xb = xs[start:start + batch_size]
-                yb = ys[start:start + batch_size]
+        losses = []
+        for xb, yb in _batches(x[perm], y[perm], batch_size):
+            if batch_size == 1:
                 err = a * xb + b - yb
-                loss_rows += 0.5 * float(np.dot(err, err))
-                if updates_out is not None:
-                    updates_out.append((epoch, updates, len(xb), 0.5 * float(np.dot(err, err)) / len(xb)))
-                ga, gb = float(np.dot(err, xb)) / len(xb), float(err.sum()) / len(xb)
-                if gamma:
-                    va = gamma * va + lr * ga
-                    vb = gamma * vb + lr * gb
-                    a -= va
-                    b -= vb
-                else:
-                    a -= lr * ga
-                    b -= lr * gb
-                updates += 1
-        out.append((epoch, a, b, va, vb, loss_rows, n, updates))
-    return out
-
-
-SHARD_HISTORY_SCHEMA = ("shard long, epoch int, a double, b double, va double, vb double, "
-                        "loss_rows double, rows long, updates long")
-
-
-def assign_shards(df: DataFrame, row_id: str = "row_id", seed: int = 17,
-                  rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
-    """Add ``shard``: a seeded hash of the row id modulo the shard count the
-    row count needs.  Fixed for a row whatever the partitioning."""
-    sizes = df.agg(F.count(F.lit(1)).alias("_rows"))
-    n_shards = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_shard))).cast("bigint")
-    return (df.crossJoin(F.broadcast(sizes))  # one-row side
-            .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.col(row_id)), n_shards)).drop("_rows"))
+                loss, ga, gb = 0.5 * err * err, err * xb, err
+            else:
+                errs = a * xb + b - yb
+                size = len(xb)
+                loss, ga, gb = 0.5 * float(errs @ errs) / size, float(errs @ xb) / size, float(errs.sum()) / size
+            losses.append(loss)
+            va, vb = gamma * va + lr * ga, gamma * vb + lr * gb
+            a, b = a - va, b - vb
+        yield epoch, (a, b, va, vb), losses, sizes
+        a, b, va, vb = average((a, b, va, vb), n)
+
+
+def _batches(xs: np.ndarray, ys: np.ndarray, size: int):
+    """Single rows as plain numbers, or slices of ``size`` rows."""
+    if size == 1:
+        return zip(xs.tolist(), ys.tolist())
+    return ((xs[k:k + size], ys[k:k + size]) for k in range(0, len(xs), size))
+
+
+def average_over_shards(state: tuple, rows: int) -> tuple:
+    """The row-weighted mean of all shards' states.  Every task of the stage calls
+    this after each epoch and waits for the others."""
+    told = [json.loads(m) for m in BarrierTaskContext.get().allGather(json.dumps([rows, *state]))]
+    total = sum(t[0] for t in told)
+    return tuple(sum(t[0] * t[k] for t in told) / total for k in range(1, len(state) + 1)) if total else state
+
+
+def in_shards(df: DataFrame, shards: int, row_id: str = "row_id") -> DataFrame:
+    """``df`` with one shard per partition; a row's shard depends on its id only."""
+    return df.repartition(shards, row_id)
+
+
+def _train_in_shards(train: DataFrame, shards: int, settings: tuple, rows_of, schema: str) -> DataFrame:
+    """Run :func:`train_epochs` on every shard, all at the same time, and return
+    what ``rows_of`` makes of each epoch.  Shards average their state, velocity
+    included, after every epoch, in a barrier stage: it needs as many free cores as
+    there are shards, and runs again as a whole if a task is lost."""
+    ship_package(train.sparkSession)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"row_id": [], "x": [], "y": []}), *frames])
+        data = rows["x"].to_numpy(float), rows["y"].to_numpy(float), rows["row_id"].to_numpy()
+        average = {"average": average_over_shards} if shards > 1 else {}
+        for result in train_epochs(*data, TaskContext.get().partitionId(), *settings, **average):
+            if len(rows):
+                yield rows_of(*result)
+
+    return in_shards(train.select("row_id", "x", "y"), shards).mapInPandas(run, schema, barrier=shards > 1)
 
 
 def sharded_sgd(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: float = -20.0, lr: float = 0.02,
                 epochs: int = 99, batch_size: int = 1, gamma: float = 0.0, seed: int = 17,
-                rows_per_shard: int = ROWS_PER_SHARD) -> tuple[DataFrame, DataFrame]:
-    """Mini-batch, stochastic or momentum descent over sharded train rows.
+                shards: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Mini-batch, stochastic or momentum descent over train rows in ``shards`` shards.
+
+    Each shard trains on its own rows and starts every epoch from the average of all
+    shards; one shard is plain sequential descent.  A shard's rows fit one task.
 
     Returns ``(history, curve)``: the per-epoch history
     ``epoch, a, b, train_loss, test_loss`` and ``epoch, n_updates, train_loss``,
     both projections of one per-epoch table.
     """
-    table = sharded_sgd_table(train, test, a0, b0, lr, epochs, batch_size, gamma, seed, rows_per_shard)
+    table = sharded_sgd_table(train, test, a0, b0, lr, epochs, batch_size, gamma, seed, shards)
+    # One row per epoch, held so that the two projections do not train twice.
+    table = train.sparkSession.createDataFrame(table.collect(), table.schema)
     return table.drop("n_updates"), table.select("epoch", "n_updates", "train_loss")
 
 
 def sharded_sgd_table(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: float = -20.0, lr: float = 0.02,
                       epochs: int = 99, batch_size: int = 1, gamma: float = 0.0, seed: int = 17,
-                      rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+                      shards: int = 1) -> DataFrame:
     """The per-epoch table of :func:`sharded_sgd`:
     ``epoch, a, b, train_loss, test_loss, n_updates``."""
-    ship_package(train.sparkSession)
-    sharded = assign_shards(train.select("row_id", "x", "y"), "row_id", seed, rows_per_shard)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        shard = int(pdf["shard"].iloc[0])
-        rows = train_shard(pdf["x"].to_numpy(float), pdf["y"].to_numpy(float), pdf["row_id"].to_numpy(),
-                           shard, a0, b0, lr, epochs, batch_size, gamma, seed)
-        out = pd.DataFrame(rows, columns=["epoch", "a", "b", "va", "vb", "loss_rows", "rows", "updates"])
-        out.insert(0, "shard", shard)
-        return out
+    def rows_of(epoch, state, losses, sizes):
+        return pd.DataFrame([(epoch, *state[:2], float(np.dot(losses, sizes)), sum(sizes), len(sizes))])
 
-    per_shard = sharded.groupBy("shard").applyInPandas(run, SHARD_HISTORY_SCHEMA)
+    per_shard = _train_in_shards(train, shards, (a0, b0, lr, epochs, batch_size, gamma, seed), rows_of,
+                                 "epoch int, a double, b double, loss_rows double, rows long, updates long")
     w = F.col("rows")
     per_epoch = per_shard.groupBy("epoch").agg(
         (F.sum(F.col("a") * w) / F.sum(w)).alias("a"), (F.sum(F.col("b") * w) / F.sum(w)).alias("b"),
@@ -293,47 +288,37 @@ def sharded_sgd_table(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: f
 
 def sharded_sgd_updates(train: DataFrame, a0: float = 10.0, b0: float = -20.0, lr: float = 0.02,
                         epochs: int = 99, batch_size: int = 1, gamma: float = 0.0, seed: int = 17,
-                        rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+                        shards: int = 1) -> DataFrame:
     """Training loss of every update of :func:`sharded_sgd`:
     ``epoch, step, n_rows, train_loss``, the row-weighted mean over shards of
     the batch-mean half squared error at update ``step`` of the epoch, taken
     before the update."""
-    ship_package(train.sparkSession)
-    sharded = assign_shards(train.select("row_id", "x", "y"), "row_id", seed, rows_per_shard)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        shard = int(pdf["shard"].iloc[0])
-        updates: list = []
-        train_shard(pdf["x"].to_numpy(float), pdf["y"].to_numpy(float), pdf["row_id"].to_numpy(),
-                    shard, a0, b0, lr, epochs, batch_size, gamma, seed, updates)
-        return pd.DataFrame(updates, columns=["epoch", "step", "rows", "loss"])
+    def rows_of(epoch, state, losses, sizes):
+        return pd.DataFrame({"epoch": epoch, "step": np.arange(len(sizes)), "rows": sizes, "loss": losses})
 
-    per_shard = sharded.groupBy("shard").applyInPandas(run, "epoch int, step long, rows long, loss double")
+    per_shard = _train_in_shards(train, shards, (a0, b0, lr, epochs, batch_size, gamma, seed), rows_of,
+                                 "epoch int, step long, rows long, loss double")
     return (per_shard.groupBy("epoch", "step")
             .agg(F.sum("rows").alias("n_rows"),
                  (F.sum(F.col("loss") * F.col("rows")) / F.sum("rows")).alias("train_loss")))
 
 
 def epoch_batches(train: DataFrame, batch_size: int = 10, epochs: int = 24, seed: int = 17,
-                  rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+                  shards: int = 1) -> DataFrame:
     """``epoch, row_id, shard, batch, pos`` for every train row and epoch: the
     update order the sharded trainers use."""
     ship_package(train.sparkSession)
-    sharded = assign_shards(train.select("row_id"), "row_id", seed, rows_per_shard)
 
-    def cut(pdf: pd.DataFrame) -> pd.DataFrame:
-        shard = int(pdf["shard"].iloc[0])
-        ids = pdf["row_id"].to_numpy()
-        frames = []
-        for epoch in range(1, epochs + 1):
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids = np.concatenate([np.empty(0, np.int64), *(frame["row_id"].to_numpy() for frame in frames)])
+        shard = TaskContext.get().partitionId()
+        for epoch in range(1, epochs + 1 if len(ids) else 1):
             perm = epoch_permutation(ids, seed, epoch, shard)
             pos = np.arange(len(perm))
-            frames.append(pd.DataFrame({"epoch": epoch, "row_id": ids[perm], "shard": shard,
-                                        "batch": pos // batch_size, "pos": pos}))
-        return pd.concat(frames) if frames else pd.DataFrame(
-            {"epoch": [], "row_id": [], "shard": [], "batch": [], "pos": []})
+            yield pd.DataFrame({"epoch": epoch, "row_id": ids[perm], "shard": shard, "batch": pos // batch_size, "pos": pos})
 
-    return sharded.groupBy("shard").applyInPandas(
+    return in_shards(train.select("row_id"), shards).mapInPandas(
         cut, "epoch int, row_id long, shard int, batch long, pos int")
 
 

@@ -3,6 +3,7 @@ against direct sums, and convergence of the sharded trainers."""
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,24 +68,49 @@ def _line_data(spark, n=3000):
     return spark.createDataFrame(rows, "row_id long, x double, y double, split string")
 
 
-@pytest.mark.parametrize("rows_per_shard", [10**9, 3000])
-def test_sharded_trainers_approach_least_squares(spark, rows_per_shard):
+@pytest.mark.parametrize("shards", [1, 3])
+def test_sharded_trainers_approach_least_squares(spark, shards):
     # 8,400 train rows: one shard, or three shards of about 2,800 rows.
     data = _line_data(spark, 12000)
     tr, te = data.filter("split = 'train'"), data.filter("split = 'test'")
     a, b = rg.least_squares(tr)
     best_possible = rg.Moments.of(te).sse_half(a, b)
-    for batch, gamma, epochs, factor in [(10, 0.0, 24, 1.05), (1, 0.0, 30, 1.10), (1, 0.9, 30, 1.30)]:
+    for batch, gamma, epochs, factor in [(10, 0.0, 24, 1.05), (1, 0.0, 8, 1.10), (1, 0.9, 8, 1.30)]:
         hist, curve = rg.sharded_sgd(tr, te, 10.0, -20.0, 0.02, epochs, batch, gamma,
-                                     rows_per_shard=rows_per_shard)
+                                     shards=shards)
         best = hist.agg(F.min("test_loss")).first()[0]
         assert best <= factor * best_possible
         assert curve.count() == epochs
 
 
+@pytest.mark.parametrize("batch, gamma", [(1, 0.9), (7, 0.0)])
+def test_every_epoch_starts_from_the_shards_average(spark, batch, gamma):
+    """Three shards against the same descent written out in plain Python."""
+    data = _line_data(spark, 200)
+    shards = [[(r.row_id, r.x, r.y) for r in part] for part in rg.in_shards(data, 3).rdd.glom().collect()]
+    state, want = [4.0, -3.0, 0.0, 0.0], []
+    for epoch in range(1, 5):
+        ends = []
+        for shard, rows in enumerate(shards):
+            a, b, va, vb = state
+            order = rg.epoch_permutation(np.array([r[0] for r in rows]), 17, epoch, shard)
+            for k in range(0, len(order), batch):
+                part = [rows[i] for i in order[k:k + batch]]
+                ga = sum((a * x + b - y) * x for _, x, y in part) / len(part)
+                gb = sum(a * x + b - y for _, x, y in part) / len(part)
+                va, vb = gamma * va + 0.05 * ga, gamma * vb + 0.05 * gb
+                a, b = a - va, b - vb
+            ends.append((a, b, va, vb))
+        state = [sum(end[k] * len(rows) for end, rows in zip(ends, shards)) / 200 for k in range(4)]
+        want.append((epoch, *state[:2]))
+    table = rg.sharded_sgd_table(data, data, 4.0, -3.0, 0.05, 4, batch, gamma, shards=3)
+    for found, right in zip(table.orderBy("epoch").collect(), want):
+        assert tuple(found)[:3] == pytest.approx(right)
+
+
 def test_epoch_batches_cover_every_row_once(spark):
     data = _line_data(spark, 437).filter("split = 'train'")
-    eb = rg.epoch_batches(data, batch_size=10, epochs=3, rows_per_shard=100)
+    eb = rg.epoch_batches(data, batch_size=10, epochs=3, shards=4)
     n = data.count()
     per_epoch = {r.epoch: r.c for r in eb.groupBy("epoch").agg(F.countDistinct("row_id").alias("c")).collect()}
     assert per_epoch == {1: n, 2: n, 3: n}
