@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import decontaminate, pii, quality, queries, simhash
-from quarry.llm.common import written
+from quarry.llm.common import keyed, written
 from quarry.session import read_table
 
 
@@ -27,8 +27,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    leaks = decontaminate.find_contamination(docs, read_table(spark, tables, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs, "keyed-documents")  # ids can be missing or shared
+    leaks = decontaminate.find_contamination(rows, read_table(spark, tables, "benchmark"), id_column="_row")
+    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

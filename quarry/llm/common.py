@@ -80,6 +80,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(_nullable(df.schema)).parquet(path)
 
 
+def keyed(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with ``_row``, a number that no other row has.  It is written with the
+    rows, since it would change if their partitions were read in another way."""
+    return written(df.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def _nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.llm.common import map_arrow, written
+from quarry.llm.common import keyed, map_arrow, written
 from quarry.llm.components import connected_components
 
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -238,22 +238,29 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     gives an empty result.
     """
     prints = written(fingerprints(docs, id_column, text_column, shingle), "fingerprints")
+    named = written(fingerprint_groups(prints, radius, bands), "fingerprint-groups")
+    return prints.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+
+
+def fingerprint_groups(prints: DataFrame, radius: int, bands: int | None = None) -> DataFrame:
+    """``(fingerprint, component_id)`` of every distinct fingerprint of ``prints``."""
     groups = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
     nodes = connected_components(near_fingerprints(prints, radius, bands))
     named = groups.join(nodes, groups.fingerprint == nodes.node, "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = written(named.join(least, "component").select("fingerprint", "component_id"), "fingerprint-groups")
-    return prints.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    return named.join(least, "component").select("fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5,
                      radius: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: the smallest id.
 
-    Rows without an id cannot be told apart and all stay; of rows that share an
-    id one stays."""
-    found = near_duplicates(docs.where(F.col(id_column).isNotNull()), id_column, text_column, shingle, radius)
-    kept = found.where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    return (docs.join(kept, id_column, "left_semi").dropDuplicates([id_column])
-            .unionByName(docs.where(F.col(id_column).isNull())))
+    Rows are told apart by a key of their own, so different texts that share an id
+    all stay.  A row without an id stays only if no row of its group has one."""
+    rows = keyed(docs, "keyed-documents")
+    # Structs compare field by field: rows with an id come first.
+    place = F.struct(F.col(id_column).isNull().alias("missing"), F.col(id_column).alias("id"), F.col("_row").alias("row"))
+    prints = written(fingerprints(rows.withColumn("_place", place), "_place", text_column, shingle), "fingerprints")
+    kept = fingerprint_groups(prints, radius).select(F.col("component_id.row").alias("_row")).distinct()
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

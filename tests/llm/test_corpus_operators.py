@@ -11,6 +11,7 @@ import xxhash
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import chat, decontaminate, licenses, packing, pii, quality, sharding, simhash, topk, warc
 from quarry.llm.common import numbered
 
@@ -206,6 +207,19 @@ def test_contamination_finds_exact_and_edited_items(spark):
     assert decontaminate.find_contamination(docs.limit(0), benchmark).count() == 0
 
 
+def test_pipeline_stages_tell_rows_without_own_ids_apart(spark, tmp_path):
+    """Missing and shared ids neither hide copies and leaks nor cost clean texts."""
+    item, copy = prose(31, 40), prose(32, 200)
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, copy), (None, copy), (8, copy), (None, prose(33, 200)), (None, prose(33, 200)), (5, prose(34, 200)),
+            (5, prose(35, 200)), (5, prose(36, 90) + " " + item), (None, prose(37, 90) + " " + item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    unique = corpus_pipeline.keep_one_of_near_copies(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, unique.collect())) == Counter([rows[2], rows[3], *rows[5:]])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, clean.collect())) == Counter(rows[:7])
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a.example/", "<p>é</p>"), (2, None, None), (3, "x\r\ny", ""), (4, "u", "<p>é</p>"), (5, "u", "z" * 300_000)]
     table = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, archive string").repartition(2)
