@@ -43,20 +43,37 @@ def byte_vocabulary(tokenizer_json: str) -> dict[bytes, int]:
             if token not in special}
 
 
+def added_tokens(tokenizer_json: str) -> dict[str, int]:
+    """Strings that are one token wherever a text holds them, and their ids."""
+    added = json.loads(tokenizer_json)["added_tokens"]
+    for token in added:
+        if any(token.get(option) for option in ("single_word", "lstrip", "rstrip")):
+            raise ValueError(f"added token {token['content']!r} depends on the text around it, which is not supported")
+    return {token["content"]: token["id"] for token in added}
+
+
 class Encoder:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
-    A token never crosses a blank that a non-blank follows, so texts are cut
-    there and the ids of repeated cuts are looked up.  Strings that name special
-    tokens are ordinary text.
+    Texts are first split at the ``added`` tokens, which have their own ids.  A
+    token never crosses a blank that a non-blank follows, so the parts are cut
+    there and the ids of repeated cuts are looked up.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
         encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.encode = lambda text: np.array(encoding.encode_ordinary(text), np.uint32).tobytes()
         self.after_blank = Memo(lambda cut: self.encode(" " + cut), limit=250_000)
+        self.added = {token: np.uint32(number).tobytes() for token, number in added.items()}
+        longest_first = sorted(added, key=len, reverse=True)
+        self.split = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if added else lambda text: [text]
 
     def __call__(self, text: str) -> bytes:
+        parts = self.split(text)  # every second part is an added token
+        return b"".join(self.added[part] if k % 2 else self.ordinary(part) for k, part in enumerate(parts))
+
+    def ordinary(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         cuts = text.split(" ")
         first = cuts[0]
         if LOOSE_BLANK.search(text):  # such a blank stays with what precedes it
@@ -78,11 +95,11 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
     Only longer documents are cut; the first piece takes what is over.  A null or
     empty text is its end token alone.  Repeated rows give repeated pieces.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(byte_vocabulary(tokenizer_json))
+    vocabulary = docs.sparkSession.sparkContext.broadcast((byte_vocabulary(tokenizer_json), added_tokens(tokenizer_json)))
     end = np.uint32(end_id).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks.value)
+        encoder = Encoder(*vocabulary.value)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)

@@ -172,9 +172,9 @@ def test_packed_tokens_are_the_tokenizers_own(spark, odd_docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     own = Tokenizer.from_file(path)
-    own.encode_special_tokens = True
     with open(path, encoding="utf-8") as file:
-        pieces = packing.token_pieces(odd_docs.where("doc_id is not null"), file.read(), capacity=512)
+        content = file.read()
+    pieces = packing.token_pieces(odd_docs.where("doc_id is not null"), content, capacity=512)
     rows = packing.pack(pieces, 512).collect()
     encode = lambda text: own.encode(text or "", add_special_tokens=False).ids + [0]
     texts = {r.doc_id: r.text for r in odd_docs.where("doc_id < 9").collect()}
@@ -187,8 +187,9 @@ def test_packed_tokens_are_the_tokenizers_own(spark, odd_docs):
         inside = sorted((r.offset, r.length) for r in rows if r.sequence_id == sequence)
         assert [a for a, _ in inside] == [sum(n for _, n in inside[:k]) for k in range(len(inside))]
         assert sum(n for _, n in inside) <= 512
-    for text in ("a  b", "a   b \n\n c\t d ", "<|endoftext|> x", " 　 x'll 12", "é   "):
-        ids = np.frombuffer(packing.Encoder(packing.byte_vocabulary(open(path, encoding="utf-8").read()))(text), np.uint32)
+    encoder = packing.Encoder(packing.byte_vocabulary(content), packing.added_tokens(content))
+    for text in ("a  b", "a   b \n\n c\t d ", "<|endoftext|> x", "a <|endoftext|><|endoftext|>  b <|endoftext|", "é  <|endoftext|>", " 　 x'll 12", "é   "):
+        ids = np.frombuffer(encoder(text), np.uint32)
         assert ids.tolist() == own.encode(text, add_special_tokens=False).ids
 
 
