@@ -55,6 +55,16 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return chosen[np.lexsort((ids[chosen], -scores[chosen]))]
 
 
+def best_of_each(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k highest scores and their ids, each id once with its best score."""
+    order = np.lexsort((-scores, ids))
+    scores, ids = scores[order], ids[order]
+    first = np.r_[True, ids[1:] != ids[:-1]][:len(ids)]
+    scores, ids = scores[first], ids[first]
+    chosen = best(scores, ids, k)
+    return scores[chosen], ids[chosen]
+
+
 def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Row number and value of every element of a list column."""
     sizes = column.value_lengths().to_numpy(zero_copy_only=False)
@@ -68,7 +78,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block: int = 8_192,
     arrays of longs of equal length; weights of zero may be left out, and a
     candidate with the query's own id is passed over.  Ties go to the smaller id.
     A query with fewer than ``k`` candidates gets all of them; rows with a null id
-    or vector take no part; an empty table gives an empty result.
+    or vector take no part; an empty table gives an empty result.  Rows that share
+    an id count as one: each id is listed once, and if its rows, on either side,
+    hold different vectors, with the best score among them.
 
     Queries travel in batches of ``batch`` to every partition of the candidates;
     partial results are the ``k`` best of each partition.  Only one batch of
@@ -76,7 +88,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block: int = 8_192,
     """
     columns = ["vec_id", "terms", "weights"]
     held = [F.col(c).isNotNull() for c in columns]
-    asked = queries.select(columns).where(held[0] & held[1] & held[2]).toLocalIterator()
+    asked = queries.select(columns).where(held[0] & held[1] & held[2]).distinct().toLocalIterator()
     found = None
     while rows := [row for _, row in zip(range(batch), asked)]:
         part = _search(rows, candidates.select(columns).where(held[0] & held[1] & held[2]), k, block)
@@ -84,7 +96,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block: int = 8_192,
     if found is None:
         found = _search([], candidates.select(columns).limit(0), k, block)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
@@ -94,22 +106,26 @@ def _search(rows: list, candidates: DataFrame, k: int, block: int) -> DataFrame:
         [(r.vec_id, np.array(r.terms, np.int64), np.array(r.weights, np.int64)) for r in rows])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top = {query: (np.empty(0, np.int64), np.empty(0, np.int64)) for query, _, _ in asked.value}
+        top = [(np.empty(0, np.int64), np.empty(0, np.int64)) for _ in asked.value]
         for whole in batches:
             for at in range(0, len(whole), block):
                 part = whole.slice(at, block)
-                ids = part.column(0).to_numpy()
+                part = part.take(pa.array(np.argsort(part.column(0).to_numpy(), kind="stable")))
+                ids, starts = np.unique(part.column(0).to_numpy(), return_index=True)
                 rows, terms = _lists(part.column(1))
                 postings = Postings(terms, rows, _lists(part.column(2))[1], len(part))
-                for query, terms, weights in asked.value:
+                for number, (query, terms, weights) in enumerate(asked.value):
                     scores = postings.scores(terms, weights)
-                    chosen = best(scores, ids, k + 1)
+                    if len(ids) < len(part):
+                        scores = np.maximum.reduceat(scores, starts)
+                    own = np.searchsorted(ids, query)
+                    if own < len(ids) and ids[own] == query:
+                        scores[own] = np.iinfo(np.int64).min
+                    chosen = best(scores, ids, k)
                     chosen = chosen[ids[chosen] != query]
-                    scores = np.concatenate([top[query][0], scores[chosen]])
-                    kept = np.concatenate([top[query][1], ids[chosen]])
-                    order = best(scores, kept, k)
-                    top[query] = scores[order], kept[order]
-        for query, (scores, ids) in top.items():
+                    top[number] = best_of_each(np.concatenate([top[number][0], scores[chosen]]),
+                                               np.concatenate([top[number][1], ids[chosen]]), k)
+        for (query, _, _), (scores, ids) in zip(asked.value, top):
             if len(ids):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), query)), pa.array(ids), pa.array(scores)],
                                                  ["query_id", "vec_id", "score"])

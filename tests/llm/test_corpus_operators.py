@@ -149,6 +149,16 @@ def test_top_k_matches_brute_force(spark):
     assert topk.top_k(table.limit(0), table, k=3).count() == 0
 
 
+def test_top_k_lists_every_id_once(spark):
+    """Repeated rows, of queries and candidates, take no places from others."""
+    rows = [(k, [0], [k]) for k in range(1, 30)]
+    repeated = rows + [rows[19]] * 5 + [rows[28]] * 7 + [(3, [0], [50])]
+    table = spark.createDataFrame(repeated, "vec_id long, terms array<long>, weights array<long>").repartition(2)
+    for block in (4, 100):
+        found = topk.top_k(table.where("vec_id = 20"), table, k=5, block=block).orderBy("rank").collect()
+        assert [(r.vec_id, r.score) for r in found] == [(3, 1000), (29, 580), (28, 560), (27, 540), (26, 520)]
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_packing_plan_places_every_piece_once(seed):
     rng = random.Random(seed)
