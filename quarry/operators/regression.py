@@ -6,27 +6,25 @@ gives them, and every epoch's gradient and loss follow in closed form, so the
 data is scanned once however many epochs run.
 
 Per-row and mini-batch trainers are sequential within a shard.  Train rows are
-cut into shards by a hash of ``row_id`` (as many as the row count needs); each
-shard runs all epochs in one ``applyInPandas`` task, reshuffling its rows every
-epoch with a generator seeded by ``(seed, epoch, shard)``, and reports its
-parameters at the end of every epoch.  The model of an epoch is the row-weighted
-average of the shard parameters (parameter mixing, Zinkevich et al., 2010).
-With one shard this is the sequential recurrence.  Test losses again come from
-the six moments of the test rows, so the test set is scanned once.
+cut into an explicit number of shards by a hash of ``row_id``.  Every epoch is one
+Spark job: each shard's rows are sorted into a new pseudo-random order, stream
+through the updates in bounded batches, and the row-weighted average of all shards'
+states starts the next epoch.  With one shard this is the sequential recurrence.
+Test losses again come from the six moments of the test rows.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark import BarrierTaskContext, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.session import ship_package
 
@@ -165,32 +163,24 @@ def adam_gd(train: DataFrame, test: DataFrame, a0: float = 0.0, b0: float = 0.0,
 
 # --- sharded sequential trainers ----------------------------------------------------
 
-def epoch_permutation(row_ids: np.ndarray, seed: int, epoch: int, shard: int) -> np.ndarray:
-    """Update order of a shard's rows in one epoch: a permutation of the rows
-    sorted by ``row_id``, seeded by ``(seed, epoch, shard)``.  Depends only on
-    the shard's row ids, never on partitioning or run."""
-    base = np.argsort(row_ids, kind="stable")
-    rng = np.random.default_rng([seed, epoch, shard])
-    return base[rng.permutation(len(base))]
+def update_order(epoch: Column, seed: int) -> list[Column]:
+    """Sort key of an epoch's updates: pseudo-random, and fixed by ``seed``, the
+    epoch and ``row_id``, never by partitioning or run."""
+    return [F.xxhash64(F.lit(seed), epoch, "row_id"), F.col("row_id")]
 
 
-def train_epochs(x: np.ndarray, y: np.ndarray, row_ids: np.ndarray, shard: int, a: float, b: float, lr: float,
-                 epochs: int, batch_size: int, gamma: float, seed: int, average=lambda state, rows: state):
-    """Train one shard epoch by epoch; yield ``(epoch, state, losses, sizes)`` after each.
+def descend(frames: Iterator[pd.DataFrame], state: tuple, lr: float, batch_size: int, gamma: float):
+    """Update ``state = (a, b, va, vb)`` along the rows of ``frames``; after every
+    few batches yield ``(state, losses, sizes)``.
 
-    ``state`` is ``(a, b, va, vb)`` as the shard leaves the epoch; ``losses`` and
-    ``sizes`` hold every update's batch-mean half squared error, taken before the
-    update, and its rows.  The next epoch starts from ``average(state, rows)``.
-
-    ``gamma > 0`` adds momentum: ``v = gamma*v + lr*g``, ``theta -= v``.
+    ``losses`` and ``sizes`` hold each update's batch-mean half squared error, taken
+    before the update, and its rows.  ``gamma > 0`` adds momentum:
+    ``v = gamma*v + lr*g``, ``theta -= v``.
     """
-    n = len(x)
-    va = vb = 0.0
-    sizes = [min(batch_size, n - start) for start in range(0, n, batch_size)]
-    for epoch in range(1, epochs + 1):
-        perm = epoch_permutation(row_ids, seed, epoch, shard)
+    a, b, va, vb = state
+    for x, y in _whole_batches(frames, batch_size):
         losses = []
-        for xb, yb in _batches(x[perm], y[perm], batch_size):
+        for xb, yb in _batches(x, y, batch_size):
             if batch_size == 1:
                 err = a * xb + b - yb
                 loss, ga, gb = 0.5 * err * err, err * xb, err
@@ -201,8 +191,20 @@ def train_epochs(x: np.ndarray, y: np.ndarray, row_ids: np.ndarray, shard: int,
             losses.append(loss)
             va, vb = gamma * va + lr * ga, gamma * vb + lr * gb
             a, b = a - va, b - vb
-        yield epoch, (a, b, va, vb), losses, sizes
-        a, b, va, vb = average((a, b, va, vb), n)
+        yield (a, b, va, vb), losses, [min(batch_size, len(x) - k) for k in range(0, len(x), batch_size)]
+
+
+def _whole_batches(frames: Iterator[pd.DataFrame], size: int):
+    """The columns x and y of all rows, cut between batches of ``size`` only."""
+    x = y = np.empty(0)
+    for frame in frames:
+        x, y = np.r_[x, frame["x"].to_numpy(float)], np.r_[y, frame["y"].to_numpy(float)]
+        whole = len(x) - len(x) % size
+        if whole:
+            yield x[:whole], y[:whole]
+            x, y = x[whole:], y[whole:]
+    if len(x):
+        yield x, y
 
 
 def _batches(xs: np.ndarray, ys: np.ndarray, size: int):
@@ -212,35 +214,37 @@ def _batches(xs: np.ndarray, ys: np.ndarray, size: int):
     return ((xs[k:k + size], ys[k:k + size]) for k in range(0, len(xs), size))
 
 
-def average_over_shards(state: tuple, rows: int) -> tuple:
-    """The row-weighted mean of all shards' states.  Every task of the stage calls
-    this after each epoch and waits for the others."""
-    told = [json.loads(m) for m in BarrierTaskContext.get().allGather(json.dumps([rows, *state]))]
-    total = sum(t[0] for t in told)
-    return tuple(sum(t[0] * t[k] for t in told) / total for k in range(1, len(state) + 1)) if total else state
-
-
-def in_shards(df: DataFrame, shards: int, row_id: str = "row_id") -> DataFrame:
+def in_shards(df: DataFrame, shards: int) -> DataFrame:
     """``df`` with one shard per partition; a row's shard depends on its id only."""
-    return df.repartition(shards, row_id)
+    return df.repartition(shards, "row_id")
 
 
-def _train_in_shards(train: DataFrame, shards: int, settings: tuple, rows_of, schema: str) -> DataFrame:
-    """Run :func:`train_epochs` on every shard, all at the same time, and return
-    what ``rows_of`` makes of each epoch.  Shards average their state, velocity
-    included, after every epoch, in a barrier stage: it needs as many free cores as
-    there are shards, and runs again as a whole if a task is lost."""
+def train_epochs(train: DataFrame, a: float, b: float, lr: float, epochs: int, batch_size: int, gamma: float,
+                 seed: int, shards: int):
+    """Yield ``(epoch, start, end, train_loss, n_updates)`` of every epoch; ``end`` is
+    the row-weighted mean of the shards' states, velocity included."""
     ship_package(train.sparkSession)
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"row_id": [], "x": [], "y": []}), *frames])
-        data = rows["x"].to_numpy(float), rows["y"].to_numpy(float), rows["row_id"].to_numpy()
-        average = {"average": average_over_shards} if shards > 1 else {}
-        for result in train_epochs(*data, TaskContext.get().partitionId(), *settings, **average):
-            if len(rows):
-                yield rows_of(*result)
-
-    return in_shards(train.select("row_id", "x", "y"), shards).mapInPandas(run, schema, barrier=shards > 1)
+    rows = in_shards(train.select("row_id", "x", "y"), shards).persist()
+    state = (a, b, 0.0, 0.0)
+    try:
+        for epoch in range(1, epochs + 1):
+            def run(frames: Iterator[pd.DataFrame], end=state) -> Iterator[pd.DataFrame]:
+                loss, seen, updates = 0.0, 0, 0
+                for end, losses, sizes in descend(frames, end, lr, batch_size, gamma):
+                    loss, seen, updates = loss + float(np.dot(losses, sizes)), seen + sum(sizes), updates + len(sizes)
+                if seen:
+                    yield pd.DataFrame([(*end, loss, seen, updates)])
+
+            # One row per shard.
+            ends = rows.sortWithinPartitions(*update_order(F.lit(epoch), seed)).mapInPandas(
+                run, "a double, b double, va double, vb double, loss double, seen long, updates long").collect()
+            if not ends:
+                return
+            total = sum(e.seen for e in ends)
+            start, state = state, tuple(sum(e[k] * e.seen for e in ends) / total for k in range(4))
+            yield epoch, start, state, sum(e.loss for e in ends) / total, sum(e.updates for e in ends)
+    finally:
+        rows.unpersist()
 
 
 def sharded_sgd(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: float = -20.0, lr: float = 0.02,
@@ -249,15 +253,12 @@ def sharded_sgd(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: float =
     """Mini-batch, stochastic or momentum descent over train rows in ``shards`` shards.
 
     Each shard trains on its own rows and starts every epoch from the average of all
-    shards; one shard is plain sequential descent.  A shard's rows fit one task.
+    shards; one shard is plain sequential descent.
 
     Returns ``(history, curve)``: the per-epoch history
-    ``epoch, a, b, train_loss, test_loss`` and ``epoch, n_updates, train_loss``,
-    both projections of one per-epoch table.
+    ``epoch, a, b, train_loss, test_loss`` and ``epoch, n_updates, train_loss``.
     """
     table = sharded_sgd_table(train, test, a0, b0, lr, epochs, batch_size, gamma, seed, shards)
-    # One row per epoch, held so that the two projections do not train twice.
-    table = train.sparkSession.createDataFrame(table.collect(), table.schema)
     return table.drop("n_updates"), table.select("epoch", "n_updates", "train_loss")
 
 
@@ -266,24 +267,10 @@ def sharded_sgd_table(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: f
                       shards: int = 1) -> DataFrame:
     """The per-epoch table of :func:`sharded_sgd`:
     ``epoch, a, b, train_loss, test_loss, n_updates``."""
-
-    def rows_of(epoch, state, losses, sizes):
-        return pd.DataFrame([(epoch, *state[:2], float(np.dot(losses, sizes)), sum(sizes), len(sizes))])
-
-    per_shard = _train_in_shards(train, shards, (a0, b0, lr, epochs, batch_size, gamma, seed), rows_of,
-                                 "epoch int, a double, b double, loss_rows double, rows long, updates long")
-    w = F.col("rows")
-    per_epoch = per_shard.groupBy("epoch").agg(
-        (F.sum(F.col("a") * w) / F.sum(w)).alias("a"), (F.sum(F.col("b") * w) / F.sum(w)).alias("b"),
-        (F.sum("loss_rows") / F.sum(w)).alias("train_loss"), F.sum("updates").alias("n_updates"))
-    te = moments(test)
-    sse = (F.col("syy") - 2 * F.col("a") * F.col("sxy") - 2 * F.col("b") * F.col("sy")
-           + F.col("a") * F.col("a") * F.col("sxx") + 2 * F.col("a") * F.col("b") * F.col("sx")
-           + F.col("b") * F.col("b") * F.col("n"))
-    withtest = per_epoch.crossJoin(F.broadcast(te)).withColumn(  # one-row side
-        "test_loss", F.coalesce(0.5 * F.greatest(sse, F.lit(0.0)), F.lit(0.0)))
-    return withtest.select(F.col("epoch").cast("int"), "a", "b", "train_loss", "test_loss",
-                           F.col("n_updates").cast("bigint"))
+    te = Moments.of(test)
+    rows = [(epoch, *end[:2], loss, te.sse_half(*end[:2]), updates) for epoch, _, end, loss, updates
+            in train_epochs(train, a0, b0, lr, epochs, batch_size, gamma, seed, shards)]
+    return train.sparkSession.createDataFrame(rows, f"{HISTORY_SCHEMA}, n_updates bigint")
 
 
 def sharded_sgd_updates(train: DataFrame, a0: float = 10.0, b0: float = -20.0, lr: float = 0.02,
@@ -293,33 +280,37 @@ def sharded_sgd_updates(train: DataFrame, a0: float = 10.0, b0: float = -20.0, l
     ``epoch, step, n_rows, train_loss``, the row-weighted mean over shards of
     the batch-mean half squared error at update ``step`` of the epoch, taken
     before the update."""
+    starts = {epoch: start for epoch, start, *_ in train_epochs(train, a0, b0, lr, epochs, batch_size, gamma, seed, shards)}
 
-    def rows_of(epoch, state, losses, sizes):
-        return pd.DataFrame({"epoch": epoch, "step": np.arange(len(sizes)), "rows": sizes, "loss": losses})
-
-    per_shard = _train_in_shards(train, shards, (a0, b0, lr, epochs, batch_size, gamma, seed), rows_of,
-                                 "epoch int, step long, rows long, loss double")
-    return (per_shard.groupBy("epoch", "step")
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = (part for frame in frames for part in frame.groupby(["epoch", "shard"]))
+        for (epoch, _), own in groupby(parts, key=lambda part: part[0]):
+            step = 0
+            for _, losses, sizes in descend((part for _, part in own), starts[epoch], lr, batch_size, gamma):
+                yield pd.DataFrame({"epoch": epoch, "step": np.arange(step, step + len(sizes)), "rows": sizes, "loss": losses})
+                step += len(sizes)
+
+    # With every epoch's start known, all epochs run side by side.
+    ordered = (_every_epoch(train.select("row_id", "x", "y"), epochs, shards).repartition("epoch", "shard")
+               .sortWithinPartitions("epoch", "shard", *update_order(F.col("epoch"), seed)))
+    return (ordered.mapInPandas(run, "epoch int, step long, rows long, loss double").groupBy("epoch", "step")
             .agg(F.sum("rows").alias("n_rows"),
                  (F.sum(F.col("loss") * F.col("rows")) / F.sum("rows")).alias("train_loss")))
 
 
+def _every_epoch(train: DataFrame, epochs: int, shards: int) -> DataFrame:
+    """Every row once per epoch, with the shard that :func:`in_shards` gives it."""
+    return (train.withColumn("shard", F.pmod(F.hash("row_id"), F.lit(shards)))
+            .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs)))))
+
+
 def epoch_batches(train: DataFrame, batch_size: int = 10, epochs: int = 24, seed: int = 17,
                   shards: int = 1) -> DataFrame:
     """``epoch, row_id, shard, batch, pos`` for every train row and epoch: the
     update order the sharded trainers use."""
-    ship_package(train.sparkSession)
-
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = np.concatenate([np.empty(0, np.int64), *(frame["row_id"].to_numpy() for frame in frames)])
-        shard = TaskContext.get().partitionId()
-        for epoch in range(1, epochs + 1 if len(ids) else 1):
-            perm = epoch_permutation(ids, seed, epoch, shard)
-            pos = np.arange(len(perm))
-            yield pd.DataFrame({"epoch": epoch, "row_id": ids[perm], "shard": shard, "batch": pos // batch_size, "pos": pos})
-
-    return in_shards(train.select("row_id"), shards).mapInPandas(
-        cut, "epoch int, row_id long, shard int, batch long, pos int")
+    order = Window.partitionBy("epoch", "shard").orderBy(*update_order(F.col("epoch"), seed))
+    return (_every_epoch(train.select("row_id"), epochs, shards).withColumn("pos", F.row_number().over(order) - 1)
+            .select("epoch", "row_id", "shard", F.floor(F.col("pos") / batch_size).cast("long").alias("batch"), "pos"))
 
 
 def best_epoch(history: DataFrame) -> DataFrame:

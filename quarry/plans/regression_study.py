@@ -24,6 +24,11 @@ TRAINERS = {
     "adam": ("adam", 0.0, 0.0, 0.02, 99, None, 0.0),
 }
 OPTIMIZERS = list(TRAINERS)
+#: Shards of the per-row trainers and of the batches, at every table size.
+SHARDS = 4
+#: Mini-batch descent makes too few updates in 24 epochs to share them out: it stays
+#: sequential, and its rows stream through one task in bounded batches.
+TRAINER_SHARDS = {"minibatch": 1, "stochastic": SHARDS, "momentum": SHARDS}
 
 
 def samples(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,7 +63,7 @@ def train_table(name: str, data: DataFrame) -> DataFrame:
     elif kind == "adam":
         h = rg.adam_gd(tr, te, a0, b0, lr, epochs)
     else:
-        return rg.sharded_sgd_table(tr, te, a0, b0, lr, epochs, batch, gamma)
+        return rg.sharded_sgd_table(tr, te, a0, b0, lr, epochs, batch, gamma, shards=TRAINER_SHARDS[name])
     return h.withColumn("n_updates", F.lit(1).cast("bigint"))
 
 
@@ -95,7 +100,7 @@ def linear_loss_gradient_job(spark: SparkSession, tables: str) -> DataFrame:
 def epoch_batches_job(spark: SparkSession, tables: str) -> DataFrame:
     """Shard, batch and position of every train row in each of 24 epochs."""
     tr, _ = _splits(scaled_split(spark, tables))
-    return rg.epoch_batches(tr, batch_size=10, epochs=24)
+    return rg.epoch_batches(tr, batch_size=10, epochs=24, shards=SHARDS)
 
 
 def batch_gd_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -162,7 +167,7 @@ def update_loss_curves(data: DataFrame) -> DataFrame:
     for name in OPTIMIZERS:
         kind, a0, b0, lr, epochs, batch, gamma = TRAINERS[name]
         if kind == "sharded":
-            curve = rg.sharded_sgd_updates(tr, a0, b0, lr, epochs, batch, gamma)
+            curve = rg.sharded_sgd_updates(tr, a0, b0, lr, epochs, batch, gamma, shards=TRAINER_SHARDS[name])
         else:
             n_rows = tr.agg(F.count(F.lit(1)).alias("n_rows"))
             curve = (train_table(name, data).crossJoin(n_rows)  # one-row side

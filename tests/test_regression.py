@@ -3,7 +3,6 @@ against direct sums, and convergence of the sharded trainers."""
 
 import math
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,12 +87,13 @@ def test_every_epoch_starts_from_the_shards_average(spark, batch, gamma):
     """Three shards against the same descent written out in plain Python."""
     data = _line_data(spark, 200)
     shards = [[(r.row_id, r.x, r.y) for r in part] for part in rg.in_shards(data, 3).rdd.glom().collect()]
+    place = {(r.epoch, r.row_id): r.pos for r in rg.epoch_batches(data, batch, 4, shards=3).collect()}
     state, want = [4.0, -3.0, 0.0, 0.0], []
     for epoch in range(1, 5):
         ends = []
-        for shard, rows in enumerate(shards):
+        for rows in shards:
             a, b, va, vb = state
-            order = rg.epoch_permutation(np.array([r[0] for r in rows]), 17, epoch, shard)
+            order = sorted(range(len(rows)), key=lambda k: place[epoch, rows[k][0]])
             for k in range(0, len(order), batch):
                 part = [rows[i] for i in order[k:k + batch]]
                 ga = sum((a * x + b - y) * x for _, x, y in part) / len(part)
@@ -108,6 +108,18 @@ def test_every_epoch_starts_from_the_shards_average(spark, batch, gamma):
         assert tuple(found)[:3] == pytest.approx(right)
 
 
+def test_study_trains_in_several_shards(spark):
+    from quarry.plans import regression_study as study
+
+    data = _line_data(spark, 15000)  # 10,500 train rows
+    train, test = data.filter("split = 'train'"), data.filter("split = 'test'")
+    least = rg.Moments.of(test).sse_half(*rg.least_squares(train))
+    table = study.train_table("stochastic", data).collect()
+    assert min(r.test_loss for r in table) <= 1.10 * least
+    sizes = [len(part) for part in rg.in_shards(train, study.SHARDS).rdd.glom().collect()]
+    assert len(sizes) > 1 and {r.n_updates for r in table} == {sum(sizes)}
+
+
 def test_epoch_batches_cover_every_row_once(spark):
     data = _line_data(spark, 437).filter("split = 'train'")
     eb = rg.epoch_batches(data, batch_size=10, epochs=3, shards=4)
