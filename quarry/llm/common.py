@@ -77,7 +77,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     and still there when an executor is lost."""
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(_nullable(df.schema)).parquet(path)
+    table = df.sparkSession.read.schema(_nullable(df.schema)).parquet(path)
+    table.written_to = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``written`` made, once nothing reads them any more."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(table.written_to)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def keyed(df: DataFrame, name: str) -> DataFrame:

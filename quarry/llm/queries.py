@@ -3,6 +3,7 @@ whole table and returns a compact, checkable form of the result."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, decontaminate, licenses, packing, pii, quality, sharding, simhash, topk, warc
+from quarry.llm import chat, decontaminate, lexical, licenses, packing, pii, quality, repair, repeats, sharding, simhash, topk, warc
 from quarry.llm.common import map_arrow
 from quarry.session import read_table
 
@@ -137,3 +138,80 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     whether both scores speak for keeping it."""
     scores = quality.score_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
     return scores.withColumn("keep", quality.worth_keeping())
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur
+    more than once: bytes and stretches removed, and the digest of the rest."""
+    kept = repeats.remove_repeats(read_table(spark, tables, "documents"), length=200)
+    return kept.select(F.col("id").alias("doc_id"), (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    found = lexical.rank_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), k=10)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def repair_digests(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """How each conversation of ``rows`` was repaired: its missing turn numbers, faults
+    by kind, neighbours whose roles may not follow each other, the edits with their cost
+    and a digest of the repaired turns.
+
+    ``conversations`` lists the ids to report, also those without any row."""
+    parts = repair.repair_conversations(rows)
+    line = lambda t: F.concat(t.role, F.lit(":"), t.text)
+    shown = parts.select("conv_id", "part", F.transform("turns", lambda t: F.struct(t.turn.alias("turn"), F.left(t.role, F.lit(1)).alias("own"), t.fault.alias("fault"))).alias("turns"),
+                         "audit", "cost", F.when(F.size("repaired") > 0, F.array_join(F.transform("repaired", line), "\n")).alias("text"))
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    kind = parts.schema["conv_id"].dataType.simpleString()
+    found = map_arrow(shown.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _conversation_totals,
+                      f"conv_id {kind}, {', '.join(f'{c} long' for c in counts)}, audit string, repaired_sha256 string")
+    ids = conversations.select("conv_id").distinct()
+    return ids.join(found, ids.conv_id.eqNullSafe(found.conv_id), "left").select(
+        ids.conv_id, *(F.coalesce(c, F.lit(0)).alias(c) for c in counts), F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.lit(hashlib.sha256().hexdigest())).alias("repaired_sha256"))
+
+
+def _conversation_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per conversation from its parts in order; only one part is held at a time."""
+
+    def row():
+        known = numbers["first"] is not None
+        gaps = numbers["last"] - numbers["first"] + 1 - numbers["different"] if known else 0
+        return {"conv_id": now, "gaps": gaps, **{k: faults[k] for k in repair.FAULTS[1:]}, "illegal": faults["illegal"], "cost": faults["cost"],
+                "audit": "".join(audit), "repaired_sha256": digest.hexdigest()}
+
+    started = False
+    for batch in batches:
+        done = []
+        for part in batch.to_pylist():
+            if not started or part["conv_id"] != now:
+                if started:
+                    done.append(row())
+                started, now, own, audit, digest, lines = True, part["conv_id"], None, [], hashlib.sha256(), 0
+                numbers = {"first": None, "last": None, "different": 0}
+                faults = dict.fromkeys([*repair.FAULTS, "illegal", "cost"], 0)
+            for turn in part["turns"]:
+                faults[repair.FAULTS[turn["fault"]]] += 1
+                faults["illegal"] += own is not None and own + turn["own"] not in ("su", "ua", "au")
+                own = turn["own"]
+                if turn["turn"] is not None and turn["turn"] != numbers["last"]:
+                    numbers = {"first": turn["turn"] if numbers["first"] is None else numbers["first"], "last": turn["turn"],
+                               "different": numbers["different"] + 1}
+            audit.append(part["audit"])
+            faults["cost"] += part["cost"]
+            if part["text"] is not None:
+                digest.update(("\n" * (lines > 0) + part["text"]).encode("utf-8", "surrogatepass"))
+                lines += 1
+        if done:
+            yield _rows_like(done, batch.schema.field("conv_id").type)
+    if started:
+        yield _rows_like([row()], batch.schema.field("conv_id").type)
+
+
+def _rows_like(rows: list[dict], id_type: pa.DataType) -> pa.RecordBatch:
+    names = list(rows[0])
+    types = [id_type] + [pa.int64()] * (len(names) - 3) + [pa.string()] * 2
+    return pa.RecordBatch.from_pylist(rows, pa.schema(list(zip(names, types))))
