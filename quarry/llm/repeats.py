@@ -11,14 +11,15 @@ that far:
    label are the same bytes, all of them are repeats.
 3. The other runs are gathered by label, equal ones once, into shards.  Each shard
    sorts its suffixes and reads repeats off the neighbours' common prefixes.
-4. A label with too many runs for one shard is cut.  Its shards give out one hash
-   per distinct window, and binary search in the merged, sorted hashes finds the
-   windows that lie in several shards.
+4. A label with too many runs for one shard is cut.  Its shards deal out the hashes
+   of their distinct windows, sorted and by ranges of the hash, and binary search in
+   each range finds the windows that lie in several shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from quarry.llm.suffixes import common_prefixes, suffix_order
 
 #: Windows of a long text that are labelled at a time.
 STRETCH = 1 << 20
+FOUND = ["label", "digest", "from", "to", "window_range", "windows", "digests", "starts"]
 
 
 def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -89,7 +91,7 @@ def _cut_out(length: int):
     """A task that reads texts with a list of runs and gives the bytes of each run.
 
     Equal texts next to each other are read once."""
-    names = ["label", "shard", "digest", "copied", "cut", "content"]
+    names = ["label", "shard", "digest", "copied", "shards", "content"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -106,11 +108,11 @@ def _cut_out(length: int):
     return run
 
 
-def repeats_in_shard(runs: list[tuple[int, int, bool, bool, bytes]], length: int) -> pa.RecordBatch:
-    """Repeated stretches of the distinct runs (label, digest, copied, cut, content).
+def repeats_in_shard(runs: list[tuple[int, int, bool, int, bytes]], length: int) -> Iterator[pa.RecordBatch]:
+    """Repeated stretches of the distinct runs (label, digest, copied, shards, content).
 
-    A run that is copied elsewhere is repeated whole.  For runs of a cut label, one
-    row per distinct window follows that other shards may know, with its hash."""
+    A run that is copied elsewhere is repeated whole.  For labels cut into several
+    shards, rows with the windows that others may know follow, one per range."""
     data = np.frombuffer(b"\xff".join(r[4] for r in runs) + b"\xff", np.uint8)  # no text holds byte FF
     sizes = np.array([len(r[4]) for r in runs])
     begins = np.r_[0, np.cumsum(sizes + 1)[:-1]]
@@ -121,18 +123,29 @@ def repeats_in_shard(runs: list[tuple[int, int, bool, bool, bytes]], length: int
     repeated[order[np.flatnonzero(same) - 1]] = True
     owner = np.repeat(np.arange(len(runs)), sizes + 1)
     whole = np.arange(len(data)) + length <= (begins + sizes)[owner]
-    copied, cut = (np.array([r[k] for r in runs]) for k in (2, 3))
+    copied, shards = (np.array([r[k] for r in runs]) for k in (2, 3))
     repeated[:-1] = whole & (repeated[:-1] | copied[owner])
     edges = np.flatnonzero(np.diff(np.r_[False, repeated].astype(np.int8)))
     first, last = edges[::2], edges[1::2] + length - 1
+    labels, digests = (np.array([r[k] for r in runs], np.int64) for k in (0, 1))
+    place = lambda at: (digests[owner[at]], at - begins[owner[at]])
+    nothing = pa.nulls(len(first), pa.list_(pa.int64()))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(labels[owner[first]]), *map(pa.array, place(first)), pa.array(last - begins[owner[first]]),
+         pa.nulls(len(first), pa.int64()), nothing, nothing, nothing], FOUND)
+
     once = order[~same]
-    once = once[whole[once] & cut[owner[once]]]
-    hashes = string_hashes(data, length)[once].view(np.int64) if len(once) else np.empty(0, np.int64)
-    at = np.r_[first, once]
-    labels, digests = (np.array([r[k] for r in runs], np.int64)[owner[at]] for k in (0, 1))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(labels), pa.array(digests), pa.array(at - begins[owner[at]]), pa.array(np.r_[last, once + length] - begins[owner[at]]),
-         pa.array(np.r_[np.zeros(len(first), np.int64), hashes], mask=np.arange(len(at)) < len(first))], ["label", "digest", "from", "to", "window"])
+    once = once[whole[once] & (shards[owner[once]] > 1)]
+    if len(once):
+        hashes = string_hashes(data, length)[once]
+        dealt = (hashes >> np.uint64(32)).astype(np.int64) * shards[owner[once]] >> 32
+        by = np.lexsort((hashes.view(np.int64), dealt, labels[owner[once]]))
+        once, hashes, dealt = once[by], hashes[by].view(np.int64), dealt[by]
+        label = labels[owner[once]]
+        starts = np.flatnonzero(np.r_[True, (dealt[1:] != dealt[:-1]) | (label[1:] != label[:-1])])
+        lists = [pa.ListArray.from_arrays(np.r_[starts, len(once)].astype(np.int32), pa.array(v)) for v in (hashes, *place(once))]
+        unknown = pa.nulls(len(starts), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(label[starts]), unknown, unknown, unknown, pa.array(dealt[starts]), *lists], FOUND)
 
 
 def _sorted_shards(length: int, shard_bytes: int):
@@ -141,39 +154,37 @@ def _sorted_shards(length: int, shard_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
         for batch in batches:
-            for label, shard, digest, copied, cut, content in zip(*(c.to_pylist() for c in batch.columns)):
+            for label, shard, digest, copied, shards, content in zip(*(c.to_pylist() for c in batch.columns)):
                 if last == (label, shard, digest):
                     continue
                 if size >= shard_bytes and last[:2] != (label, shard):
-                    yield repeats_in_shard(held, length)
+                    yield from repeats_in_shard(held, length)
                     held, size = [], 0
-                held.append((label, digest, copied, cut, content))
+                held.append((label, digest, copied, shards, content))
                 size, last = size + len(content), (label, shard, digest)
         if held:
-            yield repeats_in_shard(held, length)
+            yield from repeats_in_shard(held, length)
 
     return run
 
 
-def in_several_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of windows sorted by (label, window), those that occur more than once."""
-    held = None
-    for batch in batches:
-        held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
-        label, window = (held.column(c).to_numpy() for c in ("label", "window"))
-        ready = np.flatnonzero((label == label[-1]) & (window == window[-1]))[0]  # the last window may go on
-        yield from _found_twice(held.slice(0, ready))
-        held = held.slice(ready)
-    if held is not None:
-        yield from _found_twice(held)
+def _in_several_shards(length: int):
+    """A task that reads the shards' window lists, sorted by (label, range), and gives
+    the windows that occur in more than one of them."""
 
+    def known_twice(lists: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        merged = np.sort(np.concatenate([w for w, _, _ in lists]))
+        twice = [np.searchsorted(merged, w, "right") - np.searchsorted(merged, w) > 1 for w, _, _ in lists]
+        return tuple(np.concatenate([part[k][t] for part, t in zip(lists, twice)]) for k in (1, 2))
 
-def _found_twice(rows: pa.Table) -> list[pa.RecordBatch]:
-    label, window = (rows.column(c).to_numpy() for c in ("label", "window"))
-    edges = np.flatnonzero(np.r_[True, label[1:] != label[:-1], True]) if len(label) else np.zeros(1, np.int64)
-    twice = [np.searchsorted(part, part, "right") - np.searchsorted(part, part) > 1
-             for part in (window[a:b] for a, b in zip(edges[:-1], edges[1:]))]
-    return rows.filter(pa.array(np.concatenate(twice))).to_batches() if twice else []
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((label, span, [column[k].values.to_numpy() for column in columns]) for batch in batches for columns in [batch.columns[2:]]
+                for k, (label, span) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())))
+        for (label, _), group in groupby(rows, key=lambda row: row[:2]):
+            digest, start = known_twice([row[2] for row in group])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), label)), pa.array(digest), pa.array(start), pa.array(start + length)], FOUND[:4])
+
+    return run
 
 
 def repeated_stretches(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
@@ -194,14 +205,17 @@ def repeated_stretches(texts: DataFrame, length: int, shard_bytes: int) -> DataF
     shards = distinct.groupBy("label").agg(F.ceil(F.sum(F.col("one.size") + length) / shard_bytes).alias("shards"))
     listed = distinct.join(shards, "label").select(
         "one.k1", "one.k2", F.struct("label", F.pmod(F.col("digest"), F.col("shards")).alias("shard"), "digest", "copied",
-                                     (F.col("shards") > 1).alias("cut"), "one.start", "one.size").alias("run"))
+                                     "shards", "one.start", "one.size").alias("run"))
     cuts = texts.join(listed.groupBy("k1", "k2").agg(F.collect_list("run").alias("runs")), ["k1", "k2"])
-    pieces = map_arrow(cuts, _cut_out(length), "label long, shard long, digest long, copied boolean, cut boolean, content binary")
+    pieces = map_arrow(cuts, _cut_out(length), "label long, shard long, digest long, copied boolean, shards long, content binary")
     dealt = pieces.repartition("label", "shard").sortWithinPartitions("label", "shard", "digest")
-    found = written(map_arrow(dealt, _sorted_shards(length, shard_bytes), "label long, digest long, from long, to long, window long"),
-                    "repeats-in-shards")
-    crossing = found.where("window is not null").repartition("label", "window").sortWithinPartitions("label", "window")
-    parts = found.where("window is null").union(map_arrow(crossing, in_several_shards, "label long, digest long, from long, to long, window long"))
+    stretches = "label long, digest long, from long, to long"
+    lists = "window_range long, windows array<long>, digests array<long>, starts array<long>"
+    found = written(map_arrow(dealt, _sorted_shards(length, shard_bytes), f"{stretches}, {lists}"), "repeats-in-shards")
+    crossing = (found.where("window_range is not null").select("label", "window_range", "windows", "digests", "starts")
+                .repartition("label", "window_range").sortWithinPartitions("label", "window_range"))
+    parts = (found.where("window_range is null").select("label", "digest", "from", "to")
+             .union(map_arrow(crossing, _in_several_shards(length), stretches)))
 
     stretch = lambda first, last: F.struct(first.alias("from"), last.alias("to")).alias("stretch")
     whole = shared.where("not mixed").select("k1", "k2", stretch(F.col("start"), F.col("start") + F.col("size") + length - 1))
