@@ -5,12 +5,14 @@ Full-batch trainers (plain and Adam) need only six moments of each split:
 gives them, and every epoch's gradient and loss follow in closed form, so the
 data is scanned once however many epochs run.
 
-Per-row and mini-batch trainers are sequential within a shard.  Train rows are
-cut into an explicit number of shards by a hash of ``row_id``.  Every epoch is one
-Spark job: each shard's rows are sorted into a new pseudo-random order, stream
-through the updates in bounded batches, and the row-weighted average of all shards'
-states starts the next epoch.  With one shard this is the sequential recurrence.
-Test losses again come from the six moments of the test rows.
+Per-row and mini-batch trainers make one update after another, in a new
+pseudo-random order every epoch.  An update is an affine map of the parameters and
+their velocities, so a run of updates is one small matrix whatever state it starts
+from.  Train rows are cut into shards by a hash of ``row_id``; all shards and epochs
+reduce their updates to matrices side by side, and applying these in order gives the
+state of the sequential descent after every shard and epoch.  Losses are quadratic
+forms of the state and are composed in the same way.  Test losses again come from the
+six moments of the test rows.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -169,36 +171,58 @@ def update_order(epoch: Column, seed: int) -> list[Column]:
     return [F.xxhash64(F.lit(seed), epoch, "row_id"), F.col("row_id")]
 
 
-def descend(frames: Iterator[pd.DataFrame], state: tuple, lr: float, batch_size: int, gamma: float):
-    """Update ``state = (a, b, va, vb)`` along the rows of ``frames``; after every
-    few batches yield ``(state, losses, sizes)``.
+def update_maps(x: np.ndarray, y: np.ndarray, lr: float, batch_size: int, gamma: float) -> tuple[np.ndarray, np.ndarray]:
+    """``(maps, losses)``: one 5 x 5 matrix each for every batch of the rows.
 
-    ``losses`` and ``sizes`` hold each update's batch-mean half squared error, taken
-    before the update, and its rows.  ``gamma > 0`` adds momentum:
-    ``v = gamma*v + lr*g``, ``theta -= v``.
+    With the state ``s = (a, b, va, vb, 1)``, ``map @ s`` is the state after the
+    batch's update ``v = gamma*v + lr*g``, ``theta -= v``, and ``s @ loss @ s`` the sum
+    of the batch's half squared errors before it.
     """
-    a, b, va, vb = state
-    for x, y in _whole_batches(frames, batch_size):
-        losses = []
-        for xb, yb in _batches(x, y, batch_size):
-            if batch_size == 1:
-                err = a * xb + b - yb
-                loss, ga, gb = 0.5 * err * err, err * xb, err
-            else:
-                errs = a * xb + b - yb
-                size = len(xb)
-                loss, ga, gb = 0.5 * float(errs @ errs) / size, float(errs @ xb) / size, float(errs.sum()) / size
-            losses.append(loss)
-            va, vb = gamma * va + lr * ga, gamma * vb + lr * gb
-            a, b = a - va, b - vb
-        yield (a, b, va, vb), losses, [min(batch_size, len(x) - k) for k in range(0, len(x), batch_size)]
-
-
-def _whole_batches(frames: Iterator[pd.DataFrame], size: int):
-    """The columns x and y of all rows, cut between batches of ``size`` only."""
+    starts = np.arange(0, len(x), batch_size)
+    n = np.diff(np.r_[starts, len(x)]).astype(float)
+    sx, sy, sxx, sxy, syy = (np.add.reduceat(v, starts) for v in (x, y, x * x, x * y, y * y))
+    maps = np.zeros((len(starts), 5, 5))
+    maps[:, 2, :2] = lr * np.stack([sxx / n, sx / n], 1)
+    maps[:, 3, :2] = lr * np.stack([sx / n, n / n], 1)
+    maps[:, 2, 4], maps[:, 3, 4] = -lr * sxy / n, -lr * sy / n
+    maps[:, 2, 2] = maps[:, 3, 3] = gamma
+    maps[:, :2] = -maps[:, 2:4]
+    maps[:, 0, 0] += 1
+    maps[:, 1, 1] += 1
+    maps[:, 4, 4] = 1
+    losses = np.zeros_like(maps)
+    for i, j, value in ((0, 0, sxx), (0, 1, sx), (0, 4, -sxy), (1, 1, n), (1, 4, -sy), (4, 4, syy)):
+        losses[:, i, j] = losses[:, j, i] = value / 2
+    return maps, losses
+
+
+def composed(maps: np.ndarray, losses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One map and one loss matrix for all updates in order, joined pair by pair."""
+    while len(maps) > 1:
+        odd = len(maps) % 2
+        first, second = maps[:len(maps) - odd:2], maps[1::2]
+        joined = losses[:len(maps) - odd:2] + first.transpose(0, 2, 1) @ losses[1::2] @ first
+        maps, losses = np.concatenate([second @ first, maps[len(maps) - odd:]]), np.concatenate([joined, losses[len(maps) - odd:]])
+    return maps[0], losses[0]
+
+
+def descend(pieces: Iterator[tuple[np.ndarray, np.ndarray]], state: np.ndarray, lr: float, batch_size: int, gamma: float):
+    """Losses and sizes of all updates along ``pieces`` of x and y, from ``state``, in
+    bounded pieces."""
+    for x, y in _whole_batches(pieces, batch_size):
+        maps, losses = update_maps(x, y, lr, batch_size, gamma)
+        sizes, out = np.diff(np.r_[np.arange(0, len(x), batch_size), len(x)]), []
+        for update, loss in zip(maps, losses):
+            out.append(state @ loss @ state)
+            state = update @ state
+        yield np.array(out) / sizes, sizes
+
+
+def _whole_batches(pieces: Iterator[tuple[np.ndarray, np.ndarray]], size: int):
+    """All x and y of ``pieces``, cut between batches of ``size`` only."""
     x = y = np.empty(0)
-    for frame in frames:
-        x, y = np.r_[x, frame["x"].to_numpy(float)], np.r_[y, frame["y"].to_numpy(float)]
+    for more_x, more_y in pieces:
+        x, y = np.r_[x, more_x], np.r_[y, more_y]
         whole = len(x) - len(x) % size
         if whole:
             yield x[:whole], y[:whole]
@@ -207,42 +231,63 @@ def _whole_batches(frames: Iterator[pd.DataFrame], size: int):
         yield x, y
 
 
-def _batches(xs: np.ndarray, ys: np.ndarray, size: int):
-    """Single rows as plain numbers, or slices of ``size`` rows."""
-    if size == 1:
-        return zip(xs.tolist(), ys.tolist())
-    return ((xs[k:k + size], ys[k:k + size]) for k in range(0, len(xs), size))
-
-
 def in_shards(df: DataFrame, shards: int) -> DataFrame:
     """``df`` with one shard per partition; a row's shard depends on its id only."""
     return df.repartition(shards, "row_id")
 
 
-def train_epochs(train: DataFrame, a: float, b: float, lr: float, epochs: int, batch_size: int, gamma: float,
-                 seed: int, shards: int):
-    """Yield ``(epoch, start, end, train_loss, n_updates)`` of every epoch; ``end`` is
-    the row-weighted mean of the shards' states, velocity included."""
+def _each_epoch_and_shard(batches: Iterator[pa.RecordBatch]):
+    """``(epoch, shard)`` with its pieces of x and y, for rows sorted by epoch and shard."""
+
+    def pieces():
+        for batch in batches:
+            epoch, shard, x, y = (batch.column(c).to_numpy() for c in ("epoch", "shard", "x", "y"))
+            edges = np.flatnonzero(np.r_[True, (epoch[1:] != epoch[:-1]) | (shard[1:] != shard[:-1]), True]) if len(x) else []
+            for a, b in zip(edges[:-1], edges[1:]):
+                yield (int(epoch[a]), int(shard[a])), (x[a:b], y[a:b])
+
+    return ((key, (part for _, part in own)) for key, own in groupby(pieces(), key=lambda part: part[0]))
+
+
+def shard_starts(train: DataFrame, a: float, b: float, lr: float, epochs: int, batch_size: int, gamma: float,
+                 seed: int, shards: int, epochs_at_once: int = 50):
+    """Yield ``(epoch, starts, end, train_loss, n_updates)`` of every epoch.
+
+    ``starts`` maps each shard to the state and the number of updates before its own;
+    ``end`` is the state after the last shard.  One Spark job reduces
+    ``epochs_at_once`` epochs; it sends back two small matrices per shard and epoch.
+    """
     ship_package(train.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for (epoch, shard), own in _each_epoch_and_shard(batches):
+            parts, seen, updates = [], 0, 0
+            for x, y in _whole_batches(own, batch_size):
+                maps, losses = update_maps(x, y, lr, batch_size, gamma)
+                parts.append(composed(maps, losses))
+                seen, updates = seen + len(x), updates + len(maps)
+            update, loss = composed(*map(np.array, zip(*parts)))
+            found.append((epoch, shard, update.ravel(), loss.ravel(), seen, updates))
+        if found:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found))], ["epoch", "shard", "update", "loss", "seen", "updates"])
+
     rows = in_shards(train.select("row_id", "x", "y"), shards).persist()
-    state = (a, b, 0.0, 0.0)
+    state = np.array([a, b, 0.0, 0.0, 1.0])
     try:
-        for epoch in range(1, epochs + 1):
-            def run(frames: Iterator[pd.DataFrame], end=state) -> Iterator[pd.DataFrame]:
-                loss, seen, updates = 0.0, 0, 0
-                for end, losses, sizes in descend(frames, end, lr, batch_size, gamma):
-                    loss, seen, updates = loss + float(np.dot(losses, sizes)), seen + sum(sizes), updates + len(sizes)
-                if seen:
-                    yield pd.DataFrame([(*end, loss, seen, updates)])
-
-            # One row per shard.
-            ends = rows.sortWithinPartitions(*update_order(F.lit(epoch), seed)).mapInPandas(
-                run, "a double, b double, va double, vb double, loss double, seen long, updates long").collect()
-            if not ends:
-                return
-            total = sum(e.seen for e in ends)
-            start, state = state, tuple(sum(e[k] * e.seen for e in ends) / total for k in range(4))
-            yield epoch, start, state, sum(e.loss for e in ends) / total, sum(e.updates for e in ends)
+        for first in range(1, epochs + 1, epochs_at_once):
+            ordered = (_every_epoch(rows, first, min(first + epochs_at_once - 1, epochs), shards)
+                       .sortWithinPartitions("epoch", "shard", *update_order(F.col("epoch"), seed)))
+            found = ordered.mapInArrow(
+                run, "epoch long, shard long, update array<double>, loss array<double>, seen long, updates long").collect()
+            for epoch, own in groupby(sorted(found, key=lambda r: (r.epoch, r.shard)), key=lambda r: r.epoch):
+                starts, total, seen, updates = {}, 0.0, 0, 0
+                for part in own:
+                    starts[part.shard] = state, updates
+                    total += float(state @ np.reshape(part.loss, (5, 5)) @ state)
+                    state = np.reshape(part.update, (5, 5)) @ state
+                    seen, updates = seen + part.seen, updates + part.updates
+                yield epoch, starts, state, total / seen, updates
     finally:
         rows.unpersist()
 
@@ -252,8 +297,10 @@ def sharded_sgd(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: float =
                 shards: int = 1) -> tuple[DataFrame, DataFrame]:
     """Mini-batch, stochastic or momentum descent over train rows in ``shards`` shards.
 
-    Each shard trains on its own rows and starts every epoch from the average of all
-    shards; one shard is plain sequential descent.
+    Every epoch runs through the shards in order and through each shard's rows in a
+    new order; a shard's last batch may be short.  The result is that of the
+    sequential descent: with single rows it does not depend on how many shards share
+    the work beyond the order of the rows.
 
     Returns ``(history, curve)``: the per-epoch history
     ``epoch, a, b, train_loss, test_loss`` and ``epoch, n_updates, train_loss``.
@@ -268,8 +315,8 @@ def sharded_sgd_table(train: DataFrame, test: DataFrame, a0: float = 10.0, b0: f
     """The per-epoch table of :func:`sharded_sgd`:
     ``epoch, a, b, train_loss, test_loss, n_updates``."""
     te = Moments.of(test)
-    rows = [(epoch, *end[:2], loss, te.sse_half(*end[:2]), updates) for epoch, _, end, loss, updates
-            in train_epochs(train, a0, b0, lr, epochs, batch_size, gamma, seed, shards)]
+    rows = [(int(epoch), *map(float, end[:2]), loss, te.sse_half(*map(float, end[:2])), updates) for epoch, _, end, loss, updates
+            in shard_starts(train, a0, b0, lr, epochs, batch_size, gamma, seed, shards)]
     return train.sparkSession.createDataFrame(rows, f"{HISTORY_SCHEMA}, n_updates bigint")
 
 
@@ -277,39 +324,45 @@ def sharded_sgd_updates(train: DataFrame, a0: float = 10.0, b0: float = -20.0, l
                         epochs: int = 99, batch_size: int = 1, gamma: float = 0.0, seed: int = 17,
                         shards: int = 1) -> DataFrame:
     """Training loss of every update of :func:`sharded_sgd`:
-    ``epoch, step, n_rows, train_loss``, the row-weighted mean over shards of
-    the batch-mean half squared error at update ``step`` of the epoch, taken
-    before the update."""
-    starts = {epoch: start for epoch, start, *_ in train_epochs(train, a0, b0, lr, epochs, batch_size, gamma, seed, shards)}
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = (part for frame in frames for part in frame.groupby(["epoch", "shard"]))
-        for (epoch, _), own in groupby(parts, key=lambda part: part[0]):
-            step = 0
-            for _, losses, sizes in descend((part for _, part in own), starts[epoch], lr, batch_size, gamma):
-                yield pd.DataFrame({"epoch": epoch, "step": np.arange(step, step + len(sizes)), "rows": sizes, "loss": losses})
+    ``epoch, step, n_rows, train_loss``, the batch-mean half squared error of update
+    ``step`` of the epoch, taken before the update."""
+    starts = {epoch: start for epoch, start, *_ in shard_starts(train, a0, b0, lr, epochs, batch_size, gamma, seed, shards)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (epoch, shard), own in _each_epoch_and_shard(batches):
+            state, step = starts[epoch][shard]
+            for losses, sizes in descend(own, state, lr, batch_size, gamma):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(sizes), epoch, np.int32)), pa.array(np.arange(step, step + len(sizes))),
+                                                  pa.array(sizes), pa.array(losses)], ["epoch", "step", "n_rows", "train_loss"])
                 step += len(sizes)
 
-    # With every epoch's start known, all epochs run side by side.
-    ordered = (_every_epoch(train.select("row_id", "x", "y"), epochs, shards).repartition("epoch", "shard")
+    # With every shard's start known, all epochs and shards run side by side.
+    ordered = (_every_epoch(train.select("row_id", "x", "y"), 1, epochs, shards).repartition("epoch", "shard")
                .sortWithinPartitions("epoch", "shard", *update_order(F.col("epoch"), seed)))
-    return (ordered.mapInPandas(run, "epoch int, step long, rows long, loss double").groupBy("epoch", "step")
-            .agg(F.sum("rows").alias("n_rows"),
-                 (F.sum(F.col("loss") * F.col("rows")) / F.sum("rows")).alias("train_loss")))
+    return ordered.mapInArrow(run, "epoch int, step long, n_rows long, train_loss double")
 
 
-def _every_epoch(train: DataFrame, epochs: int, shards: int) -> DataFrame:
+def _every_epoch(train: DataFrame, first: int, last: int, shards: int) -> DataFrame:
     """Every row once per epoch, with the shard that :func:`in_shards` gives it."""
     return (train.withColumn("shard", F.pmod(F.hash("row_id"), F.lit(shards)))
-            .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs)))))
+            .withColumn("epoch", F.explode(F.sequence(F.lit(first), F.lit(last)))))
 
 
 def epoch_batches(train: DataFrame, batch_size: int = 10, epochs: int = 24, seed: int = 17,
                   shards: int = 1) -> DataFrame:
     """``epoch, row_id, shard, batch, pos`` for every train row and epoch: the
-    update order the sharded trainers use."""
-    order = Window.partitionBy("epoch", "shard").orderBy(*update_order(F.col("epoch"), seed))
-    return (_every_epoch(train.select("row_id"), epochs, shards).withColumn("pos", F.row_number().over(order) - 1)
+    update order the sharded trainers use.
+
+    Rows are ranked within 256 slices of each shard's order; the sizes of the slices
+    before give the position in the shard, so no task sorts a whole shard.
+    """
+    key = ["epoch", "shard", "slice"]
+    order = update_order(F.col("epoch"), seed)
+    rows = _every_epoch(train.select("row_id"), 1, epochs, shards).withColumn("slice", F.shiftright(order[0], 56))
+    before = Window.partitionBy("epoch", "shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*key).count().select(*key, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy(*key).orderBy(*order)) - 1)
+    return (ranked.join(starts, key).withColumn("pos", (F.col("start") + F.col("place")).cast("int"))
             .select("epoch", "row_id", "shard", F.floor(F.col("pos") / batch_size).cast("long").alias("batch"), "pos"))
 
 

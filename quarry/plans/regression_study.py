@@ -24,11 +24,8 @@ TRAINERS = {
     "adam": ("adam", 0.0, 0.0, 0.02, 99, None, 0.0),
 }
 OPTIMIZERS = list(TRAINERS)
-#: Shards of the per-row trainers and of the batches, at every table size.
-SHARDS = 4
-#: Mini-batch descent makes too few updates in 24 epochs to share them out: it stays
-#: sequential, and its rows stream through one task in bounded batches.
-TRAINER_SHARDS = {"minibatch": 1, "stochastic": SHARDS, "momentum": SHARDS}
+#: Shards that share the work of the per-row and mini-batch trainers, at every table size.
+SHARDS = 16
 
 
 def samples(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,7 +60,7 @@ def train_table(name: str, data: DataFrame) -> DataFrame:
     elif kind == "adam":
         h = rg.adam_gd(tr, te, a0, b0, lr, epochs)
     else:
-        return rg.sharded_sgd_table(tr, te, a0, b0, lr, epochs, batch, gamma, shards=TRAINER_SHARDS[name])
+        return rg.sharded_sgd_table(tr, te, a0, b0, lr, epochs, batch, gamma, shards=SHARDS)
     return h.withColumn("n_updates", F.lit(1).cast("bigint"))
 
 
@@ -167,7 +164,7 @@ def update_loss_curves(data: DataFrame) -> DataFrame:
     for name in OPTIMIZERS:
         kind, a0, b0, lr, epochs, batch, gamma = TRAINERS[name]
         if kind == "sharded":
-            curve = rg.sharded_sgd_updates(tr, a0, b0, lr, epochs, batch, gamma, shards=TRAINER_SHARDS[name])
+            curve = rg.sharded_sgd_updates(tr, a0, b0, lr, epochs, batch, gamma, shards=SHARDS)
         else:
             n_rows = tr.agg(F.count(F.lit(1)).alias("n_rows"))
             curve = (train_table(name, data).crossJoin(n_rows)  # one-row side

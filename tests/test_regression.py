@@ -2,6 +2,7 @@
 against direct sums, and convergence of the sharded trainers."""
 
 import math
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,30 +83,60 @@ def test_sharded_trainers_approach_least_squares(spark, shards):
         assert curve.count() == epochs
 
 
+@pytest.mark.parametrize("shards", [1, 3])
 @pytest.mark.parametrize("batch, gamma", [(1, 0.9), (7, 0.0)])
-def test_every_epoch_starts_from_the_shards_average(spark, batch, gamma):
-    """Three shards against the same descent written out in plain Python."""
+def test_shards_together_make_the_sequential_descent(spark, batch, gamma, shards):
+    """Parameters and losses against the same updates, one by one, in plain Python."""
     data = _line_data(spark, 200)
-    shards = [[(r.row_id, r.x, r.y) for r in part] for part in rg.in_shards(data, 3).rdd.glom().collect()]
-    place = {(r.epoch, r.row_id): r.pos for r in rg.epoch_batches(data, batch, 4, shards=3).collect()}
-    state, want = [4.0, -3.0, 0.0, 0.0], []
-    for epoch in range(1, 5):
-        ends = []
-        for rows in shards:
-            a, b, va, vb = state
-            order = sorted(range(len(rows)), key=lambda k: place[epoch, rows[k][0]])
-            for k in range(0, len(order), batch):
-                part = [rows[i] for i in order[k:k + batch]]
-                ga = sum((a * x + b - y) * x for _, x, y in part) / len(part)
-                gb = sum(a * x + b - y for _, x, y in part) / len(part)
-                va, vb = gamma * va + 0.05 * ga, gamma * vb + 0.05 * gb
-                a, b = a - va, b - vb
-            ends.append((a, b, va, vb))
-        state = [sum(end[k] * len(rows) for end, rows in zip(ends, shards)) / 200 for k in range(4)]
-        want.append((epoch, *state[:2]))
-    table = rg.sharded_sgd_table(data, data, 4.0, -3.0, 0.05, 4, batch, gamma, shards=3)
-    for found, right in zip(table.orderBy("epoch").collect(), want):
-        assert tuple(found)[:3] == pytest.approx(right)
+    points = {r.row_id: (r.x, r.y) for r in data.collect()}
+    a, b, va, vb = 4.0, -3.0, 0.0, 0.0
+    want, losses = [], []
+    batches = defaultdict(list)
+    for r in rg.epoch_batches(data, batch, 30, shards=shards).orderBy("epoch", "shard", "pos").collect():
+        batches[r.epoch, r.shard, r.batch].append(points[r.row_id])
+    for (epoch, _, _), part in batches.items():
+        loss = sum((a * x + b - y) ** 2 / 2 for x, y in part)
+        ga = sum((a * x + b - y) * x for x, y in part) / len(part)
+        gb = sum(a * x + b - y for x, y in part) / len(part)
+        va, vb = gamma * va + 0.05 * ga, gamma * vb + 0.05 * gb
+        a, b = a - va, b - vb
+        if len(want) < epoch:
+            want.append([epoch, a, b, 0.0, 0])
+        want[-1][1:] = a, b, want[-1][3] + loss / 200, want[-1][4] + 1
+        losses.append((epoch, want[-1][4] - 1, len(part), loss / len(part)))
+    table = rg.sharded_sgd_table(data, data, 4.0, -3.0, 0.05, 30, batch, gamma, shards=shards)
+    for found, right in zip(table.drop("test_loss").orderBy("epoch").collect(), want, strict=True):
+        assert tuple(found) == pytest.approx(right)
+    updates = rg.sharded_sgd_updates(data, 4.0, -3.0, 0.05, 30, batch, gamma, shards=shards)
+    for found, right in zip(updates.orderBy("epoch", "step").collect(), losses, strict=True):
+        assert tuple(found) == pytest.approx(right)
+
+
+def test_best_epoch_is_the_earliest_of_the_lowest(spark):
+    history = spark.createDataFrame([(o, e, float(e), 1.0, loss) for o in ("one", "two") for e, loss in enumerate([3.0, 1.0, 2.0, 1.0], 1)]
+                                    + [("one", 5, 0.0, 0.0, 0.5)], "optimizer string, epoch int, a double, b double, test_loss double")
+    assert {tuple(r) for r in rg.best_epoch(history).collect()} == {("one", 5, 0.0, 0.0, 0.5), ("two", 2, 2.0, 1.0, 1.0)}
+
+
+def test_optimizers_are_compared_by_holdout_error(spark):
+    from quarry.plans import regression_study as study
+
+    data = _line_data(spark, 15000)
+    test = data.filter("split = 'test'")
+    history, curve = study.all_histories(data)
+    history = history.persist()
+    found = {r.optimizer: r for r in study.optimizer_rmse(history, test).collect()}
+    assert found.keys() == set(study.OPTIMIZERS)
+    points = test.collect()
+    for r in found.values():
+        error = math.sqrt(sum((r.a * p.x + r.b - p.y) ** 2 for p in points) / len(points))
+        assert (r.n_test, r.rmse) == (len(points), pytest.approx(error))
+    least = math.sqrt(2 * rg.Moments.of(test).sse_half(*rg.least_squares(data.filter("split = 'train'"))) / len(points))
+    assert all(found[o].rmse <= math.sqrt(c) * least for o, c in (("minibatch", 1.05), ("stochastic", 1.10), ("momentum", 1.30)))
+    epochs = {o: t[4] for o, t in study.TRAINERS.items()}
+    curves = {(r.optimizer, r.epoch): r for r in curve.collect()}
+    assert curves.keys() == {(o, e) for o, n in epochs.items() for e in range(1, n + 1)}
+    assert {r.n_updates for (o, _), r in curves.items() if o in ("stochastic", "momentum")} == {10500}
 
 
 def test_study_trains_in_several_shards(spark):
