@@ -60,6 +60,14 @@ def index_lookup(postings: DataFrame, key) -> DataFrame:
     return postings.filter(F.col("index_key") == F.lit(key)).select(*LOG_COLUMNS)
 
 
+def index_lookup_many(postings: DataFrame, keys: DataFrame) -> DataFrame:
+    """``keys`` (``index_key`` and columns of its own, few rows) with every entry under
+    each key.  The keys become a filter of the scan, so only their files are read."""
+    wanted = keys.collect()
+    found = postings.filter(F.col("index_key").isin([r.index_key for r in wanted]))
+    return found.join(F.broadcast(postings.sparkSession.createDataFrame(wanted, keys.schema)), "index_key")
+
+
 def index_distinct_repos(postings: DataFrame, key) -> DataFrame:
     """One row, ``n``: distinct repositories among the entries of ``key``."""
     return repo_mentions(index_lookup(postings, key)).agg(F.count_distinct("repo").alias("n"))

@@ -356,3 +356,10 @@ STAGE_LATENCY_PROFILE_ORACLE_SQL = LOG_ROWS_SQL + r""", timed AS (
 SELECT stage, hour, count(*)::BIGINT AS n, avg(ms) AS mean_ms, max(ms) AS max_ms
 FROM timed WHERE ms IS NOT NULL GROUP BY stage, hour
 """
+
+FAILING_CLIENT_HISTORY_SQL = LOG_ROWS_SQL + """, failing AS (
+  SELECT client_id, row_number() OVER (ORDER BY count(*) DESC, client_id) AS failing_rank
+  FROM typed WHERE stage = 'api_client' AND starts_with(message, 'Failed') GROUP BY client_id
+)
+SELECT failing_rank, line_id, level, ts, client_id, stage, message FROM typed JOIN failing USING (client_id) WHERE failing_rank <= 5
+"""

@@ -143,7 +143,7 @@ def _partition_summaries(kind: str, k: int, by: Sequence[str], item: str):
 
 
 def _shard_summaries(kind: str, df: DataFrame, item: str, order: Sequence[str] | str, k: int,
-                     by: Sequence[str]) -> DataFrame:
+                     by: Sequence[str], path: str | None = None) -> DataFrame:
     """The counters of every partition's summaries: ``by..., _shard, item, count,
     shard_min``.  They are few, and written once for the merges that read them twice."""
     spark, by = df.sparkSession, list(by)
@@ -154,8 +154,8 @@ def _shard_summaries(kind: str, df: DataFrame, item: str, order: Sequence[str] |
     schema = T.StructType([T.StructField(c, df.schema[c].dataType) for c in by]
                           + [T.StructField(SHARD, T.LongType()), T.StructField(item, df.schema[item].dataType),
                              T.StructField("count", T.LongType()), T.StructField("shard_min", T.LongType())])
-    path = run_dir(spark, "summaries")
-    rows.mapInPandas(_partition_summaries(kind, k, by, item), schema).write.parquet(path)
+    path = path or run_dir(spark, "summaries")
+    rows.mapInPandas(_partition_summaries(kind, k, by, item), schema).write.mode("overwrite").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -235,6 +235,23 @@ def space_saving(df: DataFrame, item: str = "item", order: Sequence[str] | str =
     return merge_space_saving(parts, item, k, by)
 
 
+def continue_summaries(kind: str, before: DataFrame | None, rows: DataFrame, parts: str, k: int = 100) -> DataFrame:
+    """The summaries ``before`` (``stream_id, item, estimate``; None for none yet)
+    continued over more ``rows``, with the bounds of one summary of all rows.
+
+    Merged counters of a full Space-Saving summary still sum up to no more than its
+    rows, so the smallest bounds what it has forgotten.  ``parts`` is a folder for the
+    summaries of the new rows; each call replaces them.
+    """
+    pieces = _shard_summaries(kind, rows, "item", "seq", k, ["stream_id"], parts)
+    if before is not None:
+        whole = Window.partitionBy("stream_id")  # at most k rows
+        least = F.when(F.count("*").over(whole) >= k, F.min("estimate").over(whole)).otherwise(0) if kind == "ss" else F.lit(0)
+        pieces = pieces.unionByName(before.select("stream_id", F.lit(-1).cast("long").alias(SHARD), "item", F.col("estimate").alias("count"),
+                                                  least.cast("long").alias("shard_min")))
+    return (merge_misra_gries if kind == "mg" else merge_space_saving)(pieces, "item", k, ["stream_id"])
+
+
 def misra_gries_pieces(df: DataFrame, piece: Column, item: str = "item", order: Sequence[str] | str = "seq",
                        k: int = 100, by: Sequence[str] = ("stream_id",)) -> DataFrame:
     """Misra-Gries summaries built separately on disjoint pieces of every group

@@ -256,22 +256,37 @@ INDEX_FIELD = "client_id"
 INDEX_KEY = 22
 
 
+def client_index(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
+    """Postings of the client index at ``index``, or of one built from the log if none
+    is given.  With an existing index the log is neither read nor parsed."""
+    if index is None:
+        index = run_dir(spark, "client_index")
+        idx.index_build(parsed_logs(spark, tables), INDEX_FIELD, index)
+    return idx.read_index(spark, index)
+
+
 def index_build_job(spark: SparkSession, tables: str) -> DataFrame:
     """Write the client index; return its postings."""
-    path = run_dir(spark, "client_index")
-    idx.check_index_field(INDEX_FIELD)
-    idx.index_build(parsed_logs(spark, tables), INDEX_FIELD, path)
-    return idx.read_index(spark, path)
+    return client_index(spark, tables)
 
 
-def index_lookup_job(spark: SparkSession, tables: str) -> DataFrame:
+def index_lookup_job(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
     """Entries of client 22 read back from the written client index."""
-    return idx.index_lookup(index_build_job(spark, tables), INDEX_KEY)
+    return idx.index_lookup(client_index(spark, tables, index), INDEX_KEY)
 
 
-def index_distinct_repos_job(spark: SparkSession, tables: str) -> DataFrame:
+def index_distinct_repos_job(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
     """Distinct repositories of client 22 answered from the client index."""
-    return idx.index_distinct_repos(index_build_job(spark, tables), INDEX_KEY)
+    return idx.index_distinct_repos(client_index(spark, tables, index), INDEX_KEY)
+
+
+def failing_client_history_job(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
+    """The whole history of the five clients with the most failed requests, each row
+    with its client's place, all from the client index."""
+    postings = client_index(spark, tables, index)
+    place = F.row_number().over(Window.orderBy(F.desc("n"), "client_id"))  # five rows
+    clients = ops.top_failing_clients(postings, 5).select(F.col("client_id").alias("index_key"), place.alias("failing_rank"))
+    return idx.index_lookup_many(postings, clients).select("failing_rank", *src.LOG_COLUMNS)
 
 
 def client_repo_index_report(logs: DataFrame, index_path: str, client_id: int = INDEX_KEY) -> DataFrame:

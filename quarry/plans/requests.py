@@ -31,16 +31,28 @@ def requests(logs: DataFrame) -> DataFrame:
             .select("client_id", "line_id", "ts", "message", failed.alias("failed")))
 
 
+def status_code(message: Column) -> Column:
+    """The number after the first ``Status code: ``, null without one or beyond int."""
+    return F.regexp_extract(message, r"(?s)^.*?Status code: ([0-9]*)", 1).try_cast("int")
+
+
+def path_requests(logs: DataFrame) -> DataFrame:
+    """``path, ts, line_id, failed, status_code`` of finished requests for an API path:
+    the text after the first ``github.com/``, up to ``?``, a comma or a blank."""
+    path = F.regexp_replace(F.regexp_extract("message", r"github\.com/([^?, ]*)", 1), r"/+\z", "")
+    return (with_computed(requests(logs), path=path).filter("path != ''")
+            .select("path", "ts", "line_id", "failed", status_code(F.col("message")).alias("status_code")))
+
+
 def failure_causes(logs: DataFrame) -> DataFrame:
     """``resource, status_code, n_failed, n_clients, n_repos`` of failed requests.
 
     The resource is the part of the path after the repository, such as ``issues``;
     null is a value of its own for both keys.
     """
-    status = F.regexp_extract("message", r"(?s)^.*?Status code: ([0-9]*)", 1).try_cast("int")
     rows = with_computed(requests(logs).filter("failed"), parts=url_parts(F.col("message")))
     third = F.try_element_at("parts", F.lit(3))
-    return (rows.select("client_id", F.when(third != "", third).alias("resource"), status.alias("status_code"),
+    return (rows.select("client_id", F.when(third != "", third).alias("resource"), status_code(F.col("message")).alias("status_code"),
                         full_name(F.col("parts")).alias("repo"))
             .groupBy("resource", "status_code")
             .agg(F.count("*").alias("n_failed"), F.countDistinct("client_id").alias("n_clients"),
@@ -162,3 +174,13 @@ SELECT substr(message, position('location: ' IN message) + 10) AS place, count(*
        count(*) FILTER (WHERE resolved) AS n_resolved, count(*) FILTER (WHERE resolved) / count(*) AS resolved_share
 FROM told GROUP BY 1
 """
+
+RECRAWL_LIST_SQL = REQUESTS_SQL + r""", paths AS (
+  SELECT *, rtrim(regexp_extract(message, 'github\.com/([^?, ]*)', 1), '/') AS path FROM requests
+), last AS (
+  SELECT path, max((ts, line_id)) FILTER (WHERE NOT failed) AS settled FROM paths WHERE path <> '' GROUP BY path
+)
+SELECT path, count(*) AS n_failed, min(ts) AS first_failed_ts, max(ts) AS last_failed_ts,
+       arg_max_null(TRY_CAST(regexp_extract(message, 'Status code: ([0-9]*)', 1) AS INTEGER), (ts, line_id)) AS status_code
+FROM paths JOIN last USING (path) WHERE failed AND (settled IS NULL OR (ts, line_id) > settled) GROUP BY path
+"""

@@ -16,6 +16,7 @@ from quarry.session import run_dir
 from quarry.sources import logs as src
 from quarry.streaming import items as item_streams
 from quarry.streaming import logs as log_streams
+from quarry.streaming import recrawl
 
 # Files per micro-batch: a backlog is worked off in bounded micro-batches.
 FILES_PER_TRIGGER = 64
@@ -81,3 +82,8 @@ def stream_space_saving_job(spark: SparkSession, tables: str, out: str | None =
     """Space-Saving summaries kept current from arriving files."""
     items = item_streams.item_stream(spark, arriving(tables, "freq_stream"), FILES_PER_TRIGGER)
     return item_streams.run_summary_stream(items, "ss", out or run_dir(spark, "stream_space_saving"))
+
+
+def stream_recrawl_list_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """API paths whose last request failed, kept current from arriving files."""
+    return recrawl.run_recrawl_stream(spark, arriving(tables, "crawl_log"), out or run_dir(spark, "stream_recrawl_list"), FILES_PER_TRIGGER)

@@ -8,33 +8,28 @@ recognised.
 Exact counts, entropy and Count-Min cells are streaming aggregations; after
 every micro-batch their whole current table is published.
 
-Misra-Gries and Space-Saving keep, per ``(stream, shard)``, the summary itself
-as ``applyInPandasWithState`` state (shard = a hash of ``seq``, so one hot
-stream is spread over several state keys).  After every micro-batch each
-updated shard appends a whole versioned snapshot to an exactly-once Parquet
-sink, an empty one included; readers take each shard's latest snapshot and
-merge the shards, so evicted items never linger.
+Misra-Gries and Space-Saving summaries can be merged, so each micro-batch is
+summarised where its rows lie, merged with the summaries of all rows before it, and
+published as one whole table.  Items that were evicted are gone from it, and reading
+it costs the same however long the stream has run.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quarry.operators import frequency as fq
 from quarry.operators import sketches as sk
-from quarry.session import ship_package
-from quarry.streaming.logs import published, run_until_caught_up, start_aggregate
+from quarry.session import run_dir
+from quarry.streaming.logs import published, run_until_caught_up, start_aggregate, start_merging
 
 FREQ_STREAM_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("stream_id", T.IntegerType()),
     T.StructField("value", T.DoubleType()),
 ])
-STREAM_SHARDS = 8
 
 
 def item_stream(spark: SparkSession, folder: str,
@@ -63,70 +58,13 @@ def run_count_min_stream(items: DataFrame, out: str) -> DataFrame:
     return published(items.sparkSession, f"{out}/published")
 
 
-SNAPSHOT_SCHEMA = "stream_id int, shard long, version long, item long, count long, shard_min long"
-# Summary state per (stream, shard): a version and the counters in insertion order.
-STATE_SCHEMA = "version long, items array<long>, counts array<long>"
-
-
-def _summary_state_fn(kind: str, k: int):
-    def update(key, batches, state):
-        stream_id, shard = int(key[0]), int(key[1])
-        if state.exists:
-            version, items, counts = state.get
-            summary = dict(zip(items, counts))
-        else:
-            version, summary = 0, {}
-        frames = list(batches)
-        values = (pd.concat(frames).sort_values("seq", kind="stable")["item"].tolist() if frames else [])
-        if kind == "mg":
-            summary = sk.misra_gries_continue(summary, values, k)
-            shard_min = 0
-        else:
-            summary = sk.space_saving_continue(summary, values, k)
-            shard_min = min(summary.values()) if len(summary) >= k else 0
-        version += 1
-        new_items = [int(x) for x in summary]
-        new_counts = [int(c) for c in summary.values()]
-        state.update((version, new_items, new_counts))
-        if new_items:
-            yield pd.DataFrame({"stream_id": stream_id, "shard": shard, "version": version,
-                                "item": new_items, "count": new_counts, "shard_min": shard_min})
-        else:
-            # An empty snapshot still records the new version.
-            yield pd.DataFrame({"stream_id": [stream_id], "shard": [shard], "version": [version],
-                                "item": [None], "count": [None], "shard_min": [0]})
-    return update
-
-
-def start_summary_stream(items: DataFrame, kind: str, sink: str, checkpoint: str, k: int = 100,
-                         shards: int = STREAM_SHARDS, once: bool = True):
-    """Append versioned shard snapshots of a Misra-Gries (``kind='mg'``) or
-    Space-Saving (``'ss'``) summary to the Parquet sink ``sink``."""
-    ship_package(items.sparkSession)
-    sharded = items.withColumn("shard", F.pmod(F.xxhash64("seq"), F.lit(shards)))
-    snapshots = (sharded.select("stream_id", "shard", "seq", "item")
-                 .groupBy("stream_id", "shard")
-                 .applyInPandasWithState(_summary_state_fn(kind, k), SNAPSHOT_SCHEMA, STATE_SCHEMA,
-                                         "append", GroupStateTimeout.NoTimeout))
-    writer = (snapshots.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    if once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(sink)
-
-
-def latest_summary(snapshots: DataFrame, kind: str, k: int = 100) -> DataFrame:
-    """Merge each shard's latest snapshot into ``stream_id, item, estimate``."""
-    latest = snapshots.groupBy("stream_id", "shard").agg(F.max("version").alias("version"))
-    current = (snapshots.join(latest, ["stream_id", "shard", "version"])
-               .filter(F.col("item").isNotNull())
-               .withColumnRenamed("shard", sk.SHARD))
-    if kind == "mg":
-        return sk.merge_misra_gries(current, "item", k, ["stream_id"])
-    return sk.merge_space_saving(current, "item", k, ["stream_id"])
-
-
-def run_summary_stream(items: DataFrame, kind: str, out: str, k: int = 100,
-                       shards: int = STREAM_SHARDS) -> DataFrame:
-    run_until_caught_up(start_summary_stream(items, kind, f"{out}/snapshots", f"{out}/checkpoint", k, shards))
-    return latest_summary(items.sparkSession.read.parquet(f"{out}/snapshots"), kind, k)
+def run_summary_stream(items: DataFrame, kind: str, out: str, k: int = 100) -> DataFrame:
+    """Catch the Misra-Gries (``kind='mg'``) or Space-Saving (``'ss'``) summaries at
+    ``out`` up with ``items``: ``stream_id, item, estimate``."""
+    parts = run_dir(items.sparkSession, "batch-summaries")
+
+    def merge(before: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return sk.continue_summaries(kind, before, batch, parts, k)
+
+    run_until_caught_up(start_merging(items, f"{out}/published", merge, f"{out}/checkpoint"))
+    return published(items.sparkSession, f"{out}/published")

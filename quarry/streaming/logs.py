@@ -75,22 +75,50 @@ def _publish(path: str, build):
         build(batch).write.mode("overwrite").parquet(version)
         made.append(version)
         if len(made) > 2:
-            folder = _hadoop_path(batch.sparkSession, made.pop(0))
-            folder.getFileSystem(batch.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            delete_folder(batch.sparkSession, made.pop(0))
     return write
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    folder = _hadoop_path(spark, path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def start_merging(rows: DataFrame, out: str, merge, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Keep a table current that is merged from its last version and new rows.
+
+    After every micro-batch ``merge(before, batch)`` is published under ``out``;
+    ``before`` is the version of the micro-batch before, None at first.  A micro-batch
+    that runs again after a failure starts from that same version, so its rows count
+    once.  Readers always find one whole version, whatever the length of the history.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish(merge(published(batch.sparkSession, out, before=batch_id), batch), batch_id)
+
+    publish = _publish(out, lambda table: table)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if once:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
-def published(spark: SparkSession, path: str) -> DataFrame:
-    """The newest finished version of a published table."""
+def published(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest finished version of a published table, or the newest from before a
+    micro-batch, None if there is none."""
     done = _hadoop_path(spark, f"{path}/*/_SUCCESS")
     found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-    if not found:
+    versions = {int(f.getPath().getParent().getName()): str(f.getPath().getParent()) for f in found or []}
+    if before is not None:
+        versions = {n: folder for n, folder in versions.items() if n < before}
+        if not versions:
+            return None
+    if not versions:
         raise ValueError(f"nothing has been published under {path} yet")
-    return spark.read.parquet(max(str(f.getPath().getParent()) for f in found))
+    return spark.read.parquet(versions[max(versions)])
 
 
 def start_aggregate(counts: DataFrame, publish_path: str, checkpoint: str, build, once: bool = True) -> StreamingQuery:

@@ -162,14 +162,36 @@ def test_hot_stream_is_split_and_keeps_bounds(spark):
     assert all(x in got for x, c in f.items() if c > n / k)
 
 
-def test_raw_rows_are_never_shuffled(spark, capsys):
+def test_raw_rows_are_never_shuffled(spark, monkeypatch, capsys):
     """Only the counters leave the partition in which their rows lie."""
-    df = _stream_df(spark, {1: _zipfish(500, 50, 1)})
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        capsys.readouterr()
-        sk.misra_gries(df, k=5).explain()
-        plan = capsys.readouterr().out
-        assert "summaries-" in plan and "seq" not in plan and "MapInPandas" not in plan
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    from pyspark.sql import DataFrameWriter
+
+    plans = []
+
+    def explained(writer, *args, write=DataFrameWriter.parquet, **options):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    sk.misra_gries(_stream_df(spark, {1: _zipfish(500, 50, 1)}), k=5).collect()
+    assert len(plans) == 1 and "MapInPandas" in plans[0] and "Exchange" not in plans[0]
+
+
+@pytest.mark.parametrize("kind", ["mg", "ss"])
+def test_summaries_continued_many_times_keep_their_bounds(spark, tmp_path, kind):
+    """A whole, valid summary is there after every batch."""
+    k, before, seen = 12, None, collections.Counter()
+    for batch in range(7):
+        values = _zipfish(150, 60, batch)
+        merged = sk.continue_summaries(kind, before, _stream_df(spark, {1: values}).repartition(3), str(tmp_path / "parts"), k)
+        merged.write.parquet(str(tmp_path / str(batch)))
+        before = spark.read.parquet(str(tmp_path / str(batch)))
+        seen.update(values)
+        n, found = seen.total(), {r.item: r.estimate for r in before.collect()}
+        assert len(found) <= k
+        if kind == "mg":
+            assert all(0 <= c - found.get(x, 0) <= n / (k + 1) for x, c in seen.items())
+        else:
+            assert all(seen[x] <= e <= seen[x] + n / k for x, e in found.items())
+            assert all(x in found for x, c in seen.items() if c > n / k)

@@ -2,13 +2,17 @@
 files, started again, and equal to the batch result."""
 
 import collections
+import random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import frequency as fq
 from quarry.plans import crawler, sketch_study, streams
+from quarry.plans.requests import RECRAWL_LIST_SQL
 from quarry.streaming import logs as log_streams
+from quarry.streaming import recrawl
 
 
 def _rows(df):
@@ -76,3 +80,47 @@ def test_an_unfinished_version_is_not_read(spark, tmp_path):
     (tmp_path / f"{9:012d}").mkdir()
     assert log_streams.published(spark, str(tmp_path)).count() == 4
     assert sorted(p.name for p in tmp_path.iterdir()) == [f"{n:012d}" for n in (2, 3, 9)]
+
+
+def test_recrawl_list_does_not_depend_on_arrival(spark, results, tmp_path):
+    """Stopped and restarted, and with the lines dealt to files at random, one file a
+    micro-batch: the list is what SQL finds in the whole log."""
+    tables, first, found = results
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW crawl_log AS SELECT * FROM read_parquet('{tables}/crawl_log.parquet/*.parquet')")
+    right = sorted(con.execute(RECRAWL_LIST_SQL).fetchall())
+    assert first["stream_recrawl_list_job"] and sorted(map(tuple, found["stream_recrawl_list_job"].collect())) == right
+    lines = spark.read.parquet(f"{tables}/crawl_log.parquet")
+    lines.repartition(5, F.xxhash64("line_id")).write.parquet(str(tmp_path / "lines"))
+    again = recrawl.run_recrawl_stream(spark, str(tmp_path / "lines"), str(tmp_path / "out"), max_files_per_trigger=1)
+    assert sorted(map(tuple, again.collect())) == right
+
+
+def test_late_requests_correct_the_recrawl_list(spark):
+    """Any order of arrival leaves the same requests open."""
+    rows = [("a", 3, 1, True, 500), ("a", 5, 2, False, None), ("a", 6, 3, True, 404), ("a", 6, 4, True, None),
+            ("b", 1, 5, True, 403), ("b", 2, 6, False, None), ("c", 9, 7, True, 502)]
+    schema = "path string, ts int, line_id long, failed boolean, status_code int"
+    for seed in range(5):
+        known = None
+        for row in random.Random(seed).sample(rows, len(rows)):
+            known = spark.createDataFrame(recrawl.still_open(known, spark.createDataFrame([row], schema)).collect(), schema)
+        assert {tuple(r) for r in recrawl.recrawl_list(known).collect()} == {("a", 2, 6, 6, None), ("c", 1, 9, 9, 502)}
+
+
+def test_a_whole_summary_is_published_after_every_batch(spark, results, tmp_path):
+    """Each version sums up all items so far, those of the batch before included."""
+    tables, _, _ = results
+    spark.read.parquet(f"{tables}/freq_stream.parquet").repartition(4).write.parquet(str(tmp_path / "items"))
+    seen = []
+    from quarry.streaming import items as item_streams
+
+    def counted(kind, before, rows, parts, k, whole=item_streams.sk.continue_summaries):
+        seen.append((0 if before is None else before.count(), rows.count()))
+        return whole(kind, before, rows, parts, k)
+
+    items = item_streams.item_stream(spark, str(tmp_path / "items"), max_files_per_trigger=1)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(item_streams.sk, "continue_summaries", counted)
+        item_streams.run_summary_stream(items, "mg", str(tmp_path / "out"), k=20)
+    assert len(seen) == 4 and seen[0][0] == 0 and all(before for before, _ in seen[1:]) and all(rows for _, rows in seen)

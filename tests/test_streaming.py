@@ -73,9 +73,9 @@ def test_item_streams_survive_restart(spark, waves):
         items = item_streams.item_stream(spark, folder, max_files_per_trigger=1)
         c = item_streams.run_item_counts_stream(items, out_counts)
         items = item_streams.item_stream(spark, folder, max_files_per_trigger=1)
-        mg = item_streams.run_summary_stream(items, "mg", out_mg, k=k, shards=3)
+        mg = item_streams.run_summary_stream(items, "mg", out_mg, k=k)
         items = item_streams.item_stream(spark, folder, max_files_per_trigger=1)
-        ss = item_streams.run_summary_stream(items, "ss", out_ss, k=k, shards=3)
+        ss = item_streams.run_summary_stream(items, "ss", out_ss, k=k)
         return c, mg, ss
 
     run()
