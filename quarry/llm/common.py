@@ -4,6 +4,9 @@ values and row numbers that survive a lost executor."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from sys import getsizeof
+from threading import local
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +33,22 @@ class Memo(dict):
     """Values computed on first sight of a key.
 
     Texts repeat their words, so a per-word value is looked up far more often
-    than computed.  The table is emptied when it is full, which bounds memory.
+    than computed.  The table is emptied when its keys and values take up ``room``
+    bytes, so long words cannot fill the memory either.
     """
 
-    def __init__(self, make: Callable, limit: int = 400_000):
+    def __init__(self, make: Callable, room: int = 48 << 20):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.room, self.held = make, room, 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        value = self.make(key)
+        size = getsizeof(key) + getsizeof(value) + 100  # with its place in the table
+        if self.held + size > self.room:
             self.clear()
-        value = self[key] = self.make(key)
+            self.held = 0
+        self.held += size
+        self[key] = value
         return value
 
 
@@ -79,9 +87,25 @@ def written(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     table = df.sparkSession.read.schema(_nullable(df.schema)).parquet(path)
     table.written_to = path
+    for tables in getattr(_RECORDING, "lists", ()):
+        tables.append(table)
     return table
 
 
+_RECORDING = local()
+
+
+@contextmanager
+def recorded():
+    """A list of the tables that ``written`` makes meanwhile, in this thread."""
+    tables: list[DataFrame] = []
+    _RECORDING.lists = [*getattr(_RECORDING, "lists", ()), tables]
+    try:
+        yield tables
+    finally:
+        _RECORDING.lists = _RECORDING.lists[:-1]
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete tables that ``written`` made, once nothing reads them any more."""
     for table in tables:
@@ -91,9 +115,10 @@ def discard(*tables: DataFrame) -> None:
 
 
 def keyed(df: DataFrame, name: str) -> DataFrame:
-    """``df`` with ``_row``, a number that no other row has.  It is written with the
-    rows, since it would change if their partitions were read in another way."""
-    return written(df.withColumn("_row", F.monotonically_increasing_id()), name)
+    """``(key, row)``: every row of ``df`` as a struct, with a number that no other row
+    has.  It is written with the rows, since it would change if their partitions were
+    read in another way."""
+    return written(df.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), name)
 
 
 def _nullable(schema: T.StructType) -> T.StructType:

@@ -23,7 +23,7 @@ def word_features(word: str) -> tuple[str, ...]:
     """
     if not MARKED.search(word):
         return ("cue",) if CUES.search(word) else ("plain",)
-    core = word[:256].strip("\"'`.,;:!?()[]{}<>")
+    core = word.strip("\"'`.,;:!?()[]{}<>")
     shape = re.sub(r"(.)\1+", r"\1", re.sub(r"[^\x00-\x7F]", "x", core.translate(SHAPES)))
     digits = sum(map(core.count, "0123456789"))
     changes = len(re.findall(r"d[xX]|[xX]d", shape))

@@ -158,3 +158,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     return (scored.where(F.col("score") >= least_score).groupBy("id", "item_id")
             .agg(F.max("score").alias("score"), F.max_by("first_word", "score").alias("first_word"))
             .withColumnRenamed("id", id_column))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item.
+
+    Equal texts hold the same items, so rows are told apart by two hashes of their
+    text; missing or shared ids make no difference.  Null texts stay.
+    """
+    keys = [F.xxhash64(text_column), F.xxhash64(F.lit(1), text_column)]
+    texts = docs.select(F.struct(keys[0].alias("k1"), keys[1].alias("k2")).alias("key"), F.col(text_column).alias("text"))
+    leaks = find_contamination(texts, benchmark, id_column="key", text_column="text").select("key.k1", "key.k2").distinct()
+    return docs.join(leaks, (keys[0] == leaks.k1) & (keys[1] == leaks.k2), "left_anti")

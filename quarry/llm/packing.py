@@ -13,6 +13,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
         encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.encode = lambda text: np.array(encoding.encode_ordinary(text), np.uint32).tobytes()
-        self.after_blank = Memo(lambda cut: self.encode(" " + cut), limit=250_000)
+        self.after_blank = Memo(lambda cut: self.encode(" " + cut))
         self.added = {token: np.uint32(number).tobytes() for token, number in added.items()}
         longest_first = sorted(added, key=len, reverse=True)
         self.split = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if added else lambda text: [text]
@@ -87,6 +88,12 @@ class Encoder:
         return self.encode(first) + b"".join(map(self.after_blank.__getitem__, cuts[1:]))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks that a worker process runs."""
+    return Encoder(byte_vocabulary(tokenizer_json), added_tokens(tokenizer_json))
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int = 0, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """Every document's tokens, ``end_id`` last, in pieces of at most ``capacity``:
@@ -95,11 +102,12 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
     Only longer documents are cut; the first piece takes what is over.  A null or
     empty text is its end token alone.  Repeated rows give repeated pieces.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast((byte_vocabulary(tokenizer_json), added_tokens(tokenizer_json)))
+    added_tokens(tokenizer_json)  # refuses what is not supported before any work
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = np.uint32(end_id).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*vocabulary.value)
+        encoder = encoder_of(vocabulary.value)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
@@ -198,7 +206,7 @@ def fullest_combination(sizes: list[int], demand: list[int], room: int) -> dict[
     return chosen
 
 
-def plan_packing(histogram: dict[int, int], capacity: int, groups: int = 256, small: float = 0.5) -> Plan:
+def plan_packing(histogram: dict[int, int], capacity: int, groups: int = 512, small: float = 0.25) -> Plan:
     """A packing of ``histogram[length]`` pieces of each length.
 
     Pieces over ``small * capacity`` are large.  They are sorted and cut into

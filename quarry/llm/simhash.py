@@ -260,7 +260,9 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     all stay.  A row without an id stays only if no row of its group has one."""
     rows = keyed(docs, "keyed-documents")
     # Structs compare field by field: rows with an id come first.
-    place = F.struct(F.col(id_column).isNull().alias("missing"), F.col(id_column).alias("id"), F.col("_row").alias("row"))
-    prints = written(fingerprints(rows.withColumn("_place", place), "_place", text_column, shingle), "fingerprints")
-    kept = fingerprint_groups(prints, radius).select(F.col("component_id.row").alias("_row")).distinct()
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    own = F.col("row")[id_column]
+    place = F.struct(own.isNull().alias("missing"), own.alias("id"), F.col("key").alias("key"))
+    prints = written(fingerprints(rows.select(place.alias("place"), F.col("row")[text_column].alias("text")), "place", "text", shingle), "fingerprints")
+    kept = fingerprint_groups(prints, radius).select(F.col("component_id.key").alias("key")).distinct()
+    # The kept keys grow with the table, so they are never broadcast.
+    return rows.join(kept.hint("merge"), "key", "left_semi").select("row.*")

@@ -175,6 +175,17 @@ def test_packing_plan_places_every_piece_once(seed):
     assert bins <= 1.03 * sum(n * c for n, c in histogram.items()) / 100 + 1 or bins <= sum(c for n, c in histogram.items() if n > 50)
 
 
+def test_large_pieces_share_sequences():
+    """Half of all pieces are large, and most of them are planned together with another."""
+    chance = random.Random(4)
+    lengths = Counter(chance.randrange(100, 1900) for _ in range(5000))
+    plan = packing.plan_packing(dict(lengths), capacity=2048)
+    together = sum(bins for room in plan.by_room.values() for bins, held in room if sum(c for n, _, c in held if n > 512) > 1)
+    bins = sum(bins for room in plan.by_room.values() for bins, _ in room)
+    assert together > bins / 2
+    assert bins <= 1.01 * -(-sum(n * c for n, c in lengths.items()) // 2048)
+
+
 def test_packed_tokens_are_the_tokenizers_own(spark, odd_docs):
     import os
 
