@@ -75,9 +75,17 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def map_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               schema: str) -> DataFrame:
-    """``mapInArrow`` with this package made importable on the executors."""
+    """``mapInArrow`` with this package made importable on the executors.
+
+    Workers live on after a task, and Arrow keeps the memory of its batches for reuse:
+    at the end of a task that memory goes back to the other workers of the machine."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
