@@ -8,6 +8,7 @@ each pair, so edited and paraphrased copies count as well."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,26 +29,39 @@ def filter_places(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (bits & mask).astype(np.int64), (bits >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def item_runs(items: DataFrame, size: int) -> DataFrame:
-    """``(item_id, words, count, grams)`` of every item; ``words`` as one string."""
+def run_length(words: int, size: int, least_score: float) -> int:
+    """How many words a run of an item of ``words`` words has: ``size``, or for items under
+    twice that the longest run that every copy scoring ``least_score`` must still hold.
+
+    An added word costs one point and breaks the item once more, so a copy falls into at
+    most one run more than the points it may lose."""
+    if words >= 2 * size:
+        return size
+    return max(1, min(size, math.ceil(words / (math.floor((1 - least_score) * words + 1e-9) + 1))))
+
+
+def item_runs(items: DataFrame, size: int, least_score: float) -> DataFrame:
+    """``(item_id, words, count, size, grams)`` of every item; ``words`` as one string,
+    ``size`` the number of words in each of its runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = hash_memo()
         for batch in batches:
             words = [words_of(text or "") for text in batch.column(1).to_pylist()]
-            grams = [gram_hashes(word_hashes(w, memo), size).tolist() for w in words]
+            sizes = [run_length(len(w), size, least_score) for w in words]
+            grams = [gram_hashes(word_hashes(w, memo), k).tolist() for w, k in zip(words, sizes)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([b" ".join(w).decode("utf-8", "replace") for w in words], pa.string()),
-                 pa.array(map(len, words), pa.int32()), pa.array(grams, pa.list_(pa.int64()))],
-                ["item_id", "words", "count", "grams"])
+                 pa.array(map(len, words), pa.int32()), pa.array(sizes, pa.int32()), pa.array(grams, pa.list_(pa.int64()))],
+                ["item_id", "words", "count", "size", "grams"])
 
     kind = items.schema["item_id"].dataType.simpleString()
-    return map_arrow(items.select("item_id", "text"), run, f"item_id {kind}, words string, count int, grams array<long>")
+    return map_arrow(items.select("item_id", "text"), run, f"item_id {kind}, words string, count int, size int, grams array<long>")
 
 
-def shared_passages(docs: DataFrame, bits: bytes, reach: int, size: int, id_column: str, text_column: str) -> DataFrame:
-    """``(id, first_word, words, hits)``: the parts of texts around word runs that
-    pass the filter.  ``reach`` words are kept on both sides; hits are (gram, place)."""
+def shared_passages(docs: DataFrame, bits: bytes, reach: int, sizes: list[int], id_column: str, text_column: str) -> DataFrame:
+    """``(id, first_word, words, hits)``: the parts of texts around word runs of
+    any of the ``sizes`` that pass the filter.  ``reach`` words are kept on both sides; hits are (gram, place)."""
     sent = docs.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,13 +70,19 @@ def shared_passages(docs: DataFrame, bits: bytes, reach: int, size: int, id_colu
             rows = []
             for row, text in enumerate(batch.column(1)):
                 words = words_of(text.as_py() or "")
-                grams = gram_hashes(word_hashes(words, memo), size)
-                low, high = filter_places(grams)
-                hits = np.flatnonzero(known[low] & known[high])
-                for group in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1) if len(hits) else []:
-                    start = max(0, int(group[0]) - reach)
-                    inside = b" ".join(words[start:int(group[-1]) + size + reach]).decode("utf-8", "replace")
-                    rows.append((row, start, inside, [{"gram": g, "place": p} for g, p in zip(grams[group].tolist(), group.tolist())]))
+                hashes, places, found = word_hashes(words, memo), [], []
+                for size in sizes:
+                    grams = gram_hashes(hashes, size)
+                    low, high = filter_places(grams)
+                    places.append(np.flatnonzero(known[low] & known[high]))
+                    found.append(grams[places[-1]])
+                order = np.argsort(np.concatenate(places), kind="stable")
+                places, found = np.concatenate(places)[order], np.concatenate(found)[order]
+                cuts = np.flatnonzero(np.diff(places) > 2 * reach) + 1
+                for at, grams in zip(np.split(places, cuts), np.split(found, cuts)) if len(places) else []:
+                    start = max(0, int(at[0]) - reach)
+                    inside = b" ".join(words[start:int(at[-1]) + max(sizes) + reach]).decode("utf-8", "replace")
+                    rows.append((row, start, inside, [{"gram": g, "place": p} for g, p in zip(grams.tolist(), at.tolist())]))
             if rows:
                 at, starts, inside, found = zip(*rows)
                 hit = pa.struct([("gram", pa.int64()), ("place", pa.int32())])
@@ -103,34 +123,37 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
                        size: int = 5, least_score: float = 0.8) -> DataFrame:
     """``(id, item_id, score, first_word)``: which texts hold which benchmark items.
 
-    ``benchmark`` has ``item_id`` and ``text``.  A word run has ``size`` words, and
-    shorter items are never found.  ``score`` is the alignment score over the item's
+    ``benchmark`` has ``item_id`` and ``text``.  A word run has ``size`` words,
+    in short items fewer: of items under twice ``size`` every copy is found, also of a
+    single word.  ``score`` is the alignment score over the item's
     words, 1.0 for an exact copy; pairs below ``least_score`` are left out.
     ``first_word`` is the number of the word where the passage with the copy starts.
     Null and empty texts match nothing, rows sharing an id count as one document,
     and empty tables give an empty result.
     """
     spark = docs.sparkSession
-    items = written(item_runs(benchmark, size), "benchmark-runs")
-    runs = items.select("item_id", F.posexplode("grams").alias("at", "gram"))
+    items = written(item_runs(benchmark, size, least_score), "benchmark-runs")
+    short = F.col("count") < 2 * size
+    runs = items.select("item_id", short.alias("short"), F.posexplode("grams").alias("at", "gram"))
     mask = (1 << FILTER_BITS) - 1
     places = F.array(F.col("gram").bitwiseAND(F.lit(mask)), F.shiftrightunsigned("gram", 64 - FILTER_BITS))
     # At most one row per bit of the filter reaches the driver.
     table = np.zeros(1 << FILTER_BITS, bool)
     table[runs.select(F.explode(places).alias("bit")).distinct().toArrow().column(0).to_numpy()] = True
     longest = items.agg(F.max("count")).first()[0] or 0
-    passages = written(shared_passages(docs, np.packbits(table).tobytes(), longest, size, id_column, text_column)
+    sizes = [r.size for r in items.select("size").distinct().orderBy("size").collect()] or [size]  # at most ``size`` rows
+    passages = written(shared_passages(docs, np.packbits(table).tobytes(), longest, sizes, id_column, text_column)
                        .withColumn("passage", F.monotonically_increasing_id()), "shared-passages")
     hits = passages.select("passage", "first_word", F.explode("hits").alias("hit")).select(
         "passage", "hit.gram", (F.col("hit.place") - F.col("first_word")).alias("place"))
     seen = runs.join(hits.groupBy("gram").agg(F.count("*").alias("uses")), "gram")
     along = Window.partitionBy("item_id").orderBy("at")
-    # Of any two neighbouring runs the rarer one is a seed.
+    # Of any two neighbouring runs the rarer one is a seed; a short item may keep a single run.
     before, after = F.lag("uses").over(along), F.lead("uses").over(along)
     next_to = (F.lag("at").over(along) == F.col("at") - 1, F.lead("at").over(along) == F.col("at") + 1)
     rare = (F.coalesce(~next_to[0] | (F.col("uses") < before), F.lit(True))
             | F.coalesce(~next_to[1] | (F.col("uses") <= after), F.lit(True)))
-    seeds = seen.withColumn("rare", rare).where("rare").select("gram", "item_id", "at")
+    seeds = seen.withColumn("rare", F.col("short") | rare).where("rare").select("gram", "item_id", "at")
     pairs = (hits.join(seeds, "gram").groupBy("passage", "item_id")
              .agg(F.min(F.col("place") - F.col("at")).alias("low"), F.max(F.col("place") - F.col("at")).alias("high")))
     ready = (pairs.join(passages.select("passage", F.col("id"), "first_word", F.col("words").alias("passage_words")), "passage")

@@ -229,6 +229,26 @@ def test_contamination_finds_exact_and_edited_items(spark):
     assert decontaminate.find_contamination(docs.limit(0), benchmark).count() == 0
 
 
+def test_every_copy_of_a_short_item_is_found(spark):
+    rng = np.random.default_rng(4)
+    word = lambda: f"w{rng.integers(40)}"
+    items = [[word() for _ in range(1 + k % 9)] for k in range(27)]
+    texts = ["", None]
+    for k in range(120):
+        copy = list(items[k % len(items)])
+        if k % 3:
+            copy.insert(int(rng.integers(len(copy) + 1)), "added")
+        if k % 5 == 0:
+            copy.pop()
+        texts.append(" ".join([f"x{k}", word(), *copy, word(), f"y{k}"]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_contamination(docs, bench).collect()}
+    plain = {(d, k) for d, text in enumerate(texts) if text for k, i in enumerate(items)
+             if decontaminate.alignment_scores([[w.encode() for w in i]], [text.encode().split()])[0] >= 0.8}
+    assert found == plain
+
+
 def test_pipeline_stages_tell_rows_without_own_ids_apart(spark, tmp_path):
     """Missing and shared ids neither hide copies and leaks nor cost clean texts."""
     item, copy = prose(31, 40), prose(32, 200)
