@@ -205,8 +205,8 @@ def optimizer_rmse_job(spark: SparkSession, tables: str) -> DataFrame:
     return optimizer_rmse(hist, _splits(data)[1])
 
 
-def regression_optimizer_study_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Quarantine bad lines, write every history and the result table."""
+def write_study(spark: SparkSession, tables: str) -> str:
+    """Quarantine bad lines, write every history and the result table; return their folder."""
     base = run_dir(spark, "regression_optimizer_study")
     num.write_numeric_table(read_table(spark, tables, "regression_lines"), f"{base}/samples")
     scaled = rg.train_test_split(rg.minmax_scale(num.read_numeric_table(spark, f"{base}/samples")))
@@ -214,7 +214,32 @@ def regression_optimizer_study_job(spark: SparkSession, tables: str) -> DataFram
     data = spark.read.parquet(f"{base}/scaled")
     hist, _ = all_histories(data, base)
     optimizer_rmse(hist, _splits(data)[1]).write.mode("overwrite").parquet(f"{base}/result")
-    return spark.read.parquet(f"{base}/result")
+    return base
+
+
+def regression_optimizer_study_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Best epoch and holdout RMSE of every optimizer, from a written study."""
+    return spark.read.parquet(f"{write_study(spark, tables)}/result")
+
+
+def estimate_missing_y(rows: DataFrame, samples: DataFrame, line: DataFrame) -> DataFrame:
+    """``row_id, x, y_estimate`` for ``rows`` of ``row_id, x``.
+
+    ``line`` is one row with ``a`` and ``b``, fitted on the unit scale of ``samples``;
+    estimates are in the units of the samples.  An x beyond them is extrapolated.
+    """
+    units = samples.agg(F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
+    x = F.when(F.col("x1") > F.col("x0"), (F.col("x") - F.col("x0")) / (F.col("x1") - F.col("x0"))).otherwise(0.0)
+    return (rows.crossJoin(F.broadcast(units.crossJoin(line)))  # one-row side
+            .select("row_id", "x", (F.col("y0") + (F.col("a") * x + F.col("b")) * (F.col("y1") - F.col("y0"))).alias("y_estimate")))
+
+
+def missing_y_estimates_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The best trained line's y for sample lines that give x but no y."""
+    base = write_study(spark, tables)
+    line = spark.read.parquet(f"{base}/result").orderBy("rmse", "optimizer").limit(1).select("a", "b")
+    return estimate_missing_y(num.rows_without_y(read_table(spark, tables, "regression_lines")),
+                              num.read_numeric_table(spark, f"{base}/samples"), line)
 
 
 # DuckDB statements for the exact regression results.

@@ -15,6 +15,12 @@ def _number(field: Column) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
+def _fields(line: Column) -> tuple[Column, Column]:
+    """A line without blanks and tabs at its ends, and its fields."""
+    trimmed = F.regexp_replace(line, r"^[ \t]+|[ \t]+$", "")
+    return trimmed, F.split(trimmed, r"[ \t]+", -1)
+
+
 def parse_numeric_lines(lines: DataFrame, x_pos: int = 1, y_pos: int = 2,
                         line_no: str = "line_no", line: str = "line") -> DataFrame:
     """Add ``x``, ``y`` (fields at zero-based positions) and a ``reason``
@@ -24,8 +30,7 @@ def parse_numeric_lines(lines: DataFrame, x_pos: int = 1, y_pos: int = 2,
     ones.  A line needs at least ``max(x_pos, y_pos) + 1`` fields, and both
     picked fields must be finite decimal numbers.
     """
-    trimmed = F.regexp_replace(F.col(line), r"^[ \t]+|[ \t]+$", "")
-    fields = F.split(trimmed, r"[ \t]+", -1)
+    trimmed, fields = _fields(F.col(line))
     need = max(x_pos, y_pos) + 1
     x = _number(F.try_element_at(fields, F.lit(x_pos + 1)))
     y = _number(F.try_element_at(fields, F.lit(y_pos + 1)))
@@ -49,6 +54,13 @@ def numeric_rejects(lines: DataFrame, x_pos: int = 1, y_pos: int = 2) -> DataFra
             .select("line_no", "line", "reason"))
 
 
+def rows_without_y(lines: DataFrame, x_pos: int = 1, y_pos: int = 2) -> DataFrame:
+    """``row_id, x`` for every line that gives x, but no number as y."""
+    _, fields = _fields(F.col("line"))
+    x, y = (_number(F.try_element_at(fields, F.lit(at + 1))) for at in (x_pos, y_pos))
+    return lines.select(F.col("line_no").alias("row_id"), x.alias("x"), y.alias("y")).filter("x is not null and y is null").drop("y")
+
+
 def write_numeric_table(lines: DataFrame, path: str, x_pos: int = 1, y_pos: int = 2) -> None:
     """Parse once; write samples and quarantined lines as one table with a
     ``status`` column."""
