@@ -290,16 +290,18 @@ def count_min_buckets(item: Column, width: int = CM_WIDTH, depth: int = CM_DEPTH
 
 
 def count_min_build(df: DataFrame, item: str = "item", width: int = CM_WIDTH, depth: int = CM_DEPTH,
-                    seed: int = CM_SEED, by: Sequence[str] = ("stream_id",)) -> DataFrame:
+                    seed: int = CM_SEED, by: Sequence[str] = ("stream_id",), count: str | None = None) -> DataFrame:
     """Count-Min cells ``by..., hash_row, bucket, n`` (non-zero cells only).
 
-    Each occurrence adds one to one bucket per hash row; the aggregate is
+    Each occurrence adds one to one bucket per hash row, or ``count`` if that column
+    already counts occurrences; the aggregate is
     combined map-side, so the shuffle carries at most ``depth * width`` rows
     per group per task.
     """
     return (df.filter(F.col(item).isNotNull())
-            .select(*by, F.posexplode(count_min_buckets(F.col(item), width, depth, seed)).alias("hash_row", "bucket"))
-            .groupBy(*by, "hash_row", "bucket").agg(F.count(F.lit(1)).alias("n"))
+            .select(*by, (F.col(count) if count else F.lit(1)).cast("bigint").alias("n"),
+                    F.posexplode(count_min_buckets(F.col(item), width, depth, seed)).alias("hash_row", "bucket"))
+            .groupBy(*by, "hash_row", "bucket").agg(F.sum("n").alias("n"))
             .select(*by, F.col("hash_row").cast("int").alias("hash_row"), "bucket", "n"))
 
 
@@ -311,13 +313,17 @@ def count_min_merge(cells: DataFrame, by: Sequence[str] = ("stream_id",)) -> Dat
 def count_min_estimate(cells: DataFrame, probes: DataFrame, item: str = "item", width: int = CM_WIDTH,
                        depth: int = CM_DEPTH, seed: int = CM_SEED,
                        by: Sequence[str] = ("stream_id",)) -> DataFrame:
-    """Point estimate of every distinct probe: ``by..., item, estimate``.
+    """``probes`` plus ``estimate``, the point estimate of each row's item.
 
-    The minimum over hash rows of the probe's cell, 0 for a missing cell.
-    Never below the true count.
+    The minimum over hash rows of the item's cell, 0 for a missing cell.  Never below
+    the true count.  A group's merged cells become one array per hash row, read by
+    position, so each probe is joined once, to ``depth * width`` numbers.
     """
-    exploded = (probes.select(*by, item).distinct()
-                .select(*by, item, F.posexplode(count_min_buckets(F.col(item), width, depth, seed))
-                        .alias("hash_row", "bucket")))
-    return (exploded.join(cells, [*by, "hash_row", "bucket"], "left")
-            .groupBy(*by, item).agg(F.min(F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("estimate")))
+    rows = (cells.groupBy(*by, "hash_row").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "n"))).alias("held"))
+            .select(*by, "hash_row", F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
+                                                 lambda b: F.coalesce(F.try_element_at("held", b), F.lit(0))).alias("counts")))
+    sketch = rows.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("hash_row", "counts"))).alias("_sketch"))
+    hashed = probes.withColumn("_buckets", count_min_buckets(F.col(item), width, depth, seed))
+    joined = hashed.join(sketch, list(by), "left") if by else hashed.crossJoin(F.broadcast(sketch))  # one-row side
+    held = [F.coalesce(F.get(F.try_element_at("_sketch", F.lit(r)), F.col("_buckets")[r]), F.lit(0)) for r in range(depth)]
+    return joined.select(*probes.columns, F.array_min(F.array(*held)).cast("bigint").alias("estimate"))

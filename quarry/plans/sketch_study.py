@@ -33,11 +33,14 @@ def freq_items(spark: SparkSession, tables: str, written: bool = False) -> DataF
     the deduplication shuffle.
     """
     items = fq.stream_items(read_table(spark, tables, "freq_stream"))
-    if not written:
-        return items
-    path = run_dir(spark, "stream_items")
-    items.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return saved(items, "stream_items") if written else items
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # --- exact frequencies -----------------------------------------------------------
@@ -80,16 +83,14 @@ def count_min_build_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def count_min_with_truth(items: DataFrame, by: Sequence[str], item: str = "item") -> DataFrame:
-    """``by..., item, n, estimate`` for every distinct item."""
-    counts = fq.item_counts(items, by, item)
-    cells = sk.count_min_build(items, item, by=by)
-    est = sk.count_min_estimate(cells, counts, item, by=by)
-    return counts.join(est, [*by, item]).select(*by, item, "n", "estimate")
+    """``by..., item, n, estimate`` for every distinct item; the sketch is built from the counts."""
+    counts = counted_once(items, by, item)
+    return sk.count_min_estimate(sk.count_min_build(counts, item, by=by, count="n"), counts, item, by=by)
 
 
 def count_min_estimate_job(spark: SparkSession, tables: str) -> DataFrame:
     """Count-Min estimate and true count of every distinct item."""
-    return count_min_with_truth(freq_items(spark, tables, written=True), ["stream_id"])
+    return count_min_with_truth(freq_items(spark, tables), ["stream_id"])
 
 
 def _parity(seq: str = "seq"):
@@ -120,71 +121,76 @@ def count_min_merge_job(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- errors and the study ----------------------------------------------------------
 
-def sketch_errors(items: DataFrame, by: Sequence[str] = ("stream_id",), item: str = "item",
-                  order: Sequence[str] | str = "seq", k: int = K,
-                  algorithms: Sequence[str] = ALGORITHMS) -> DataFrame:
-    """``by..., algorithm, item, n_item, estimate, error`` for every distinct
-    item and each of ``algorithms``: ``error = true count - estimate``; an
-    item a counter summary does not keep has estimate 0."""
-    by = list(by)
-    unknown = set(algorithms) - set(ALGORITHMS)
-    if unknown:
-        raise ValueError(f"unknown algorithms {sorted(unknown)}; choose from {', '.join(ALGORITHMS)}")
-    counts = fq.item_counts(items, by, item)
-    estimates = {
-        "misra_gries": lambda: sk.misra_gries(items, item, order, k, by),
-        "space_saving": lambda: sk.space_saving(items, item, order, k, by),
-        "count_min": lambda: sk.count_min_estimate(sk.count_min_build(items, item, by=by), counts, item, by=by),
-    }
-    parts = []
-    for name, est in ((a, estimates[a]()) for a in algorithms):
-        joined = counts.join(est, [*by, item], "left")
-        e = F.coalesce(F.col("estimate"), F.lit(0)).cast("bigint")
-        parts.append(joined.select(*by, F.lit(name).alias("algorithm"), item, F.col("n").alias("n_item"),
-                                   e.alias("estimate"), (F.col("n") - e).alias("error")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def decile_items(counts: DataFrame, by: Sequence[str], item: str = "item", rank_by: str = "item") -> DataFrame:
-    """The ``ceil(d / 10)`` items of each group with the smallest values
-    (``rank_by='item'``) or the highest counts, ties by the smaller item
-    (``rank_by='frequency'``): ``by..., item, n_items``.
+    """The rows of ``counts`` for the ``ceil(d / 10)`` of each group's ``d`` items with the
+    smallest values (``rank_by='item'``) or the highest counts, ties by the smaller item
+    (``rank_by='frequency'``), with that number as ``n_items``.
 
     Items are numbered within their group by :func:`rank_within_groups`, which
     spreads a group with many distinct items over many tasks."""
-    by = list(by)
     order = [F.asc(item)] if rank_by == "item" else [F.desc("n"), F.asc(item)]
-    totals = fq.group_totals(counts, by)
-    ranked = rank_within_groups(counts, by, order, "_r")
-    joined = ranked.join(totals, by) if by else ranked.crossJoin(totals)
-    n_items = F.ceil(F.col("n_distinct") / F.lit(10)).cast("bigint")
-    return joined.filter(F.col("_r") <= n_items).select(*by, item, n_items.alias("n_items"))
+    sizes = counts.groupBy(*by).agg(F.ceil(F.count("*") / F.lit(10)).cast("bigint").alias("n_items"))
+    ranked = rank_within_groups(counts, by, order, "_place")
+    joined = ranked.join(sizes, list(by)) if by else ranked.crossJoin(F.broadcast(sizes))  # one-row side
+    return joined.filter("_place <= n_items").select(*counts.columns, "n_items")
+
 
+def counted_once(items: DataFrame, by: Sequence[str] = ("stream_id",), item: str = "item") -> DataFrame:
+    """``by..., item, n`` as a written table: everything that needs counts reads it."""
+    return saved(fq.item_counts(items.filter(F.col(item).isNotNull()), by, item), "item_counts")
 
-def sketch_decile_error(errors: DataFrame, counts: DataFrame, by: Sequence[str] = ("stream_id",),
-                        item: str = "item", rank_by: str = "item") -> DataFrame:
-    """``by..., algorithm, n_items, mae``: mean absolute error over each
-    group's decile items."""
+
+def with_estimates(chosen: DataFrame, counts: DataFrame, items: DataFrame, by: Sequence[str] = ("stream_id",),
+                   item: str = "item", order: Sequence[str] | str = "seq", k: int = K,
+                   algorithms: Sequence[str] = ALGORITHMS) -> DataFrame:
+    """``chosen`` rows of ``counts`` with one row per algorithm: plus ``algorithm,
+    estimate, error``, where ``error = true count - estimate``.
+
+    Summaries are built over all ``items``; an item that a counter summary does not keep
+    has estimate 0."""
     by = list(by)
-    chosen = decile_items(counts, by, item, rank_by)
-    return (errors.join(chosen, [*by, item])
-            .groupBy(*by, "algorithm")
-            .agg(F.first("n_items").alias("n_items"), F.avg(F.abs(F.col("error"))).alias("mae")))
+    unknown = set(algorithms) - set(ALGORITHMS)
+    if unknown:
+        raise ValueError(f"unknown algorithms {sorted(unknown)}; choose from {', '.join(ALGORITHMS)}")
+    out = chosen
+    for name in algorithms:
+        if name == "count_min":
+            out = sk.count_min_estimate(sk.count_min_build(counts, item, by=by, count="n"), out, item, by=by)
+        else:
+            summary = sk.misra_gries if name == "misra_gries" else sk.space_saving
+            out = out.join(summary(items, item, order, k, by), [*by, item], "left")
+        out = out.withColumnRenamed("estimate", f"_{name}")
+    found = F.array(*(F.struct(F.lit(a).alias("algorithm"), F.coalesce(f"_{a}", F.lit(0)).cast("bigint").alias("estimate"))
+                      for a in algorithms))
+    return out.select(*chosen.columns, F.inline(found)).withColumn("error", F.col("n") - F.col("estimate"))
+
+
+def sketch_errors(items: DataFrame, by: Sequence[str] = ("stream_id",), item: str = "item",
+                  order: Sequence[str] | str = "seq", k: int = K,
+                  algorithms: Sequence[str] = ALGORITHMS) -> DataFrame:
+    """``by..., algorithm, item, n_item, estimate, error`` for every distinct
+    item and each of ``algorithms``: ``error = true count - estimate``."""
+    counts = counted_once(items, by, item)
+    return with_estimates(counts, counts, items, by, item, order, k, algorithms).select(
+        *by, "algorithm", item, F.col("n").alias("n_item"), "estimate", "error")
+
+
+def sketch_decile_error(counts: DataFrame, items: DataFrame, by: Sequence[str] = ("stream_id",), item: str = "item",
+                        order: Sequence[str] | str = "seq", algorithms: Sequence[str] = ALGORITHMS,
+                        rank_by: str = "item") -> DataFrame:
+    """``by..., algorithm, n_items, mae``: mean absolute error over each group's decile
+    items, the only items whose errors are computed.  ``counts`` counts ``items``."""
+    errors = with_estimates(decile_items(counts, by, item, rank_by), counts, items, by, item, order, algorithms=algorithms)
+    return errors.groupBy(*by, "algorithm").agg(F.first("n_items").alias("n_items"), F.avg(F.abs("error")).alias("mae"))
 
 
 def error_vs_entropy(items: DataFrame, by: Sequence[str] = ("stream_id",), item: str = "item",
                      order: Sequence[str] | str = "seq", algorithms: Sequence[str] = ALGORITHMS) -> DataFrame:
     """``by..., algorithm, entropy_bits, mae`` for every group and algorithm:
     the data behind error-versus-entropy plots."""
-    by = list(by)
-    counts = fq.item_counts(items, by, item)
-    errors = sketch_errors(items, by, item, order, algorithms=algorithms)
-    mae = sketch_decile_error(errors, counts, by, item)
-    ent = fq.entropy_from_counts(counts, by)
-    return mae.join(ent, by).select(*by, "algorithm", "entropy_bits", "mae")
+    counts = counted_once(items, by, item)
+    mae = sketch_decile_error(counts, items, by, item, order, algorithms)
+    return mae.join(fq.entropy_from_counts(counts, by), list(by)).select(*by, "algorithm", "entropy_bits", "mae")
 
 
 def sketch_errors_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -195,13 +201,13 @@ def sketch_errors_job(spark: SparkSession, tables: str) -> DataFrame:
 def sketch_decile_error_job(spark: SparkSession, tables: str) -> DataFrame:
     """Mean absolute error over the smallest-valued tenth of items."""
     items = freq_items(spark, tables, written=True)
-    return sketch_decile_error(sketch_errors(items), fq.item_counts(items, ["stream_id"]))
+    return sketch_decile_error(counted_once(items), items)
 
 
 def sketch_frequency_decile_error_job(spark: SparkSession, tables: str) -> DataFrame:
     """Mean absolute error over the most frequent tenth of items."""
     items = freq_items(spark, tables, written=True)
-    return sketch_decile_error(sketch_errors(items), fq.item_counts(items, ["stream_id"]), rank_by="frequency")
+    return sketch_decile_error(counted_once(items), items, rank_by="frequency")
 
 
 def sketch_error_vs_entropy_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -212,12 +218,10 @@ def sketch_error_vs_entropy_job(spark: SparkSession, tables: str) -> DataFrame:
 def sketch_accuracy_study(items: DataFrame, spec: DataFrame) -> DataFrame:
     """One row per stream: its spec, length, distinct items, entropy and the
     decile error of the three summaries."""
-    counts = fq.item_counts(items, ["stream_id"])
-    errors = sketch_errors(items)
-    mae = (sketch_decile_error(errors, counts)
+    counts = counted_once(items)
+    mae = (sketch_decile_error(counts, items)
            .groupBy("stream_id").pivot("algorithm", list(ALGORITHMS)).agg(F.first("mae")))
-    ent = fq.entropy_from_counts(counts, ["stream_id"])
-    return (ent.join(mae, "stream_id")
+    return (fq.entropy_from_counts(counts, ["stream_id"]).join(mae, "stream_id")
             .join(spec.select("stream_id", "family", "shape", "scale"), "stream_id", "left")
             .select("stream_id", "family", "shape", "scale", "n", "n_distinct", "entropy_bits",
                     F.col("misra_gries").alias("mg_mae"), F.col("space_saving").alias("ss_mae"),
@@ -227,10 +231,7 @@ def sketch_accuracy_study(items: DataFrame, spec: DataFrame) -> DataFrame:
 def sketch_accuracy_study_job(spark: SparkSession, tables: str) -> DataFrame:
     """Write the study table and return it."""
     items = freq_items(spark, tables, written=True)
-    spec = read_table(spark, tables, "stream_spec")
-    out = run_dir(spark, "sketch_accuracy_study")
-    sketch_accuracy_study(items, spec).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return saved(sketch_accuracy_study(items, read_table(spark, tables, "stream_spec")), "sketch_accuracy_study")
 
 
 def event_items(events: DataFrame) -> DataFrame:
@@ -243,9 +244,8 @@ def event_items(events: DataFrame) -> DataFrame:
 
 def event_sketch_error_vs_entropy_job(spark: SparkSession, tables: str) -> DataFrame:
     """The error-versus-entropy study on events, one stream per event type."""
-    path = run_dir(spark, "event_items")
-    event_items(read_table(spark, tables, "events")).write.mode("overwrite").parquet(path)
-    return error_vs_entropy(spark.read.parquet(path), ["event_type"], "item", ["event_id"])
+    items = saved(event_items(read_table(spark, tables, "events")), "event_items")
+    return error_vs_entropy(items, ["event_type"], "item", ["event_id"])
 
 
 # --- text and log items ---------------------------------------------------------------
@@ -272,7 +272,5 @@ def repo_mention_heavy_hitters_job(spark: SparkSession, tables: str) -> DataFram
 
 def repo_mention_count_min_job(spark: SparkSession, tables: str) -> DataFrame:
     """Count-Min estimate (10 x 100) of every repository's mention count."""
-    path = run_dir(spark, "repo_mentions")
-    repo_mentions(parsed_logs(spark, tables)).select("repo").write.mode("overwrite").parquet(path)
-    return count_min_with_truth(spark.read.parquet(path), [], "repo")
+    return count_min_with_truth(repo_mentions(parsed_logs(spark, tables)).select("repo"), [], "repo")
 

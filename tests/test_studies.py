@@ -102,3 +102,25 @@ def test_error_study_on_chosen_algorithms(spark, sf0001):
     assert {r.algorithm for r in rows} == {"count_min"}
     with pytest.raises(ValueError):
         sketch_study.sketch_errors(items, algorithms=["lossy_counting"])
+
+
+@pytest.mark.parametrize("rank_by", ["item", "frequency"])
+def test_decile_errors_equal_a_plain_count(spark, rank_by):
+    """The written errors, averaged in plain Python over the tenth chosen there."""
+    values = {1: [v * v % 97 - 5 for v in range(3000)], 2: [v % 7 for v in range(50)], 3: [4]}
+    items = spark.createDataFrame([(s, i, v) for s, vs in values.items() for i, v in enumerate(vs)],
+                                  "stream_id int, seq long, item long")
+    algorithms = ("misra_gries", "space_saving", "count_min")
+    errors = {(r.stream_id, r.algorithm, r.item): r for r in sketch_study.sketch_errors(items, k=100).collect()}
+    counts = {s: collections.Counter(vs) for s, vs in values.items()}
+    assert {k: r.n_item for k, r in errors.items()} == {(s, a, v): n for s, c in counts.items() for v, n in c.items() for a in algorithms}
+    assert all(r.error == r.n_item - r.estimate for r in errors.values())
+    got = {(r.stream_id, r.algorithm): (r.n_items, r.mae) for r in
+           sketch_study.sketch_decile_error(sketch_study.counted_once(items), items, rank_by=rank_by).collect()}
+    want = {}
+    for s, c in counts.items():
+        ranked = sorted(c, key=(lambda v: v) if rank_by == "item" else (lambda v: (-c[v], v)))
+        chosen = ranked[:math.ceil(len(c) / 10)]
+        for a in algorithms:
+            want[s, a] = (len(chosen), pytest.approx(sum(abs(errors[s, a, v].error) for v in chosen) / len(chosen)))
+    assert got == want
