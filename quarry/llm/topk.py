@@ -7,7 +7,7 @@ blocks' selections are merged.  Every candidate is scored for every query."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.llm.common import map_arrow
+from quarry.llm.common import written
+from quarry.session import ship_package
 
 
 class Postings:
@@ -55,23 +56,13 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return chosen[np.lexsort((ids[chosen], -scores[chosen]))]
 
 
-def best_of_each(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k highest scores and their ids, each id once with its best score."""
-    order = np.lexsort((-scores, ids))
-    scores, ids = scores[order], ids[order]
-    first = np.r_[True, ids[1:] != ids[:-1]][:len(ids)]
-    scores, ids = scores[first], ids[first]
-    chosen = best(scores, ids, k)
-    return scores[chosen], ids[chosen]
-
-
 def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Row number and value of every element of a list column."""
     sizes = column.value_lengths().to_numpy(zero_copy_only=False)
     return np.repeat(np.arange(len(sizes)), sizes), column.flatten().to_numpy()
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int, block: int = 8_192, batch: int = 4_000) -> DataFrame:
+def top_k(queries: DataFrame, candidates: DataFrame, k: int, block: int = 8_192, batch: int = 8_192) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best candidates of each query.
 
     Both tables hold ``vec_id`` (long) and the vector as ``terms`` and ``weights``,
@@ -82,52 +73,53 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block: int = 8_192,
     an id count as one: each id is listed once, and if its rows, on either side,
     hold different vectors, with the best score among them.
 
-    Queries travel in batches of ``batch`` to every partition of the candidates;
-    partial results are the ``k`` best of each partition.  Only one batch of
-    queries is in memory at a time, so both tables may grow.
+    Queries are dealt into blocks of about ``batch`` rows and candidates into blocks of
+    at most about ``block``.  One task scores one pair of blocks and keeps the ``k`` best
+    of each query, so both tables may grow and the plan stays the same.
     """
-    columns = ["vec_id", "terms", "weights"]
-    held = [F.col(c).isNotNull() for c in columns]
-    asked = queries.select(columns).where(held[0] & held[1] & held[2]).distinct().toLocalIterator()
-    found = None
-    while rows := [row for _, row in zip(range(batch), asked)]:
-        part = _search(rows, candidates.select(columns).where(held[0] & held[1] & held[2]), k, block)
-        found = part if found is None else found.union(part)
-    if found is None:
-        found = _search([], candidates.select(columns).limit(0), k, block)
+    ship_package(candidates.sparkSession)
+    asked, held = _vectors(queries, "top-k-queries"), _vectors(candidates, "top-k-candidates")
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    across, down = ceil(asked.count() / batch) or 1, max(ceil(held.count() / block), 3 * cores)
+
+    def paired(vectors: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        """Every row with its block, once for each block of the other table."""
+        dealt = vectors.withColumns({own: F.pmod(F.xxhash64("vec_id", "weights"), F.lit(blocks)).cast("int"),
+                                     other: F.explode(F.sequence(F.lit(0), F.lit(others - 1)))})
+        return dealt.repartition(min(across * down, 20_000), "across", "down").groupBy("across", "down")
+
+    found = paired(asked, "across", across, "down", down).cogroup(paired(held, "down", down, "across", across)).applyInArrow(
+        lambda some, others: _best_of_block(some, others, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _search(rows: list, candidates: DataFrame, k: int, block: int) -> DataFrame:
-    """The ``k`` best candidates of every partition for each query of ``rows``."""
-    asked = candidates.sparkSession.sparkContext.broadcast(
-        [(r.vec_id, np.array(r.terms, np.int64), np.array(r.weights, np.int64)) for r in rows])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top = [(np.empty(0, np.int64), np.empty(0, np.int64)) for _ in asked.value]
-        for whole in batches:
-            for at in range(0, len(whole), block):
-                part = whole.slice(at, block)
-                part = part.take(pa.array(np.argsort(part.column(0).to_numpy(), kind="stable")))
-                ids, starts = np.unique(part.column(0).to_numpy(), return_index=True)
-                rows, terms = _lists(part.column(1))
-                postings = Postings(terms, rows, _lists(part.column(2))[1], len(part))
-                for number, (query, terms, weights) in enumerate(asked.value):
-                    scores = postings.scores(terms, weights)
-                    if len(ids) < len(part):
-                        scores = np.maximum.reduceat(scores, starts)
-                    own = np.searchsorted(ids, query)
-                    if own < len(ids) and ids[own] == query:
-                        scores[own] = np.iinfo(np.int64).min
-                    chosen = best(scores, ids, k)
-                    chosen = chosen[ids[chosen] != query]
-                    top[number] = best_of_each(np.concatenate([top[number][0], scores[chosen]]),
-                                               np.concatenate([top[number][1], ids[chosen]]), k)
-        for (query, _, _), (scores, ids) in zip(asked.value, top):
-            if len(ids):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), query)), pa.array(ids), pa.array(scores)],
-                                                 ["query_id", "vec_id", "score"])
-
-    return map_arrow(candidates, run, "query_id long, vec_id long, score long")
+def _vectors(table: DataFrame, name: str) -> DataFrame:
+    """The different whole rows of a table of vectors, written once."""
+    columns = ["vec_id", "terms", "weights"]
+    return written(table.select(columns).where(" and ".join(f"{c} is not null" for c in columns)).distinct(), name)
+
+
+def _best_of_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best of a block of candidates for each row of a block of queries."""
+    candidates = candidates.sort_by("vec_id").combine_chunks()
+    ids, starts = np.unique(candidates["vec_id"].to_numpy(), return_index=True)
+    found = [(np.empty(0, np.int64),) * 3]
+    if len(ids):
+        terms, weights = (candidates[c].combine_chunks() for c in ("terms", "weights"))
+        postings = Postings(_lists(terms)[1], _lists(terms)[0], _lists(weights)[1], len(candidates))
+        for batch in queries.to_batches():
+            parts = [np.split(values, np.cumsum(np.bincount(rows, minlength=len(batch)))[:-1])
+                     for rows, values in (_lists(batch[c]) for c in ("terms", "weights"))]
+            for query, terms, weights in zip(batch["vec_id"].to_numpy(), *parts):
+                scores = postings.scores(terms, weights)
+                if len(ids) < len(candidates):
+                    scores = np.maximum.reduceat(scores, starts)
+                own = np.searchsorted(ids, query)
+                if own < len(ids) and ids[own] == query:
+                    scores[own] = np.iinfo(np.int64).min
+                chosen = best(scores, ids, k)
+                chosen = chosen[ids[chosen] != query]
+                found.append((np.full(len(chosen), query), ids[chosen], scores[chosen]))
+    return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
