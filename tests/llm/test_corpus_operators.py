@@ -108,6 +108,18 @@ def test_license_places(spark):
     assert licenses.find_templates(docs.limit(0)).count() == 0
 
 
+def test_license_words_are_compared(spark):
+    statement, grant = licenses.STATEMENTS[0], next(t for t in licenses.NOTICES if t.name == "mit grant")
+    assert licenses.holds([b"under", b"the", b"mit", b"license"], statement)
+    assert not licenses.holds([b"under", b"the", b"bsd", b"license"], statement)
+    words = licenses.words_of(grant.text)
+    assert licenses.holds(words[:9] + [b"new"] + words[9:], grant) and not licenses.holds(words[::-1], grant)
+    # Halves of a statement in two texts with one id are no statement; texts without an id stay apart.
+    rows = [(1, "under the mit"), (1, "x the mit license"), (None, "cc by nc"), (None, "cc by nc"), (None, "b cc by nc"), (None, None)]
+    found = licenses.find_templates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, [m.first_word for m in r.matches]) for r in found) == [(0, 0, []), (0, 3, [0]), (0, 4, [1]), (1, 4, [])]
+
+
 def test_chats_round_trip(spark):
     rng = random.Random(1)
     pieces = ["<", "|", "\\", "<|", "<\\", "im_start|>", chat.START, chat.END, "\n", "a", "é", ""]
