@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import chat, decontaminate, lexical, licenses, packing, pii, quality, repair, repeats, sharding, simhash, topk, warc
-from quarry.llm.common import map_arrow
+from quarry.llm.common import map_arrow, written
 from quarry.session import read_table
 
 
@@ -85,7 +85,8 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(crc, pa.int64())], [*batch.schema.names[:-1], "ids_crc32"])
 
     digests = map_arrow(pieces, digest, "doc_id long, piece int, start long, length long, ids_crc32 long")
-    return packing.pack(digests, capacity=2048)
+    # Written first: chained, each task would keep two Python workers busy.
+    return packing.pack(written(digests, "piece-digests"), capacity=2048)
 
 
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
