@@ -18,12 +18,13 @@ def fixed_words(logs: DataFrame, one_in: int = 100) -> DataFrame:
     ``one_in`` of the stage's rows have there.
 
     Positions that fewer rows reach are left out, so ``fixed`` has at most ``one_in``
-    times as many positions as the stage's messages have words on average.
+    times as many positions as the stage's messages have words on average.  A log has
+    few stages, so what is known of each goes to all tasks: no task gets a whole stage.
     """
     rows = logs.groupBy("stage").agg(F.count("*").alias("rows"))
     words = (logs.select("stage", F.posexplode(F.split("message", " ", -1)).alias("place", "word"))
              .groupBy("stage", "place", "word").agg(F.count("*").alias("n"))
-             .join(rows, "stage"))
+             .join(F.broadcast(rows), "stage"))
     return (words.groupBy("stage", "place")
             .agg(F.sum("n").alias("reached"), F.first("rows").alias("rows"),
                  F.collect_list(F.when(F.col("n") * one_in >= F.col("rows"), F.col("word"))).alias("words"))
@@ -36,7 +37,7 @@ def message_patterns(logs: DataFrame, one_in: int = 100) -> DataFrame:
     """``stage, pattern, n, first_ts, last_ts``: messages with every variable word
     replaced by ``*``.  A word is fixed where enough of its stage's rows have it."""
     common = lambda word, place: F.when(F.array_contains(F.get("fixed", place), word), word).otherwise("*")
-    return (logs.join(fixed_words(logs, one_in), "stage")
+    return (logs.join(F.broadcast(fixed_words(logs, one_in)), "stage")
             .select("stage", "ts", F.array_join(F.transform(F.split("message", " ", -1), common), " ").alias("pattern"))
             .groupBy("stage", "pattern")
             .agg(F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))

@@ -113,3 +113,16 @@ def test_empty_log_gives_zero_counts(spark):
     rows = crawler.report_from_counts(crawler.activity_counts(src.log_ingest(empty))).collect()
     assert sorted(tuple(r) for r in rows) == [("api_client_repos", 1, None, 0), ("parsed_rows", 1, None, 0),
                                               ("warn_rows", 1, None, 0)]
+
+
+def test_message_patterns_give_no_task_a_whole_stage(spark):
+    from quarry.plans.messages import message_patterns
+    logs = spark.range(200).selectExpr("'api_client' AS stage", "concat('User ', id, ' exists') AS message", "timestamp_ntz'2017-03-01' AS ts")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = message_patterns(logs)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert [(r.pattern, r.n) for r in found.collect()] == [("User * exists", 200)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
