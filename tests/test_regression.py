@@ -188,3 +188,11 @@ def test_update_curve_matches_epoch_curve(spark):
         for r in epoch_curve.collect():
             assert per_epoch[r.epoch] == pytest.approx(r.train_loss)
         assert updates.filter("epoch = 1").count() == epoch_curve.filter("epoch = 1").first().n_updates
+
+
+def test_a_task_sorts_few_epochs_of_one_shard(spark):
+    rows = rg.in_shards(spark.range(300).selectExpr("id AS row_id", "id / 300 AS x", "id / 300 AS y"), 3)
+    ordered = rg._in_order(rows, 1, 50, 3, 17).withColumn("part", F.spark_partition_id())
+    parts = ordered.groupBy("part").agg(F.countDistinct("epoch").alias("epochs"), F.countDistinct("shard").alias("shards")).collect()
+    assert max(p.epochs for p in parts) <= rg.TASK_EPOCHS and {p.shards for p in parts} == {1}
+    assert ordered.select("epoch", "row_id").distinct().count() == ordered.count() == 50 * 300
