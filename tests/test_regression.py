@@ -4,6 +4,7 @@ against direct sums, and convergence of the sharded trainers."""
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -196,3 +197,24 @@ def test_a_task_sorts_few_epochs_of_one_shard(spark):
     parts = ordered.groupBy("part").agg(F.countDistinct("epoch").alias("epochs"), F.countDistinct("shard").alias("shards")).collect()
     assert max(p.epochs for p in parts) <= rg.TASK_EPOCHS and {p.shards for p in parts} == {1}
     assert ordered.select("epoch", "row_id").distinct().count() == ordered.count() == 50 * 300
+
+
+def test_runs_of_updates_side_by_side_give_the_composed_updates():
+    rng = np.random.default_rng(8)
+    for rows, batch, gamma in ((1, 1, 0.9), (3, 10, 0.5), (1007, 7, 0.9), (2500, 1, 0.0)):
+        x, y = rng.random(rows), rng.random(rows)
+        for found, right in zip(rg.all_updates(x, y, 0.02, batch, gamma), rg.composed(*rg.update_maps(x, y, 0.02, batch, gamma))):
+            assert np.allclose(found, right, rtol=1e-9, atol=1e-12)
+
+
+def test_an_epoch_is_sorted_by_one_number(spark):
+    rows = rg.in_shards(spark.range(300).selectExpr("id AS row_id", "id / 300 AS x", "id / 300 AS y"), 3)
+    ordered = rg._in_order(rows, 1, 9, 3, 17)
+    plan = ordered._jdf.queryExecution().optimizedPlan().toString()
+    assert [line.count("ASC") for line in plan.splitlines() if "Sort [" in line] == [1]
+    found = [(r.epoch, r.row_id) for part in ordered.rdd.glom().collect() for r in part]
+    by_order = ordered.repartition(1).sortWithinPartitions("shard", "epoch", *rg.update_order(F.col("epoch"), 17)).collect()
+    assert sorted(found) == sorted((r.epoch, r.row_id) for r in by_order)
+    shard = {r.row_id: r.shard for r in by_order}
+    for k in range(3):
+        assert [f for f in found if shard[f[1]] == k] == [(r.epoch, r.row_id) for r in by_order if r.shard == k]
