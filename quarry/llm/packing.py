@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.llm.common import Memo, map_arrow, written
+from quarry.llm.common import map_arrow, written
 
-#: How byte-level vocabularies split text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How byte-level vocabularies split text before merging bytes, if no blanks follow each other.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 
-#: A blank that no word follows.
-LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
+#: Several blanks in a row, of the characters that ``\s`` stands for in :data:`SPLIT`.
+BLANKS = re.compile("([\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,})")
 
 
 def byte_vocabulary(tokenizer_json: str) -> dict[bytes, int]:
@@ -56,36 +56,38 @@ def added_tokens(tokenizer_json: str) -> dict[str, int]:
 class Encoder:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
-    Texts are first split at the ``added`` tokens, which have their own ids.  A
-    token never crosses a blank that a non-blank follows, so the parts are cut
-    there and the ids of repeated cuts are looked up.
+    Texts are first split at the ``added`` tokens, which have their own ids.  Where
+    several blanks precede a word, the last one belongs to the word; they are cut there,
+    so that the pattern needs no look-ahead, which would make it much slower.
     """
 
     def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
-        encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.encode = lambda text: np.array(encoding.encode_ordinary(text), np.uint32).tobytes()
-        self.after_blank = Memo(lambda cut: self.encode(" " + cut))
-        self.added = {token: np.uint32(number).tobytes() for token, number in added.items()}
+        self.encode = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.added = added
         longest_first = sorted(added, key=len, reverse=True)
         self.split = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if added else lambda text: [text]
 
     def __call__(self, text: str) -> bytes:
-        parts = self.split(text)  # every second part is an added token
-        return b"".join(self.added[part] if k % 2 else self.ordinary(part) for k, part in enumerate(parts))
-
-    def ordinary(self, text: str) -> bytes:
-        """The ids of a text without added tokens."""
-        cuts = text.split(" ")
-        first = cuts[0]
-        if LOOSE_BLANK.search(text):  # such a blank stays with what precedes it
-            joined = [first]
-            for cut in cuts[1:]:
-                if not cut or cut[0].isspace():
-                    joined[-1] += " " + cut
-                else:
-                    joined.append(cut)
-            first, cuts = joined[0], joined
-        return self.encode(first) + b"".join(map(self.after_blank.__getitem__, cuts[1:]))
+        ids: list[int] = []
+        for k, part in enumerate(self.split(text)):  # every second part is an added token
+            if k % 2:
+                ids.append(self.added[part])
+            else:
+                for cut in self.cuts(part):
+                    ids += self.encode(cut)
+        return np.array(ids, np.uint32).tobytes()
+
+    @staticmethod
+    def cuts(text: str) -> Iterator[str]:
+        """``text`` cut before the last of several blanks that a word follows."""
+        first, *others = BLANKS.split(text)
+        yield first
+        for blanks, words in zip(others[::2], others[1::2]):
+            if words:
+                yield blanks[:-1]
+                yield blanks[-1] + words
+            else:
+                yield blanks
 
 
 @lru_cache(maxsize=1)

@@ -226,6 +226,12 @@ def test_packed_tokens_are_the_tokenizers_own(spark, odd_docs):
         assert ids.tolist() == own.encode(text, add_special_tokens=False).ids
 
 
+def test_text_is_cut_only_before_the_last_of_several_blanks():
+    cuts = lambda text: list(packing.Encoder.cuts(text))
+    assert cuts("of the\nsame line ") == ["of the\nsame line "]
+    assert cuts("a \n\n b  ") == ["a", " \n\n", " b", "  "]
+
+
 def test_contamination_finds_exact_and_edited_items(spark):
     items = {1: prose(11, 40), 2: prose(12, 30), 3: "too short", 4: None}
     edited = items[1].split()
