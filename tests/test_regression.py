@@ -113,6 +113,15 @@ def test_shards_together_make_the_sequential_descent(spark, batch, gamma, shards
         assert tuple(found) == pytest.approx(right)
 
 
+def test_descents_side_by_side_give_what_each_gives_alone(spark):
+    data = _line_data(spark, 230)
+    descents = [rg.Descent(4.0, -3.0, 0.05, 3, 10), rg.Descent(4.0, -3.0, 0.05, 5, 1, 0.9), rg.Descent(1.0, 0.0, 0.02, 4, 4)]
+    for own, table in zip(descents, rg.sharded_sgd_tables(data, data, descents, shards=3), strict=True):
+        alone = rg.sharded_sgd_table(data, data, own.a, own.b, own.lr, own.epochs, own.batch_size, own.gamma, shards=3)
+        found, right = (sorted(map(tuple, t.collect())) for t in (table, alone))
+        assert len(found) == own.epochs and all(f == pytest.approx(r) for f, r in zip(found, right, strict=True))
+
+
 def test_best_epoch_is_the_earliest_of_the_lowest(spark):
     history = spark.createDataFrame([(o, e, float(e), 1.0, loss) for o in ("one", "two") for e, loss in enumerate([3.0, 1.0, 2.0, 1.0], 1)]
                                     + [("one", 5, 0.0, 0.0, 0.5)], "optimizer string, epoch int, a double, b double, test_loss double")
