@@ -45,6 +45,13 @@ def test_numeric_ingest_rules(spark):
     assert num.numeric_rejects(df).count() == len(lines) - len(got)
 
 
+def test_lines_are_cut_up_once(spark):
+    df = spark.createDataFrame([(0, "0 1 2"), (1, None), (2, " "), (3, "1 2")], "line_no long, line string")
+    for rows, found in ((num.numeric_ingest(df), [0]), (num.rows_without_y(df), [3]), (num.numeric_rejects(df), [1, 2, 3])):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+        assert sorted(r[0] for r in rows.collect()) == found
+
+
 def test_minmax_scale_constant_column(spark):
     df = spark.createDataFrame([(0, 1.0, 5.0), (1, 3.0, 5.0)], "row_id long, x double, y double")
     got = sorted((r.x, r.y) for r in rg.minmax_scale(df).collect())
@@ -227,3 +234,16 @@ def test_an_epoch_is_sorted_by_one_number(spark):
     shard = {r.row_id: r.shard for r in by_order}
     for k in range(3):
         assert [f for f in found if shard[f[1]] == k] == [(r.epoch, r.row_id) for r in by_order if r.shard == k]
+
+
+def test_epochs_of_small_shards_are_not_sorted_by_spark(spark, monkeypatch):
+    once = _line_data(spark, 300)
+    data = once.union(once)  # every row_id twice
+    descents = [rg.Descent(4.0, -3.0, 0.05, 12, 10), rg.Descent(4.0, -3.0, 0.05, 12, 1, 0.9)]
+    tables = lambda: [sorted(map(tuple, t.collect())) for t in rg.sharded_sgd_tables(data, data, descents, shards=3)]
+    with monkeypatch.context() as patch:
+        patch.setattr(rg, "MEMORY_ROWS", 10, raising=False)
+        by_spark = tables()
+    monkeypatch.setattr(rg, "_in_order", None)
+    for found, right in zip(tables(), by_spark, strict=True):
+        assert len(found) == 12 and all(f == pytest.approx(r) for f, r in zip(found, right, strict=True))
